@@ -10,9 +10,16 @@ trace, are derived from the tables with Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotlens.operators import quality, sensors as sensor_ops, trace, yields
+from lotlens.operators import ingest, quality, trace, validate, yields
+from lotlens.operators import sensors as sensor_ops
+from lotlens.plans import dashboard, star, views, workspace
+from lotlens.plans import tables as fact
+from lotlens.sources import csv_files, jdbc, wide
 from lotlens.sources import tables as t
 
 
@@ -196,3 +203,131 @@ def lot_readings(spark: SparkSession, root: str) -> DataFrame:
     return trace.lot_readings(
         _lots(spark, root), t.sensor_readings(spark, root), _sensors(spark, root), MONITOR_LOT, None
     )
+
+
+# Dashboard pages ---------------------------------------------------------
+
+
+def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
+    readings_all = t.sensor_readings(spark, root).dropDuplicates(["id"])
+    page = dashboard.overview(_sensors(spark, root), _lots(spark, root), readings_all)
+    page.export(spark, workspace.run_folder(spark, "dashboard_overview"))
+    return page.headline
+
+
+def dashboard_sensor_health(spark: SparkSession, root: str) -> DataFrame:
+    page = dashboard.sensor_health(_sensors(spark, root), _readings(spark, root))
+    page.export(spark, workspace.run_folder(spark, "dashboard_sensor_health"))
+    return page.headline
+
+
+def dashboard_lot_tracker(spark: SparkSession, root: str) -> DataFrame:
+    page = dashboard.lot_tracker(
+        _sensors(spark, root), _lots(spark, root), t.sensor_readings(spark, root), MONITOR_LOT
+    )
+    page.export(spark, workspace.run_folder(spark, "dashboard_lot_tracker"))
+    return page.headline
+
+
+# Load steps ---------------------------------------------------------------
+
+LOAD_TIME = "2025-01-01 00:00:00"
+
+
+def _wide(spark: SparkSession, root: str) -> DataFrame:
+    return wide.read_wide_parquet(spark, t.table_path(root, t.WIDE_MEASUREMENTS))
+
+
+def split_labels(spark: SparkSession, root: str) -> DataFrame:
+    return wide.split_labels(_wide(spark, root))
+
+
+def build_sensors(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.sensors_for_wide(spark, _wide(spark, root))
+
+
+def build_lots(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.build_lots(_wide(spark, root))
+
+
+def wide_to_long(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.wide_to_long(_wide(spark, root))
+
+
+def nan_to_null(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.nan_to_null(t.sensor_readings(spark, root))
+
+
+def with_derived_columns(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.with_derived_columns(t.lot_register(spark, root), LOAD_TIME)
+
+
+def load_wide_to_star(spark: SparkSession, root: str) -> DataFrame:
+    target = workspace.run_folder(spark, "load_wide_to_star")
+    return star.load_wide_to_star(spark, _wide(spark, root), target)
+
+
+def validate_star_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return validate.validate_constraints(
+        _sensors(spark, root), t.lot_register(spark, root), t.sensor_readings(spark, root)
+    )
+
+
+# The sensor count the fab registers in its sensor master.
+REGISTERED_SENSORS = 612
+
+
+def star_row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    return star.row_count_audit(
+        {
+            "sensors": _sensors(spark, root),
+            "lots": t.lot_register(spark, root),
+            "sensor_data": t.sensor_readings(spark, root),
+        },
+        {"sensors": REGISTERED_SENSORS},
+    )
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the raw tables as a star, then removes the monitor lot, the
+    lot with the smallest other id and sensor 2 with all their readings."""
+    target = workspace.run_folder(spark, "cascade_delete")
+    lots_raw = t.lot_register(spark, root)
+    star.publish_star(spark, target, _sensors(spark, root), lots_raw, t.sensor_readings(spark, root))
+    other = lots_raw.where(F.col("lot_id") != 1).agg(F.min("lot_id").alias("m")).collect()[0]["m"]
+    lot_ids = [1] + ([int(other)] if other is not None else [])
+    return star.cascade_delete(spark, target, lot_ids=lot_ids, sensor_ids=[2])
+
+
+def write_readings_by_month(spark: SparkSession, root: str) -> DataFrame:
+    target = workspace.run_folder(spark, "write_readings_by_month")
+    return fact.write_readings_by_month(spark, _readings(spark, root), target)
+
+
+def quarantine_invalid_readings(spark: SparkSession, root: str) -> DataFrame:
+    target = workspace.run_folder(spark, "quarantine_invalid_readings")
+    return fact.publish_quarantine(
+        spark, t.sensor_readings(spark, root), _sensors(spark, root), _lots(spark, root), target
+    )
+
+
+def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
+    result = yields.monthly_yield_change(_lots(spark, root))
+    target = workspace.run_folder(spark, "export_results_csv")
+    csv_files.export_csv(spark, result, target)
+    return csv_files.read_exported_csv(spark, target, result.schema)
+
+
+def database_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    rows = t.readings_once(t.sensor_readings(spark, root)).select(
+        "id", "lot_id", "sensor_id", "value", "measure_time", "loaded_at"
+    )
+    url = jdbc.in_process_database_url(f"lotlens_{uuid.uuid4().hex[:8]}")
+    jdbc.write_jdbc(rows, url, "SENSOR_DATA")
+    back = jdbc.read_jdbc(spark, url, "SENSOR_DATA", "id", num_partitions=8)
+    return back.select(*[F.col(c.upper()).alias(c) for c in rows.columns]) if "ID" in back.columns else back
+
+
+def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    views.register_views(spark, _sensors(spark, root), _lots(spark, root), _readings(spark, root))
+    return spark.sql("SELECT * FROM v_yield_by_day")
