@@ -205,12 +205,37 @@ def half_year_yield(lots: DataFrame) -> DataFrame:
     )
 
 
+def rolling_from_counts(daily: DataFrame, window: int = 3, day: str = "day") -> DataFrame:
+    """Adds ``yield_h`` and ``roll_h`` to per-day counts (``pass_count``,
+    ``total_lots``): the day's rounded yield and the plain mean of this and
+    the previous ``window - 1`` rows' rounded yields, rounded half up, both
+    in hundredths."""
+    w = Window.orderBy(day).rowsBetween(-(window - 1), Window.currentRow)
+    return daily.withColumn(
+        "yield_h", pct_hundredths(F.col("pass_count"), F.col("total_lots"))
+    ).withColumn("roll_h", mean_hundredths(F.sum("yield_h").over(w), F.count("yield_h").over(w)))
+
+
+def excursions_from_counts(
+    daily: DataFrame, window: int = 3, drop: float = 5, day: str = "day"
+) -> DataFrame:
+    """Excursion days from per-day counts: ``event_date, roll_h, prev_h``.
+
+    A day is an excursion when its rolling yield is strictly more than
+    ``drop`` points below the previous row's; the first row never is.
+    """
+    drop_h = int(round(drop * 100))
+    return (
+        rolling_from_counts(daily, window, day)
+        .withColumn("prev_h", F.lag("roll_h").over(Window.orderBy(day)))
+        .where((F.col("prev_h") - F.col("roll_h")) > drop_h)
+        .select(F.col(day).alias("event_date"), "roll_h", "prev_h")
+    )
+
+
 def _rolling_h(lots: DataFrame, window: int) -> DataFrame:
-    """Daily rows with ``roll_h``: the plain mean of this and the previous
-    ``window - 1`` rows' rounded yields, rounded half up, in hundredths."""
-    w = Window.orderBy("day").rowsBetween(-(window - 1), Window.currentRow)
-    return _yield_by(lots, calendar_date(F.col("measure_time")), "day").withColumn(
-        "roll_h", mean_hundredths(F.sum("yield_h").over(w), F.count("yield_h").over(w))
+    return rolling_from_counts(
+        _yield_by(lots, calendar_date(F.col("measure_time")), "day").drop("yield_h"), window
     )
 
 
@@ -229,32 +254,24 @@ def rolling_yield(lots: DataFrame, window: int = 3) -> DataFrame:
 
 
 def excursion_days_h(lots: DataFrame, window: int = 3, drop: float = 5) -> DataFrame:
-    """Excursion days with ``roll_h`` and ``prev_h`` in hundredths.
-
-    A day is an excursion when its rolling yield is strictly more than
-    ``drop`` points below the previous row's; the first row never is.
-    """
-    drop_h = int(round(drop * 100))
-    return (
-        _rolling_h(lots, window)
-        .withColumn("prev_h", F.lag("roll_h").over(Window.orderBy("day")))
-        .where((F.col("prev_h") - F.col("roll_h")) > drop_h)
-        .select(F.col("day").alias("event_date"), "roll_h", "prev_h")
+    """Excursion days of the lots, with ``roll_h`` and ``prev_h`` in hundredths."""
+    daily = _yield_by(lots, calendar_date(F.col("measure_time")), "day").drop("yield_h")
+    return excursions_from_counts(daily, window, drop)
+
+
+def shown_excursions(days: DataFrame) -> DataFrame:
+    """Excursion rows as reported: rolling yields and the drop as doubles."""
+    return days.select(
+        "event_date",
+        hundredths_to_double(F.col("roll_h")).alias("rolling_3d"),
+        hundredths_to_double(F.col("prev_h")).alias("prev_rolling_3d"),
+        hundredths_to_double(F.col("roll_h") - F.col("prev_h")).alias("drop_pct"),
     )
 
 
 def yield_excursions(lots: DataFrame, window: int = 3, drop: float = 5) -> DataFrame:
     """Days whose rolling yield falls more than ``drop`` points, in date order."""
-    return (
-        excursion_days_h(lots, window, drop)
-        .select(
-            "event_date",
-            hundredths_to_double(F.col("roll_h")).alias("rolling_3d"),
-            hundredths_to_double(F.col("prev_h")).alias("prev_rolling_3d"),
-            hundredths_to_double(F.col("roll_h") - F.col("prev_h")).alias("drop_pct"),
-        )
-        .orderBy("event_date")
-    )
+    return shown_excursions(excursion_days_h(lots, window, drop)).orderBy("event_date")
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests as an

@@ -98,6 +98,7 @@ def load_wide_to_star(
     load_time=None,
     steps: list[str] | None = None,
     units: list[str] | None = None,
+    properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Loads a wide export (a file scan) into a new published star version.
 
@@ -121,12 +122,18 @@ def load_wide_to_star(
         spark,
         root,
         paths,
-        {"n_sensors": n, "max_lot_id": int(bounds or 0)},
+        {**(properties or {}), "n_sensors": n, "max_lot_id": int(bounds or 0)},
     )
     return read_star(spark, root, READINGS)
 
 
-def append_wide_to_star(spark: SparkSession, wide: DataFrame, root: str, load_time=None) -> DataFrame:
+def append_wide_to_star(
+    spark: SparkSession,
+    wide: DataFrame,
+    root: str,
+    load_time=None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
     """Appends a new wide export to the published star.
 
     New rows become lots numbered after the largest published ``lot_id``;
@@ -137,7 +144,7 @@ def append_wide_to_star(spark: SparkSession, wide: DataFrame, root: str, load_ti
     """
     m = store.latest_manifest(spark, root)
     if m is None:
-        return load_wide_to_star(spark, wide, root, load_time)
+        return load_wide_to_star(spark, wide, root, load_time, properties=properties)
     n = int(m.properties["n_sensors"])
     got = len(sensor_columns(wide))
     if got != n:
@@ -159,7 +166,10 @@ def append_wide_to_star(spark: SparkSession, wide: DataFrame, root: str, load_ti
         READINGS: m.tables[READINGS] + paths[READINGS],
     }
     store.publish(
-        spark, root, tables, {"n_sensors": n, "max_lot_id": int(top or first - 1)}
+        spark,
+        root,
+        tables,
+        {**(properties or {}), "n_sensors": n, "max_lot_id": int(top or first - 1)},
     )
     return read_star(spark, root, READINGS)
 
