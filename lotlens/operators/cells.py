@@ -16,21 +16,22 @@ lot ever carries more than one row per sensor into a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions import pct_hundredths
 
-_VALUE = F.col("value")
+def _value() -> Column:
+    return F.col("value")
 
 
 def lot_sensor_cells(readings: DataFrame) -> DataFrame:
     """``lot_id, sensor_id, n_rows, n_missing, n_values, sum_value``."""
     return readings.groupBy("lot_id", "sensor_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(_VALUE.isNull()).alias("n_missing"),
-        F.count(_VALUE).alias("n_values"),
-        F.sum(_VALUE).alias("sum_value"),
+        F.count_if(_value().isNull()).alias("n_missing"),
+        F.count(_value()).alias("n_values"),
+        F.sum(_value()).alias("sum_value"),
     )
 
 
@@ -38,7 +39,7 @@ def sensor_missing(readings: DataFrame) -> DataFrame:
     """``sensor_id, n_rows, n_missing`` over all readings of each sensor."""
     return readings.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(_VALUE.isNull()).alias("n_missing"),
+        F.count_if(_value().isNull()).alias("n_missing"),
     )
 
 

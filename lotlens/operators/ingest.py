@@ -191,3 +191,28 @@ __all__ = [
     "sensors_with_load_time",
     "resolve_keys",
 ]
+
+
+# Reference SQL (DuckDB) over the raw tables, for the tests.
+
+NAN_TO_NULL_SQL = """
+SELECT id, lot_id, sensor_id, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+       measure_time, loaded_at
+FROM sensor_readings
+"""
+
+WITH_DERIVED_COLUMNS_SQL = """
+SELECT lot_id, lot_code, measure_time, pass_fail, pass_fail = -1 AS is_pass,
+       TIMESTAMP '2025-01-01 00:00:00' AS created_at
+FROM lot_register
+"""
+
+BUILD_SENSORS_SQL = """
+WITH i AS (SELECT range AS i FROM range(608))
+SELECT CAST(i + 1 AS INTEGER) AS sensor_id, 'S' || lpad(CAST(i + 1 AS VARCHAR), 3, '0') AS sensor_code,
+       'Sensor ' || lpad(CAST(i + 1 AS VARCHAR), 3, '0') AS sensor_name,
+       ['Photolithography', 'Etching', 'CVD', 'PVD', 'CMP', 'Ion Implantation', 'Diffusion', 'Cleaning',
+        'Metrology', 'Annealing', 'Doping', 'Inspection'][i % 12 + 1] AS process_step,
+       ['Celsius', 'mTorr', 'sccm', 'mW', 'kV', 'rpm', 'sec', 'ratio'][i % 8 + 1] AS unit
+FROM i
+"""

@@ -1,0 +1,36 @@
+"""Exact global row positions without a single-task window.
+
+``row_number()`` over an unpartitioned window sorts everything in one task.
+Here the rows are range-partitioned on the ordering keys and sorted within
+each partition; a row's position is its rank inside its partition plus the
+number of rows in all earlier partitions. The per-partition counts form a
+table with one row per partition, so the offsets are cheap to compute and
+to broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_positions(df: DataFrame, order_cols: list[str], name: str = "position") -> DataFrame:
+    """Adds ``name``: the 1-based position of each row in ``order_cols`` order.
+
+    The ordering keys must make the order total (add a unique key last).
+    """
+    ordered = (
+        df.repartitionByRange(*order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part").orderBy(*order_cols)
+    ranked = ordered.withColumn("_local", F.row_number().over(local))
+    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        ranked.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_part", "_local", "_offset")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions import (
@@ -22,8 +22,12 @@ from lotlens.functions import (
 )
 from lotlens.operators.cells import sensor_null_rates
 
-_VALUE = F.col("value")
-_NULL_PCT = hundredths_to_double(F.col("null_h")).alias("null_pct")
+def _value() -> Column:
+    return F.col("value")
+
+
+def _null_pct() -> Column:
+    return hundredths_to_double(F.col("null_h")).alias("null_pct")
 
 
 def unreliable_sensors(
@@ -35,7 +39,7 @@ def unreliable_sensors(
         sensor_null_rates(sensors, readings)
         .where(F.col("null_h") > limit_h)
         .orderBy(F.desc("null_h"), F.asc("sensor_code"))
-        .select("sensor_code", "process_step", _NULL_PCT)
+        .select("sensor_code", "process_step", _null_pct())
     )
 
 
@@ -45,7 +49,7 @@ def worst_sensors(sensors: DataFrame, readings: DataFrame, k: int = 10) -> DataF
         sensor_null_rates(sensors, readings)
         .orderBy(F.desc("null_h"), F.asc("sensor_code"))
         .limit(k)
-        .select("sensor_code", "process_step", _NULL_PCT)
+        .select("sensor_code", "process_step", _null_pct())
     )
 
 
@@ -57,7 +61,7 @@ def worst_sensor_per_step(sensors: DataFrame, readings: DataFrame, k: int = 1) -
         .withColumn("rank_in_step", F.row_number().over(w))
         .where(F.col("rank_in_step") <= k)
         .orderBy(F.desc("null_h"), F.asc("process_step"), F.asc("rank_in_step"))
-        .select("process_step", "sensor_code", _NULL_PCT, "rank_in_step")
+        .select("process_step", "sensor_code", _null_pct(), "rank_in_step")
     )
 
 
@@ -121,7 +125,7 @@ def lot_missing(readings: DataFrame, lots: DataFrame) -> DataFrame:
     lot's columns. The aggregate runs before the join, so the monitor lot
     reaches it as a single row."""
     counts = readings.groupBy("lot_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(_VALUE.isNull()).alias("n_missing")
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(_value().isNull()).alias("n_missing")
     )
     return lots.join(counts, "lot_id", "inner")
 
@@ -138,7 +142,7 @@ def dirtiest_lots(readings: DataFrame, lots: DataFrame, k: int = 10) -> DataFram
             "measure_time",
             "pass_fail",
             F.col("n_missing").alias("null_count"),
-            _NULL_PCT,
+            _null_pct(),
         )
     )
 
@@ -174,7 +178,7 @@ def lot_step_null_counts(
         .groupBy("lot_id", "process_step")
         .agg(
             F.count(F.lit(1)).alias("n_readings"),
-            F.count_if(_VALUE.isNull()).alias("n_missing"),
+            F.count_if(_value().isNull()).alias("n_missing"),
         )
     )
     return (
@@ -197,7 +201,7 @@ def monthly_step_null_rate(sensors: DataFrame, readings: DataFrame) -> DataFrame
         "sensor_id", month_label(F.col("measure_time")).alias("month")
     ).agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.count_if(_VALUE.isNull()).alias("n_missing"),
+        F.count_if(_value().isNull()).alias("n_missing"),
     )
     return (
         per_sensor_month.join(step_of, "sensor_id", "inner")

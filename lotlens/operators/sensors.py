@@ -15,7 +15,8 @@ from lotlens.functions import calendar_date, month_label, r4
 from lotlens.operators.cells import lot_sensor_cells, sensor_null_rates, verdict_means
 from lotlens.operators.yields import excursion_days_h
 
-_VALUE = F.col("value")
+def _value() -> Column:
+    return F.col("value")
 
 
 def _r4_dec(x: Column) -> Column:
@@ -34,9 +35,9 @@ def sensors_per_step(sensors: DataFrame) -> DataFrame:
 
 def _sensor_stats_raw(sensors: DataFrame, readings: DataFrame, lots: DataFrame) -> DataFrame:
     per_sensor = readings.groupBy("sensor_id").agg(
-        F.count(_VALUE).alias("n_readings"),
-        F.count_if(_VALUE.isNull()).alias("n_nulls"),
-        F.stddev_samp(_VALUE).alias("std_all"),
+        F.count(_value()).alias("n_readings"),
+        F.count_if(_value().isNull()).alias("n_nulls"),
+        F.stddev_samp(_value()).alias("std_all"),
     )
     means = verdict_means(lot_sensor_cells(readings), lots)
     return (
@@ -185,8 +186,8 @@ def top_cv_per_step(
     ``cv = stddev / |mean|`` is defined only when ``|mean| > min_abs_mean``;
     ranking is on the unrounded value, display is rounded to 4 places.
     """
-    stats = readings.where(_VALUE.isNotNull()).groupBy("sensor_id").agg(
-        F.avg(_VALUE).alias("mean_val"), F.stddev_samp(_VALUE).alias("stddev_val")
+    stats = readings.where(_value().isNotNull()).groupBy("sensor_id").agg(
+        F.avg(_value()).alias("mean_val"), F.stddev_samp(_value()).alias("stddev_val")
     )
     cv = F.col("stddev_val") / F.abs(F.col("mean_val"))
     w = Window.partitionBy("process_step").orderBy(F.desc("cv"), F.asc("sensor_code"))
@@ -256,9 +257,9 @@ def monthly_sensor_drift(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Per sensor and calendar month of the reading: value count, mean and
     sample deviation, to track drift."""
     agg = readings.groupBy("sensor_id", month_label(F.col("measure_time")).alias("month")).agg(
-        F.count(_VALUE).alias("n_values"),
-        F.avg(_VALUE).alias("mean_val"),
-        F.stddev_samp(_VALUE).alias("stddev_val"),
+        F.count(_value()).alias("n_values"),
+        F.avg(_value()).alias("mean_val"),
+        F.stddev_samp(_value()).alias("stddev_val"),
     )
     return (
         sensors.select("sensor_id", "sensor_code")
@@ -368,3 +369,28 @@ SELECT s.sensor_code, a.month, a.n_values, {_R4.format(x="mv")} AS mean_val,
        {_R4.format(x="sv")} AS stddev_val
 FROM sensor_master s JOIN a USING (sensor_id) ORDER BY 1, 2
 """
+
+EXCURSION_DAY_SENSOR_GAP_SQL = f"""
+WITH {READINGS_CTE}, {LOTS_CTE},
+d AS (SELECT CAST(measure_time AS DATE) AS day, count(*) AS lots,
+             count(*) FILTER (WHERE pass_fail = -1) AS p FROM lots GROUP BY 1),
+dh AS (SELECT *, (20000 * p + lots) // (2 * lots) AS yh FROM d),
+rr AS (SELECT *, sum(yh) OVER w AS s, count(yh) OVER w AS c FROM dh
+       WINDOW w AS (ORDER BY day ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)),
+rh AS (SELECT day, (2 * s + c) // (2 * c) AS roll FROM rr),
+ex AS (SELECT day FROM (SELECT day, roll, lag(roll) OVER (ORDER BY day) AS prev FROM rh)
+       WHERE prev - roll > 500),
+g AS (SELECT CAST(l.measure_time AS DATE) AS event_date, r.sensor_id,
+             avg(r.value) FILTER (WHERE l.pass_fail = -1) AS ap,
+             avg(r.value) FILTER (WHERE l.pass_fail = 1) AS af
+      FROM r JOIN lots l USING (lot_id)
+      WHERE CAST(l.measure_time AS DATE) IN (SELECT day FROM ex)
+      GROUP BY 1, 2),
+k AS (SELECT g.*, s.sensor_code, {_R4.format(x="abs(ap - af)")} AS abs_diff,
+             row_number() OVER (PARTITION BY event_date
+                                ORDER BY {_R4.format(x="abs(ap - af)")} DESC, s.sensor_code) AS gap_rank
+      FROM g JOIN sensor_master s USING (sensor_id) WHERE ap IS NOT NULL AND af IS NOT NULL)
+SELECT event_date, CAST(gap_rank AS INTEGER) AS gap_rank, sensor_code, {_R4.format(x="ap")} AS avg_pass,
+       {_R4.format(x="af")} AS avg_fail, abs_diff
+FROM k WHERE gap_rank <= 3 ORDER BY event_date, gap_rank
+"""

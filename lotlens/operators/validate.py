@@ -145,3 +145,54 @@ def quarantine_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame
             reason.alias("reason"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, for the tests.
+
+def _dup_rows(table: str, keys: str) -> str:
+    return (
+        f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} "
+        f"WHERE ({' AND '.join(k + ' IS NOT NULL' for k in keys.split(', '))}) "
+        f"GROUP BY {keys} HAVING count(*) > 1))"
+    )
+
+
+VALIDATE_STAR_CONSTRAINTS_SQL = f"""
+SELECT * FROM (VALUES
+ ('sensors', 'pk_unique', {_dup_rows('sensor_master', 'sensor_id')}),
+ ('sensors', 'code_unique', {_dup_rows('sensor_master', 'sensor_code')}),
+ ('sensors', 'not_null', (SELECT count(*) FROM sensor_master WHERE sensor_id IS NULL OR sensor_code IS NULL
+                          OR sensor_name IS NULL OR process_step IS NULL)),
+ ('sensors', 'length', (SELECT count(*) FROM sensor_master WHERE coalesce(length(sensor_code) > 20, false)
+     OR coalesce(length(unit) > 20, false) OR coalesce(length(process_step) > 50, false)
+     OR coalesce(length(sensor_name) > 100, false))),
+ ('lots', 'pk_unique', {_dup_rows('lot_register', 'lot_id')}),
+ ('lots', 'code_unique', {_dup_rows('lot_register', 'lot_code')}),
+ ('lots', 'not_null', (SELECT count(*) FROM lot_register WHERE lot_id IS NULL OR lot_code IS NULL
+                       OR measure_time IS NULL OR pass_fail IS NULL)),
+ ('lots', 'length', (SELECT count(*) FROM lot_register WHERE coalesce(length(lot_code) > 20, false))),
+ ('lots', 'label_domain', (SELECT count(*) FROM lot_register WHERE pass_fail IS NOT NULL AND pass_fail NOT IN (-1, 1))),
+ ('sensor_data', 'pk_unique', {_dup_rows('sensor_readings', 'id')}),
+ ('sensor_data', 'pair_unique', {_dup_rows('sensor_readings', 'lot_id, sensor_id')}),
+ ('sensor_data', 'not_null', (SELECT count(*) FROM sensor_readings WHERE id IS NULL OR lot_id IS NULL
+                              OR sensor_id IS NULL OR measure_time IS NULL)),
+ ('sensor_data', 'fk_lot', (SELECT count(*) FROM sensor_readings
+                            WHERE lot_id NOT IN (SELECT lot_id FROM lot_register WHERE lot_id IS NOT NULL))),
+ ('sensor_data', 'fk_sensor', (SELECT count(*) FROM sensor_readings
+                               WHERE sensor_id NOT IN (SELECT sensor_id FROM sensor_master WHERE sensor_id IS NOT NULL)))
+) AS t(table_name, rule, violations)
+"""
+
+QUARANTINE_INVALID_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT id, lot_id, sensor_id,
+                  CASE WHEN isnan(value) THEN NULL ELSE value END AS value, loaded_at
+           FROM sensor_readings),
+f AS (SELECT r.*, lot_id IN (SELECT lot_id FROM lot_register) AS lok,
+             sensor_id IN (SELECT sensor_id FROM sensor_master) AS sok FROM r),
+k AS (SELECT id, row_number() OVER (PARTITION BY lot_id, sensor_id ORDER BY loaded_at DESC, id DESC) AS rn
+      FROM f WHERE lok AND sok),
+g AS (SELECT f.*, CASE WHEN NOT lok THEN 'orphan_lot' WHEN NOT sok THEN 'orphan_sensor'
+                       WHEN k.rn > 1 THEN 'duplicate_pair' END AS reason
+      FROM f LEFT JOIN k USING (id))
+SELECT id, lot_id, sensor_id, value, reason IS NOT NULL AS quarantined, reason FROM g
+"""

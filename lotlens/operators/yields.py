@@ -26,8 +26,12 @@ from lotlens.functions import (
     pct_hundredths,
 )
 
-_PASS = F.col("pass_fail") == -1
-_FAIL = F.col("pass_fail") == 1
+def _passes() -> Column:
+    return F.col("pass_fail") == -1
+
+
+def _fails() -> Column:
+    return F.col("pass_fail") == 1
 
 
 def _count_if(cond: Column) -> Column:
@@ -44,7 +48,7 @@ def _ntz(value) -> Column:
 
 def lot_status(lots: DataFrame) -> DataFrame:
     """Every lot labelled ``PASS`` or ``FAIL``; a pending verdict is ``FAIL``."""
-    is_pass = _PASS
+    is_pass = _passes()
     return lots.select(
         "lot_id",
         "lot_code",
@@ -59,8 +63,8 @@ def overall_yield(lots: DataFrame) -> DataFrame:
     """One row: total, passing and failing lots and the pass percentage."""
     return lots.agg(
         F.count(F.lit(1)).alias("total_lots"),
-        _count_if(_PASS).alias("pass_lots"),
-        _count_if(_FAIL).alias("fail_lots"),
+        _count_if(_passes()).alias("pass_lots"),
+        _count_if(_fails()).alias("fail_lots"),
     ).select(
         "total_lots",
         F.coalesce("pass_lots", F.lit(0)).cast("long").alias("pass_lots"),
@@ -80,7 +84,7 @@ def yield_in_range(lots: DataFrame, start, end) -> DataFrame:
     t = F.col("measure_time")
     return (
         lots.where((t >= _ntz(start)) & (t < _ntz(end)))
-        .agg(F.count(F.lit(1)).alias("total_lots"), _count_if(_PASS).alias("pass_lots"))
+        .agg(F.count(F.lit(1)).alias("total_lots"), _count_if(_passes()).alias("pass_lots"))
         .select(
             "total_lots",
             F.col("pass_lots").cast("long").alias("pass_lots"),
@@ -97,8 +101,8 @@ def _yield_by(lots: DataFrame, key: Column, name: str) -> DataFrame:
         lots.groupBy(key.alias(name))
         .agg(
             F.count(F.lit(1)).alias("total_lots"),
-            _count_if(_PASS).cast("long").alias("pass_count"),
-            _count_if(_FAIL).cast("long").alias("fail_count"),
+            _count_if(_passes()).cast("long").alias("pass_count"),
+            _count_if(_fails()).cast("long").alias("fail_count"),
         )
         .withColumn("yield_h", pct_hundredths(F.col("pass_count"), F.col("total_lots")))
     )
@@ -186,7 +190,7 @@ def half_year_yield(lots: DataFrame) -> DataFrame:
     t = F.col("measure_time")
     half = F.when(F.month(t) <= 6, 1).otherwise(2)
     agg = lots.groupBy(F.year(t).alias("year"), half.alias("half")).agg(
-        F.count(F.lit(1)).alias("total_lots"), _count_if(_PASS).alias("pass_lots")
+        F.count(F.lit(1)).alias("total_lots"), _count_if(_passes()).alias("pass_lots")
     )
     w = Window.orderBy("year", "half")
     return (

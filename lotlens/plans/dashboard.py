@@ -66,3 +66,27 @@ def lot_tracker(
         },
         download="lot_readings",
     )
+
+
+# Reference SQL (DuckDB): the overview's headline row.
+
+OVERVIEW_SQL = """
+WITH lots AS (SELECT DISTINCT * FROM lot_register),
+m AS (SELECT strftime(measure_time, '%Y-%m') AS month,
+             (20000 * count(*) FILTER (WHERE pass_fail = -1) + count(*)) // (2 * count(*)) AS yh
+      FROM lots GROUP BY 1)
+SELECT (SELECT count(*) FROM sensor_master) AS n_sensors,
+       (SELECT count(*) FROM lots) AS n_lots,
+       (SELECT count(DISTINCT id) FROM sensor_readings) AS n_readings,
+       (SELECT min(CAST(measure_time AS DATE)) FROM lots) AS start_date,
+       (SELECT max(CAST(measure_time AS DATE)) FROM lots) AS end_date,
+       (SELECT count(*) FROM lots) AS total_lots,
+       (SELECT count(*) FROM lots WHERE pass_fail = -1) AS pass_lots,
+       (SELECT count(*) FROM lots WHERE pass_fail = 1) AS fail_lots,
+       (SELECT CAST((20000 * count(*) FILTER (WHERE pass_fail = -1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100
+        FROM lots) AS yield_pct,
+       (SELECT month FROM m ORDER BY yh, month LIMIT 1) AS worst_month,
+       (SELECT CAST(min(yh) AS DOUBLE) / 100 FROM m) AS worst_yield_pct,
+       (SELECT month FROM m ORDER BY yh DESC, month LIMIT 1) AS best_month,
+       (SELECT CAST(max(yh) AS DOUBLE) / 100 FROM m) AS best_yield_pct
+"""

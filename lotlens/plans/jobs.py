@@ -15,11 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.operators import ingest, quality, trace, validate, yields
+from lotlens.operators import ingest, learn, quality, sketches, trace, validate, yields
 from lotlens.operators import sensors as sensor_ops
-from lotlens.plans import dashboard, star, views, workspace
+from lotlens.plans import dashboard, star, views
 from lotlens.plans import tables as fact
-from lotlens.sources import csv_files, jdbc, wide
+from lotlens.sources import csv_files, jdbc, wide, workspace
 from lotlens.sources import tables as t
 
 
@@ -323,11 +323,34 @@ def database_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "id", "lot_id", "sensor_id", "value", "measure_time", "loaded_at"
     )
     url = jdbc.in_process_database_url(f"lotlens_{uuid.uuid4().hex[:8]}")
-    jdbc.write_jdbc(rows, url, "SENSOR_DATA")
-    back = jdbc.read_jdbc(spark, url, "SENSOR_DATA", "id", num_partitions=8)
-    return back.select(*[F.col(c.upper()).alias(c) for c in rows.columns]) if "ID" in back.columns else back
+    jdbc.write_jdbc(jdbc.encode_negative_zero(rows), url, "SENSOR_DATA")
+    back = jdbc.decode_negative_zero(jdbc.read_jdbc(spark, url, "SENSOR_DATA", "id", num_partitions=8))
+    return back.select(*rows.columns)
 
 
 def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
     views.register_views(spark, _sensors(spark, root), _lots(spark, root), _readings(spark, root))
     return spark.sql("SELECT * FROM v_yield_by_day")
+
+
+# Sketches and learning ----------------------------------------------------
+
+
+def approx_sensor_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_sensor_quantiles(_sensors(spark, root), _readings(spark, root))
+
+
+def approx_pass_fail_median_gap(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_pass_fail_median_gap(
+        _sensors(spark, root), _readings(spark, root), _lots(spark, root)
+    )
+
+
+def yield_fail_classifier(spark: SparkSession, root: str) -> DataFrame:
+    model = learn.train_fail_model(spark, _sensors(spark, root), _readings(spark, root), _lots(spark, root))
+    return learn.fail_scores(model)
+
+
+def sensor_importance_ranking(spark: SparkSession, root: str) -> DataFrame:
+    model = learn.train_fail_model(spark, _sensors(spark, root), _readings(spark, root), _lots(spark, root))
+    return learn.sensor_importance(spark, model)

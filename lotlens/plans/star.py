@@ -218,3 +218,41 @@ def cascade_delete(
         m.properties,
     )
     return read_star(spark, root, READINGS)
+
+
+# Reference SQL (DuckDB) for the tests: the rows a load publishes.
+
+WIDE_TO_LONG_SQL = """
+WITH w AS (SELECT row_number() OVER () AS lot_id, * FROM wide_measurements),
+u AS (SELECT * FROM w UNPIVOT INCLUDE NULLS
+      (value FOR col IN (COLUMNS(* EXCLUDE (lot_id, time_text, pass_fail)))))
+SELECT (lot_id - 1) * 608 + CAST(substr(col, 2) AS INTEGER) AS id, lot_id,
+       CAST(substr(col, 2) AS INTEGER) AS sensor_id, value,
+       strptime(time_text, '%Y-%m-%d %H:%M:%S') AS measure_time
+FROM u
+"""
+
+# The published readings are the unpivoted rows with NaN stored as NULL.
+LOAD_WIDE_TO_STAR_SQL = WIDE_TO_LONG_SQL.replace(
+    "sensor_id, value,", "sensor_id, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,"
+)
+
+# Codes here have at most 5 digits, so lpad does not cut them.
+BUILD_LOTS_SQL = """
+WITH w AS (SELECT row_number() OVER () AS lot_id, time_text, pass_fail FROM wide_measurements)
+SELECT lot_id, 'LOT' || lpad(CAST(lot_id AS VARCHAR), 5, '0') AS lot_code,
+       strptime(time_text, '%Y-%m-%d %H:%M:%S') AS measure_time, CAST(pass_fail AS SMALLINT) AS pass_fail
+FROM w
+"""
+
+CASCADE_DELETE_SQL = """
+SELECT * FROM sensor_readings
+WHERE lot_id <> 1 AND lot_id <> (SELECT min(lot_id) FROM lot_register WHERE lot_id <> 1) AND sensor_id <> 2
+"""
+
+STAR_ROW_COUNT_AUDIT_SQL = """
+SELECT 'sensors' AS table_name, count(*) AS n_rows, CAST(612 AS BIGINT) AS expected, count(*) = 612 AS matches
+FROM sensor_master
+UNION ALL SELECT 'lots', count(*), NULL, NULL FROM lot_register
+UNION ALL SELECT 'sensor_data', count(*), NULL, NULL FROM sensor_readings
+"""

@@ -98,3 +98,22 @@ def merge_readings(spark: SparkSession, batch: DataFrame, root: str) -> DataFram
     paths = write_segment(store.new_segment(root), {READINGS: merged})
     store.publish(spark, root, paths)
     return read_star(spark, root, READINGS)
+
+
+# Reference SQL (DuckDB) over the raw tables, for the tests.
+
+_DISTINCT_READINGS = """SELECT DISTINCT id, lot_id, sensor_id,
+       CASE WHEN isnan(value) THEN NULL ELSE value END AS value, measure_time, loaded_at
+FROM sensor_readings"""
+
+DISTINCT_READINGS_SQL = _DISTINCT_READINGS
+
+WRITE_READINGS_BY_MONTH_SQL = f"""
+SELECT *, strftime(measure_time, '%Y-%m') AS month FROM ({_DISTINCT_READINGS})
+"""
+
+LATEST_PER_PAIR_SQL = f"""
+WITH r AS ({_DISTINCT_READINGS}),
+k AS (SELECT *, row_number() OVER (PARTITION BY lot_id, sensor_id ORDER BY loaded_at DESC, id DESC) AS rn FROM r)
+SELECT lot_id, sensor_id, id, value, measure_time, loaded_at FROM k WHERE rn = 1
+"""

@@ -104,3 +104,22 @@ def read_sensor_null_counts(spark: SparkSession, target: str) -> DataFrame:
         "n_missing",
         pct(F.col("n_missing"), F.col("n_readings")).alias("null_pct"),
     )
+
+
+# Reference SQL (DuckDB): the final tables after the whole feed.
+
+INGESTED_READINGS_SQL = """
+SELECT DISTINCT id, lot_id, sensor_id, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+       measure_time, loaded_at
+FROM sensor_readings
+"""
+
+SENSOR_NULL_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT id, sensor_id, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+           FROM sensor_readings),
+c AS (SELECT s.sensor_code, s.process_step, count(*) AS n, count(*) FILTER (WHERE r.value IS NULL) AS m
+      FROM r JOIN sensor_master s USING (sensor_id) GROUP BY 1, 2)
+SELECT sensor_code, process_step, n AS n_readings, m AS n_missing,
+       CAST((20000 * m + n) // (2 * n) AS DOUBLE) / 100 AS null_pct
+FROM c
+"""
