@@ -108,7 +108,7 @@ def load_wide_to_star(
     over 20 characters, ...). Returns the published readings.
     """
     n = len(sensor_columns(wide))
-    numbered = with_file_position(wide)
+    numbered = wide if "row_pos" in wide.columns else with_file_position(wide)
     sensors = ingest.sensors_with_load_time(ingest.build_sensors(spark, n, steps, units), load_time)
     lots = ingest.with_derived_columns(ingest.build_lots(numbered), load_time)
     readings = ingest.wide_to_long(numbered)
@@ -150,7 +150,7 @@ def append_wide_to_star(
     if got != n:
         raise LoadRejected(f"file has {got} sensor columns, the star has {n}; nothing published")
     first = int(m.properties["max_lot_id"]) + 1
-    numbered = with_file_position(wide)
+    numbered = wide if "row_pos" in wide.columns else with_file_position(wide)
     lots = ingest.with_derived_columns(ingest.build_lots(numbered, first_lot_id=first), load_time)
     readings = ingest.nan_to_null(ingest.wide_to_long(numbered, first_lot_id=first))
     segment = store.new_segment(root)

@@ -44,11 +44,13 @@ def read_wide_csv(
     time_col: str = TIME_TEXT,
     label_col: str = LABEL,
 ) -> DataFrame:
-    """A headed CSV with any number of sensor columns.
+    """A headed CSV export with any number of sensor columns, numbered.
 
     The schema is built from the header line (time as text, label as int,
     every other column a double), so the data is never sampled for types.
-    Empty cells are NULL and ``NaN`` is NaN. Unparsable cells fail the read.
+    Empty cells are NULL and ``NaN`` is NaN; an unparsable cell fails the
+    read. Rows get ``row_pos`` (file order) straight from the scan, and the
+    time and label columns are renamed to ``time_text`` and ``pass_fail``.
     """
     header = spark.read.option("header", True).csv(path).columns
     fields = []
@@ -59,13 +61,20 @@ def read_wide_csv(
             fields.append(T.StructField(name, T.IntegerType()))
         else:
             fields.append(T.StructField(name, T.DoubleType()))
-    return (
+    scan = (
         spark.read.schema(T.StructType(fields))
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("nanValue", "NaN")
         .csv(path)
     )
+    numbered = with_file_position(scan)
+    return numbered.select(
+        *[
+            F.col(f"`{c}`").alias(TIME_TEXT if c == time_col else LABEL if c == label_col else c)
+            for c in numbered.columns
+        ]
+    )
 
 
 def with_file_position(wide: DataFrame, name: str = "row_pos") -> DataFrame:
