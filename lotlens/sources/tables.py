@@ -100,9 +100,14 @@ def readings_once(readings: DataFrame) -> DataFrame:
     serves any later aggregate keyed on ``(lot_id, sensor_id)``, and unlike a
     partitioning on ``lot_id`` alone it spreads the monitor lot, which owns a
     large share of the readings, over all tasks.
+
+    Both keys are never NULL in the feed; stating it here keeps the plan
+    identical in every branch that reads the readings, so Spark reuses one
+    exchange instead of shuffling the readings once per branch.
     """
     return (
-        readings.repartition("lot_id", "sensor_id")
+        readings.where(F.col("lot_id").isNotNull() & F.col("sensor_id").isNotNull())
+        .repartition("lot_id", "sensor_id")
         .dropDuplicates(["lot_id", "sensor_id", "id"])
         .withColumn("value", nan_to_null_col(F.col("value")))
     )
