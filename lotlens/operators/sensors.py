@@ -229,7 +229,10 @@ def excursion_day_sensor_gap(
     day_lots = lots.withColumn("event_date", calendar_date(F.col("measure_time"))).join(
         days, "event_date", "left_semi"
     )
-    cells = lot_sensor_cells(readings).join(
+    # Only the excursion days' lots are aggregated: the semi-join on lot_id
+    # runs before the cells, and Spark moves it below the deduplication.
+    day_readings = readings.join(day_lots.select("lot_id"), "lot_id", "left_semi")
+    cells = lot_sensor_cells(day_readings).join(
         day_lots.select("lot_id", "event_date"), "lot_id", "inner"
     )
     means = verdict_means(cells, day_lots, keys=["event_date"]).where(

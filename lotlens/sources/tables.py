@@ -88,8 +88,16 @@ def wide_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lots_once(lot_register_df: DataFrame) -> DataFrame:
-    """One row per ``lot_id``; repeated register rows are identical copies."""
-    return lot_register_df.dropDuplicates(["lot_id"])
+    """One row per ``lot_id``; repeated register rows are identical copies.
+
+    The copies agree on every column, so deduplicating on the columns the
+    analyses filter by gives the same rows as deduplicating on ``lot_id``,
+    and lets a filter on the measure time or the verdict move below the
+    deduplication into the Parquet scan. ``created_at`` stays out of the key
+    so that it is read only when asked for.
+    """
+    keys = [c for c in ("lot_id", "lot_code", "measure_time", "pass_fail") if c in lot_register_df.columns]
+    return lot_register_df.dropDuplicates(keys)
 
 
 def readings_once(readings: DataFrame) -> DataFrame:
