@@ -17,11 +17,19 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_ROWS = 1_000_000
 
 
-def join_lots(readings: DataFrame, lots: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Inner join of readings with ``lots`` on ``lot_id``, hot lots split off."""
+def join_lots(
+    readings: DataFrame,
+    lots: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    how: str = "inner",
+) -> DataFrame:
+    """Join of readings with ``lots`` on ``lot_id`` (``inner``, ``left`` or
+    ``left_semi``), with hot lots split off and broadcast."""
     per_lot = readings.groupBy("lot_id").agg(F.count(F.lit(1)).alias("_n"))
     hot = per_lot.where(F.col("_n") > hot_rows).select("lot_id")
     hot_lots = lots.join(F.broadcast(hot), "lot_id", "left_semi")
-    hot_part = readings.join(F.broadcast(hot_lots), "lot_id", "inner")
-    cold_part = readings.join(F.broadcast(hot), "lot_id", "left_anti").join(lots, "lot_id", "inner")
+    hot_part = readings.join(F.broadcast(hot), "lot_id", "left_semi").join(
+        F.broadcast(hot_lots), "lot_id", how
+    )
+    cold_part = readings.join(F.broadcast(hot), "lot_id", "left_anti").join(lots, "lot_id", how)
     return hot_part.unionByName(cold_part)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import calendar_date, month_label, r4
 from lotlens.operators.cells import lot_sensor_cells, sensor_null_rates, verdict_means
+from lotlens.operators.joins import join_lots
 from lotlens.operators.yields import excursion_days_h
 
 def _value() -> Column:
@@ -230,8 +231,8 @@ def excursion_day_sensor_gap(
         days, "event_date", "left_semi"
     )
     # Only the excursion days' lots are aggregated: the semi-join on lot_id
-    # runs before the cells, and Spark moves it below the deduplication.
-    day_readings = readings.join(day_lots.select("lot_id"), "lot_id", "left_semi")
+    # runs before the cells, with busy lots split off and broadcast.
+    day_readings = join_lots(readings, day_lots.select("lot_id"), how="left_semi")
     cells = lot_sensor_cells(day_readings).join(
         day_lots.select("lot_id", "event_date"), "lot_id", "inner"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions import nan_to_null_col
+from lotlens.operators.joins import join_lots
 
 SENSORS = "sensors"
 LOTS = "lots"
@@ -40,6 +41,18 @@ def _longer(col: str, n: int) -> Column:
     return F.coalesce(F.char_length(F.col(col)) > n, F.lit(False))
 
 
+def _orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Rows of ``child`` whose ``key`` is absent from ``parent``.
+
+    The child is first counted per key (a partial aggregate, so a key that
+    owns most rows costs one small row per task), and only those counts are
+    anti-joined with the parent's keys. A NULL key has no parent.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    orphans = per_key.join(parent.select(key).distinct(), key, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
+
+
 def _tag(df: DataFrame, table: str, rule: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
@@ -88,22 +101,8 @@ def validate_constraints(sensors: DataFrame, lots: DataFrame, readings: DataFram
             SENSOR_DATA,
             "not_null",
         ),
-        _tag(
-            _count(
-                readings.join(lots.select("lot_id").distinct(), "lot_id", "left_anti"),
-                F.lit(True),
-            ),
-            SENSOR_DATA,
-            "fk_lot",
-        ),
-        _tag(
-            _count(
-                readings.join(sensors.select("sensor_id").distinct(), "sensor_id", "left_anti"),
-                F.lit(True),
-            ),
-            SENSOR_DATA,
-            "fk_sensor",
-        ),
+        _tag(_orphan_rows(readings, lots, "lot_id"), SENSOR_DATA, "fk_lot"),
+        _tag(_orphan_rows(readings, sensors, "sensor_id"), SENSOR_DATA, "fk_sensor"),
     ]
     return reduce(DataFrame.unionByName, checks)
 
@@ -114,26 +113,36 @@ def quarantine_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame
     ``orphan_lot`` and ``orphan_sensor`` for unknown references, then
     ``duplicate_pair`` for every reading of a (lot, sensor) pair but the one
     kept: the latest ``loaded_at``, ties to the larger id. Missing values are
-    valid. The pair ranking is one aggregate keyed on the pair, not a window,
-    so the monitor lot's many rounds per pair never meet in one sort.
+    valid.
+
+    No step joins the readings on a key that one lot or pair could dominate:
+    lot membership comes from per-lot counts joined to the register and then
+    attached with busy lots broadcast (``join_lots``); sensor membership from
+    the small sensor dimension; the kept reading of each pair from a partial
+    aggregate, attached back on ``(lot_id, sensor_id, id)``, which the
+    reading id makes unique.
     """
     once = readings.dropDuplicates(["id"]).withColumn("value", nan_to_null_col(F.col("value")))
-    lot_ids = lots.select("lot_id").distinct().withColumn("_lot_ok", F.lit(True))
+    seen_lots = once.groupBy("lot_id").agg(F.count(F.lit(1)).alias("_n")).select("lot_id")
+    known_lots = seen_lots.join(lots.select("lot_id").distinct(), "lot_id", "left_semi").withColumn(
+        "_lot_ok", F.lit(True)
+    )
     sensor_ids = sensors.select("sensor_id").distinct().withColumn("_sensor_ok", F.lit(True))
-    flagged = once.join(lot_ids, "lot_id", "left").join(sensor_ids, "sensor_id", "left")
+    flagged = join_lots(once, known_lots, how="left").join(sensor_ids, "sensor_id", "left")
     valid_ref = F.col("_lot_ok").isNotNull() & F.col("_sensor_ok").isNotNull()
-    keep = (
+    kept = (
         flagged.where(valid_ref)
         .groupBy("lot_id", "sensor_id")
-        .agg(F.max(F.struct("loaded_at", "id")).getField("id").alias("_kept_id"))
+        .agg(F.max(F.struct("loaded_at", "id")).getField("id").alias("id"))
+        .withColumn("_kept", F.lit(True))
     )
     reason = (
         F.when(F.col("_lot_ok").isNull(), "orphan_lot")
         .when(F.col("_sensor_ok").isNull(), "orphan_sensor")
-        .when(F.col("_kept_id") != F.col("id"), "duplicate_pair")
+        .when(F.col("_kept").isNull(), "duplicate_pair")
     )
     return (
-        flagged.join(keep, ["lot_id", "sensor_id"], "left")
+        flagged.join(kept, ["lot_id", "sensor_id", "id"], "left")
         .select(
             "id",
             "lot_id",

@@ -34,11 +34,17 @@ class LoadRejected(ValueError):
 
 
 def readings_layout(readings: DataFrame) -> DataFrame:
-    """Readings with ``month`` added, range-partitioned and sorted for the write."""
+    """Readings with ``month`` added, range-partitioned and sorted for the write.
+
+    The range key ends with the reading id, so a lot with very many readings
+    in one month is still cut across several tasks; within each file rows
+    stay ordered by ``lot_id``.
+    """
+    keys = ["month", "lot_id"] + (["id"] if "id" in readings.columns else [])
     return (
         readings.withColumn("month", month_label(F.col("measure_time")))
-        .repartitionByRange("month", "lot_id")
-        .sortWithinPartitions("month", "lot_id")
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
     )
 
 

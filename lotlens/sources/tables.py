@@ -103,19 +103,21 @@ def lots_once(lot_register_df: DataFrame) -> DataFrame:
 def readings_once(readings: DataFrame) -> DataFrame:
     """One row per reading ``id``, with NaN values turned into NULL.
 
-    Copies of a reading share every column, so hashing on
-    ``(lot_id, sensor_id)`` brings them together. That one exchange also
-    serves any later aggregate keyed on ``(lot_id, sensor_id)``, and unlike a
-    partitioning on ``lot_id`` alone it spreads the monitor lot, which owns a
-    large share of the readings, over all tasks.
-
-    Both keys are never NULL in the feed; stating it here keeps the plan
-    identical in every branch that reads the readings, so Spark reuses one
-    exchange instead of shuffling the readings once per branch.
+    Copies of a reading repeat every column, so deduplicating on
+    ``(lot_id, sensor_id, id)`` equals deduplicating on ``id``. Spark plans it
+    as a partial aggregate before the exchange, so even a reading resent a
+    huge number of times shrinks to one row per task before it is shuffled,
+    and the exchange hashes on the reading id as well, so no lot or sensor,
+    however busy, lands in one task. Later aggregates by lot, sensor or
+    ``(lot, sensor)`` pre-aggregate in the same way before their own, much
+    smaller exchanges.
+
+    Both keys are never NULL in the feed; stating it keeps the plan identical
+    in every branch of a job that reads the readings, so Spark computes the
+    deduplication once and reuses its exchange.
     """
     return (
         readings.where(F.col("lot_id").isNotNull() & F.col("sensor_id").isNotNull())
-        .repartition("lot_id", "sensor_id")
         .dropDuplicates(["lot_id", "sensor_id", "id"])
         .withColumn("value", nan_to_null_col(F.col("value")))
     )

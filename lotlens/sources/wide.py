@@ -99,7 +99,7 @@ def with_file_position(wide: DataFrame, name: str = "row_pos") -> DataFrame:
             F.monotonically_increasing_id().alias("_mono"),
         )
         first = keyed.groupBy("_file", "_block").agg(F.min("_mono").alias("_first"))
-        keyed = keyed.join(first, ["_file", "_block"]).select(
+        keyed = keyed.join(F.broadcast(first), ["_file", "_block"]).select(
             *wide.columns, "_file", "_block", (F.col("_mono") - F.col("_first")).alias("_local")
         )
     sizes = keyed.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
@@ -107,7 +107,10 @@ def with_file_position(wide: DataFrame, name: str = "row_pos") -> DataFrame:
     offsets = sizes.select(
         "_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    return keyed.join(offsets, ["_file", "_block"]).select(
+    # One row per file or split: a broadcast whose size is bounded by the
+    # number of input splits, so even a file holding most rows is not
+    # gathered into one task by the join.
+    return keyed.join(F.broadcast(offsets), ["_file", "_block"]).select(
         *wide.columns, (F.col("_offset") + F.col("_local") + 1).cast("long").alias(name)
     )
 

@@ -51,7 +51,9 @@ def test_readings_exchange_is_reused(spark):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     shuffles = [
-        line for line in final.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line
+        line
+        for line in final.splitlines()
+        if "Exchange hashpartitioning(lot_id" in line and ", id#" in line and "ReusedExchange" not in line
     ]
     assert len(shuffles) == 1
     assert "ReusedExchange" in final
