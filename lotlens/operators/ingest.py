@@ -75,12 +75,8 @@ def sensors_for_wide(
     return build_sensors(spark, len(sensor_columns(wide)), steps, units)
 
 
-def build_lots(wide: DataFrame, first_lot_id: int = 1) -> DataFrame:
-    """One lot per input row, numbered in file order from ``first_lot_id``.
-
-    ``wide`` is either a file scan or already carries ``row_pos``.
-    """
-    parsed = split_labels(wide)
+def lots_from_parsed(parsed: DataFrame, first_lot_id: int = 1) -> DataFrame:
+    """Lots from ``split_labels`` rows, numbered from ``first_lot_id``."""
     lot_id = (F.col("row_pos") + (first_lot_id - 1)).cast("long")
     return parsed.select(
         lot_id.alias("lot_id"),
@@ -90,15 +86,12 @@ def build_lots(wide: DataFrame, first_lot_id: int = 1) -> DataFrame:
     )
 
 
-def wide_to_long(wide: DataFrame, first_lot_id: int = 1) -> DataFrame:
-    """One reading per lot and sensor column, missing cells included.
+def readings_from_parsed(parsed: DataFrame, n: int, first_lot_id: int = 1) -> DataFrame:
+    """One reading per lot and sensor from ``split_labels`` rows.
 
-    ``posexplode`` over the array of sensor values gives the column position
-    with each value, so the unpivot is a single generator in the same stage
-    as the scan.
+    ``posexplode`` gives each value with its column position, so the unpivot
+    is a single generator in the same stage as the scan.
     """
-    n = len(sensor_columns(wide))
-    parsed = split_labels(wide)
     lot_id = (F.col("row_pos") + (first_lot_id - 1)).cast("long")
     exploded = parsed.select(
         lot_id.alias("lot_id"),
@@ -115,6 +108,19 @@ def wide_to_long(wide: DataFrame, first_lot_id: int = 1) -> DataFrame:
     )
 
 
+def build_lots(wide: DataFrame, first_lot_id: int = 1) -> DataFrame:
+    """One lot per input row, numbered in file order from ``first_lot_id``.
+
+    ``wide`` is either a file scan or already carries ``row_pos``.
+    """
+    return lots_from_parsed(split_labels(wide), first_lot_id)
+
+
+def wide_to_long(wide: DataFrame, first_lot_id: int = 1) -> DataFrame:
+    """One reading per lot and sensor column, missing cells included."""
+    return readings_from_parsed(split_labels(wide), len(sensor_columns(wide)), first_lot_id)
+
+
 def nan_to_null(df: DataFrame, col: str = "value") -> DataFrame:
     """NaN becomes NULL in ``col``; every other value and column is unchanged."""
     return df.withColumn(col, nan_to_null_col(F.col(col)))
@@ -186,6 +192,8 @@ __all__ = [
     "sensors_for_wide",
     "build_lots",
     "wide_to_long",
+    "lots_from_parsed",
+    "readings_from_parsed",
     "nan_to_null",
     "with_derived_columns",
     "sensors_with_load_time",

@@ -22,7 +22,7 @@ from lotlens.functions import month_label
 from lotlens.operators import ingest
 from lotlens.operators.validate import validate_constraints
 from lotlens.sources import versioned as store
-from lotlens.sources.wide import sensor_columns, with_file_position
+from lotlens.sources.wide import sensor_columns, split_labels
 
 SENSORS = "sensors"
 LOTS = "lots"
@@ -33,28 +33,35 @@ class LoadRejected(ValueError):
     """Raised when a load fails validation; nothing was published."""
 
 
-def readings_layout(readings: DataFrame) -> DataFrame:
-    """Readings with ``month`` added, range-partitioned and sorted for the write.
+def readings_layout(readings: DataFrame, shuffle: bool = True) -> DataFrame:
+    """Readings with ``month`` added, ordered for a month-partitioned write.
 
-    The range key ends with the reading id, so a lot with very many readings
-    in one month is still cut across several tasks; within each file rows
-    stay ordered by ``lot_id``.
+    With ``shuffle`` the rows are range-partitioned first, so each task
+    writes a contiguous slice of months and lots; the range key ends with the
+    reading id, so a lot with very many readings in one month is still cut
+    across several tasks. Without it each task sorts and writes its own rows,
+    which suits input already in time order (a wide export numbered in file
+    order) and saves the sampling pass and the exchange. Either way every
+    file is ordered by ``lot_id``.
     """
     keys = ["month", "lot_id"] + (["id"] if "id" in readings.columns else [])
-    return (
-        readings.withColumn("month", month_label(F.col("measure_time")))
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-    )
+    out = readings.withColumn("month", month_label(F.col("measure_time")))
+    if shuffle:
+        out = out.repartitionByRange(*keys)
+    return out.sortWithinPartitions(*keys)
 
 
-def write_segment(segment: str, tables: dict[str, DataFrame]) -> dict[str, list[str]]:
+def write_segment(
+    segment: str, tables: dict[str, DataFrame], shuffle_readings: bool = True
+) -> dict[str, list[str]]:
     """Writes the given tables into ``segment``; readings by month."""
     paths = {}
     for name, df in tables.items():
         path = f"{segment}/{name}"
         if name == READINGS:
-            readings_layout(df).write.mode("errorifexists").partitionBy("month").parquet(path)
+            readings_layout(df, shuffle_readings).write.mode("errorifexists").partitionBy(
+                "month"
+            ).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
         paths[name] = [path]
@@ -114,13 +121,14 @@ def load_wide_to_star(
     over 20 characters, ...). Returns the published readings.
     """
     n = len(sensor_columns(wide))
-    numbered = wide if "row_pos" in wide.columns else with_file_position(wide)
+    parsed = split_labels(wide)
     sensors = ingest.sensors_with_load_time(ingest.build_sensors(spark, n, steps, units), load_time)
-    lots = ingest.with_derived_columns(ingest.build_lots(numbered), load_time)
-    readings = ingest.wide_to_long(numbered)
-    readings = ingest.nan_to_null(readings)
+    lots = ingest.with_derived_columns(ingest.lots_from_parsed(parsed), load_time)
+    readings = ingest.nan_to_null(ingest.readings_from_parsed(parsed, n))
     segment = store.new_segment(root)
-    paths = write_segment(segment, {SENSORS: sensors, LOTS: lots, READINGS: readings})
+    paths = write_segment(
+        segment, {SENSORS: sensors, LOTS: lots, READINGS: readings}, shuffle_readings=False
+    )
     written = {k: spark.read.parquet(v[0]) for k, v in paths.items()}
     _check(spark, written[SENSORS], written[LOTS], written[READINGS].drop("month"))
     bounds = written[LOTS].agg(F.max("lot_id").alias("m")).collect()[0]["m"]
@@ -156,11 +164,11 @@ def append_wide_to_star(
     if got != n:
         raise LoadRejected(f"file has {got} sensor columns, the star has {n}; nothing published")
     first = int(m.properties["max_lot_id"]) + 1
-    numbered = wide if "row_pos" in wide.columns else with_file_position(wide)
-    lots = ingest.with_derived_columns(ingest.build_lots(numbered, first_lot_id=first), load_time)
-    readings = ingest.nan_to_null(ingest.wide_to_long(numbered, first_lot_id=first))
+    parsed = split_labels(wide)
+    lots = ingest.with_derived_columns(ingest.lots_from_parsed(parsed, first), load_time)
+    readings = ingest.nan_to_null(ingest.readings_from_parsed(parsed, n, first))
     segment = store.new_segment(root)
-    paths = write_segment(segment, {LOTS: lots, READINGS: readings})
+    paths = write_segment(segment, {LOTS: lots, READINGS: readings}, shuffle_readings=False)
     new_lots = spark.read.parquet(paths[LOTS][0])
     new_readings = spark.read.parquet(paths[READINGS][0]).drop("month")
     sensors = read_star(spark, root, SENSORS)

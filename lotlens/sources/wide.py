@@ -77,30 +77,40 @@ def read_wide_csv(
     )
 
 
-def with_file_position(wide: DataFrame, name: str = "row_pos") -> DataFrame:
+def with_file_position(
+    wide: DataFrame, name: str = "row_pos", columns: list[Column] | None = None
+) -> DataFrame:
     """Adds ``name``: the 1-based row position over all files in path order.
 
     ``wide`` must be a file scan (it needs the ``_metadata`` column).
+    ``columns`` are the expressions to keep beside the position (all columns
+    by default); passing a compact projection keeps hundreds of sensor
+    columns out of the numbering join.
     """
-    meta = wide.select("*", F.col("_metadata").alias("_meta"))
+    carried = columns if columns is not None else [F.col(f"`{c}`") for c in wide.columns]
+    meta = wide.select(*carried, F.col("_metadata").alias("_meta"))
+    kept = [c for c in meta.columns if c != "_meta"]
     meta_fields = {f.name for f in meta.schema["_meta"].dataType.fields}
     if "row_index" in meta_fields:
         keyed = meta.select(
-            *wide.columns,
+            *[F.col(f"`{c}`") for c in kept],
             F.col("_meta.file_path").alias("_file"),
             F.lit(0).cast("long").alias("_block"),
             F.col("_meta.row_index").alias("_local"),
         )
     else:
         keyed = meta.select(
-            *wide.columns,
+            *[F.col(f"`{c}`") for c in kept],
             F.col("_meta.file_path").alias("_file"),
             F.col("_meta.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_mono"),
         )
         first = keyed.groupBy("_file", "_block").agg(F.min("_mono").alias("_first"))
         keyed = keyed.join(F.broadcast(first), ["_file", "_block"]).select(
-            *wide.columns, "_file", "_block", (F.col("_mono") - F.col("_first")).alias("_local")
+            *[F.col(f"`{c}`") for c in kept],
+            "_file",
+            "_block",
+            (F.col("_mono") - F.col("_first")).alias("_local"),
         )
     sizes = keyed.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,7 +121,8 @@ def with_file_position(wide: DataFrame, name: str = "row_pos") -> DataFrame:
     # number of input splits, so even a file holding most rows is not
     # gathered into one task by the join.
     return keyed.join(F.broadcast(offsets), ["_file", "_block"]).select(
-        *wide.columns, (F.col("_offset") + F.col("_local") + 1).cast("long").alias(name)
+        *[F.col(f"`{c}`") for c in kept],
+        (F.col("_offset") + F.col("_local") + 1).cast("long").alias(name),
     )
 
 
@@ -133,13 +144,16 @@ def split_labels(
 ) -> DataFrame:
     """``row_pos, measure_time, pass_fail, sensor_values``: the parsed time, the
     label as a small integer and every other column, in order, as an array of
-    doubles (NULL and NaN kept)."""
+    doubles (NULL and NaN kept). The array is packed in the scan's own
+    projection, before the rows are numbered."""
     cols = sensor_columns(wide, time_col, label_col)
-    if "row_pos" not in wide.columns:
-        wide = with_file_position(wide)
-    return wide.select(
-        "row_pos",
-        parse_time(F.col(time_col)).alias("measure_time"),
-        F.col(label_col).cast("smallint").alias("pass_fail"),
+    packed = [
+        parse_time(F.col(f"`{time_col}`")).alias("measure_time"),
+        F.col(f"`{label_col}`").cast("smallint").alias("pass_fail"),
         F.array(*[F.col(f"`{c}`").cast("double") for c in cols]).alias("sensor_values"),
+    ]
+    if "row_pos" in wide.columns:
+        return wide.select("row_pos", *packed)
+    return with_file_position(wide, columns=packed).select(
+        "row_pos", "measure_time", "pass_fail", "sensor_values"
     )
