@@ -41,14 +41,12 @@ def _longer(col: str, n: int) -> Column:
     return F.coalesce(F.char_length(F.col(col)) > n, F.lit(False))
 
 
-def _orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``child`` whose ``key`` is absent from ``parent``.
+def _orphans_of_counts(per_key: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Sum of ``n`` over keys absent from ``parent`` (a NULL key has no parent).
 
-    The child is first counted per key (a partial aggregate, so a key that
-    owns most rows costs one small row per task), and only those counts are
-    anti-joined with the parent's keys. A NULL key has no parent.
+    The child rows arrive already counted per key, so a key that owns most
+    rows costs one row here, and only the counts meet the parent's keys.
     """
-    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     orphans = per_key.join(parent.select(key).distinct(), key, "left_anti")
     return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
 
@@ -57,52 +55,71 @@ def _tag(df: DataFrame, table: str, rule: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
+def _rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """Several row-level rules of one table counted in a single pass."""
+    counts = df.agg(*[F.count_if(cond).cast("long").alias(name) for name, cond in rules.items()])
+    stacked = F.stack(
+        F.lit(len(rules)), *[x for name in rules for x in (F.lit(name), F.col(name))]
+    )
+    return counts.select(stacked.alias("rule", "violations")).select(
+        F.lit(table).alias("table_name"), "rule", "violations"
+    )
+
+
 def validate_constraints(sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> DataFrame:
     """``table_name, rule, violations`` for every rule, zero counts included.
 
     Counts are of stored rows, repeats included; lengths are in characters.
+    Row-level rules of a table share one pass; the pair, lot and sensor
+    checks of the readings share one ``(lot_id, sensor_id)`` count, which is
+    pre-aggregated before its exchange.
     """
+    pairs = readings.where(~_any_null(["lot_id", "sensor_id"])).groupBy("lot_id", "sensor_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    pair_dups = pairs.where(F.col("n") > 1).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")
+    )
+    null_lot = readings.where(F.col("lot_id").isNull()).groupBy("lot_id").agg(F.count(F.lit(1)).alias("n"))
+    null_sensor = readings.where(F.col("sensor_id").isNull()).groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_lot = pairs.groupBy("lot_id").agg(F.sum("n").alias("n")).unionByName(null_lot)
+    per_sensor = pairs.groupBy("sensor_id").agg(F.sum("n").alias("n")).unionByName(null_sensor)
     checks = [
         _tag(_rows_with_repeated(sensors, ["sensor_id"]), SENSORS, "pk_unique"),
         _tag(_rows_with_repeated(sensors, ["sensor_code"]), SENSORS, "code_unique"),
-        _tag(
-            _count(sensors, _any_null(["sensor_id", "sensor_code", "sensor_name", "process_step"])),
+        _rules(
+            sensors,
             SENSORS,
-            "not_null",
-        ),
-        _tag(
-            _count(
-                sensors,
-                _longer("sensor_code", 20)
+            {
+                "not_null": _any_null(["sensor_id", "sensor_code", "sensor_name", "process_step"]),
+                "length": _longer("sensor_code", 20)
                 | _longer("unit", 20)
                 | _longer("process_step", 50)
                 | _longer("sensor_name", 100),
-            ),
-            SENSORS,
-            "length",
+            },
         ),
         _tag(_rows_with_repeated(lots, ["lot_id"]), LOTS, "pk_unique"),
         _tag(_rows_with_repeated(lots, ["lot_code"]), LOTS, "code_unique"),
-        _tag(
-            _count(lots, _any_null(["lot_id", "lot_code", "measure_time", "pass_fail"])),
-            LOTS,
-            "not_null",
-        ),
-        _tag(_count(lots, _longer("lot_code", 20)), LOTS, "length"),
-        _tag(
-            _count(lots, F.col("pass_fail").isNotNull() & ~F.col("pass_fail").isin(-1, 1)),
+        _rules(
+            lots,
             LOTS,
-            "label_domain",
+            {
+                "not_null": _any_null(["lot_id", "lot_code", "measure_time", "pass_fail"]),
+                "length": _longer("lot_code", 20),
+                "label_domain": F.col("pass_fail").isNotNull() & ~F.col("pass_fail").isin(-1, 1),
+            },
         ),
         _tag(_rows_with_repeated(readings, ["id"]), SENSOR_DATA, "pk_unique"),
-        _tag(_rows_with_repeated(readings, ["lot_id", "sensor_id"]), SENSOR_DATA, "pair_unique"),
-        _tag(
-            _count(readings, _any_null(["id", "lot_id", "sensor_id", "measure_time"])),
+        _tag(pair_dups, SENSOR_DATA, "pair_unique"),
+        _rules(
+            readings,
             SENSOR_DATA,
-            "not_null",
+            {"not_null": _any_null(["id", "lot_id", "sensor_id", "measure_time"])},
         ),
-        _tag(_orphan_rows(readings, lots, "lot_id"), SENSOR_DATA, "fk_lot"),
-        _tag(_orphan_rows(readings, sensors, "sensor_id"), SENSOR_DATA, "fk_sensor"),
+        _tag(_orphans_of_counts(per_lot, lots, "lot_id"), SENSOR_DATA, "fk_lot"),
+        _tag(_orphans_of_counts(per_sensor, sensors, "sensor_id"), SENSOR_DATA, "fk_sensor"),
     ]
     return reduce(DataFrame.unionByName, checks)
 
