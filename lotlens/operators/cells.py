@@ -4,10 +4,10 @@ Nearly every sensor or lot question is answered from two compact tables
 derived once from the deduplicated readings:
 
 * ``lot_sensor_cells``: one row per ``(lot_id, sensor_id)`` with row, missing
-  and value counts and the value sum. It is built on the exchange that
-  deduplicates the readings, so it costs no extra shuffle, and it folds the
-  monitor lot's many rounds into one row per sensor before anything is
-  joined on ``lot_id``.
+  and value counts and the value sum. It is aggregated partially before its
+  exchange, so the monitor lot's many rounds fold into one row per sensor and
+  task before they are shuffled, and long before anything is joined on
+  ``lot_id``.
 * ``sensor_missing``: one row per ``sensor_id`` with row and missing counts.
 
 Joins with the lot register happen on the cells, never on raw readings, so no

@@ -279,6 +279,61 @@ def monthly_sensor_drift(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_fail_correlation(
+    sensors: DataFrame, readings: DataFrame, lots: DataFrame
+) -> DataFrame:
+    """Every sensor of the dimension, ranked by how strongly its lot means move
+    with failing.
+
+    ``fail_corr`` is the Pearson correlation, over the lots with a verdict and
+    at least one value of the sensor, between a lot's mean value of the
+    sensor and its verdict (1 fails, 0 passes), rounded to 4 places: positive
+    when high readings go with failing lots. It is NULL when the lot means or
+    the verdicts do not vary; such sensors rank last. Lot means of a constant
+    sensor can differ in their last bits (``(c + c + c) / 3`` need not equal
+    ``c``), so a spread under ``1e-9`` of the largest mean counts as none. Unlike the pass/fail
+    gap, it is scale-free, so sensors of any unit compare directly.
+
+    Built from the ``(lot, sensor)`` cells, so each lot brings at most one row
+    per sensor into the join with the register, and the moments are
+    aggregated partially before the exchange on the sensor.
+    """
+    verdict = lots.where(F.col("pass_fail").isin(-1, 1)).select(
+        "lot_id", (F.col("pass_fail") == 1).cast("double").alias("y")
+    )
+    lot_means = (
+        lot_sensor_cells(readings)
+        .where(F.col("n_values") > 0)
+        .join(verdict, "lot_id", "inner")
+        .select("sensor_id", (F.col("sum_value") / F.col("n_values")).alias("x"), "y")
+    )
+    moments = lot_means.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_lots"),
+        F.sum("y").cast("long").alias("fail_lots"),
+        F.covar_pop("x", "y").alias("cov"),
+        F.stddev_pop("x").alias("sd_x"),
+        F.stddev_pop("y").alias("sd_y"),
+        F.max(F.abs("x")).alias("mag_x"),
+    )
+    varies = (F.col("sd_x") > F.lit(1e-9) * F.col("mag_x")) & (F.col("sd_y") > 0)
+    corr = r4(F.when(varies, F.col("cov") / (F.col("sd_x") * F.col("sd_y"))))
+    # One row per sensor: the ranking window runs over the sensor dimension.
+    ranked = Window.orderBy(F.desc_nulls_last(F.abs("fail_corr")), F.asc("sensor_code"))
+    return (
+        sensors.select("sensor_id", "sensor_code", "process_step")
+        .join(moments, "sensor_id", "left")
+        .select(
+            "sensor_code",
+            "process_step",
+            F.coalesce("n_lots", F.lit(0)).cast("long").alias("n_lots"),
+            F.coalesce("fail_lots", F.lit(0)).cast("long").alias("fail_lots"),
+            corr.alias("fail_corr"),
+        )
+        .withColumn("corr_rank", F.row_number().over(ranked))
+        .select("corr_rank", "sensor_code", "process_step", "n_lots", "fail_lots", "fail_corr")
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables, for the tests.
 
 READINGS_CTE = """r AS (SELECT DISTINCT id, lot_id, sensor_id,
@@ -398,3 +453,20 @@ SELECT event_date, CAST(gap_rank AS INTEGER) AS gap_rank, sensor_code, {_R4.form
        {_R4.format(x="af")} AS avg_fail, abs_diff
 FROM k WHERE gap_rank <= 3 ORDER BY event_date, gap_rank
 """
+
+SENSOR_FAIL_CORRELATION_SQL = f"""
+WITH {READINGS_CTE}, {LOTS_CTE},
+x AS (SELECT lot_id, sensor_id, avg(value) AS x FROM r GROUP BY 1, 2 HAVING count(value) > 0),
+j AS (SELECT x.sensor_id, x.x, CASE WHEN l.pass_fail = 1 THEN 1.0 ELSE 0.0 END AS y
+      FROM x JOIN lots l USING (lot_id) WHERE l.pass_fail IN (-1, 1)),
+m AS (SELECT sensor_id, count(*) AS n_lots, CAST(sum(y) AS BIGINT) AS fail_lots,
+             covar_pop(x, y) AS cv, stddev_pop(x) AS sx, stddev_pop(y) AS sy, max(abs(x)) AS mag
+      FROM j GROUP BY 1),
+c AS (SELECT s.sensor_code, s.process_step, coalesce(m.n_lots, 0) AS n_lots,
+             coalesce(m.fail_lots, 0) AS fail_lots,
+             CASE WHEN m.sx > 1e-9 * m.mag AND m.sy > 0 THEN {_R4.format(x="m.cv / (m.sx * m.sy)")} END AS fail_corr
+      FROM sensor_master s LEFT JOIN m USING (sensor_id))
+SELECT CAST(row_number() OVER (ORDER BY abs(fail_corr) DESC NULLS LAST, sensor_code) AS INTEGER) AS corr_rank,
+       sensor_code, process_step, n_lots, fail_lots, fail_corr
+FROM c ORDER BY corr_rank
+"""

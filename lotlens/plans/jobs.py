@@ -109,6 +109,12 @@ def pass_fail_gap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sensor_fail_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return sensor_ops.sensor_fail_correlation(
+        _sensors(spark, root), _readings(spark, root), _lots(spark, root)
+    )
+
+
 def reliable_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
     return sensor_ops.reliable_sensor_gaps(
         _sensors(spark, root), _readings(spark, root), _lots(spark, root), k=10, threshold=50

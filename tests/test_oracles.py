@@ -34,6 +34,7 @@ PAIRS = {
     "top_cv_per_step": (jobs.top_cv_per_step, sensors.TOP_CV_PER_STEP_SQL),
     "excursion_day_sensor_gap": (jobs.excursion_day_sensor_gap, sensors.EXCURSION_DAY_SENSOR_GAP_SQL),
     "monthly_sensor_drift": (jobs.monthly_sensor_drift, sensors.MONTHLY_SENSOR_DRIFT_SQL),
+    "sensor_fail_correlation": (jobs.sensor_fail_correlation, sensors.SENSOR_FAIL_CORRELATION_SQL),
     "unreliable_sensors": (jobs.unreliable_sensors, quality.UNRELIABLE_SENSORS_SQL),
     "worst_sensors": (jobs.worst_sensors, quality.WORST_SENSORS_SQL),
     "worst_sensor_per_step": (jobs.worst_sensor_per_step, quality.WORST_SENSOR_PER_STEP_SQL),
@@ -80,6 +81,7 @@ ORDERED = {
     "pass_fail_gap",
     "reliable_sensor_gaps",
     "top_cv_per_step",
+    "sensor_fail_correlation",
     "unreliable_sensors",
     "worst_sensors",
     "dirtiest_lots",
