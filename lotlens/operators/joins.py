@@ -16,6 +16,24 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
 
+# The most rows a dimension-sized table may have to be broadcast to the
+# readings; beyond it the join is left to Spark's planner (a sort-merge join,
+# whose skewed partitions adaptive execution splits).
+BROADCAST_DIMENSION_ROWS = 200_000
+
+
+def broadcast_if_bounded(small: DataFrame, bound: DataFrame) -> DataFrame:
+    """``small`` marked for broadcast when ``bound``, a table known to have at
+    least as many rows as ``small`` (the dimension it was joined to), has at
+    most ``BROADCAST_DIMENSION_ROWS`` rows.
+
+    Counting the dimension is cheap and happens before ``small`` is computed,
+    so the check costs no pass over the readings.
+    """
+    if bound.count() <= BROADCAST_DIMENSION_ROWS:
+        return F.broadcast(small)
+    return small
+
 
 def join_lots(
     readings: DataFrame,

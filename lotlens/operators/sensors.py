@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions import calendar_date, month_label, r4
+from lotlens.functions import calendar_date, hundredths_to_double, month_label, pct_hundredths, r4
 from lotlens.operators.cells import lot_sensor_cells, sensor_null_rates, verdict_means
-from lotlens.operators.joins import join_lots
+from lotlens.operators.joins import broadcast_if_bounded, join_lots
 from lotlens.operators.yields import excursion_days_h
 
 def _value() -> Column:
@@ -334,6 +334,66 @@ def sensor_fail_correlation(
     )
 
 
+def sensor_out_of_control(
+    sensors: DataFrame, readings: DataFrame, sigmas: float = 3.0
+) -> DataFrame:
+    """Per sensor of the dimension with values: how many of its readings lie
+    more than ``sigmas`` sample standard deviations from its mean.
+
+    ``n_out`` counts the non-missing values with ``|value - mean| > sigmas *
+    sd``; ``out_pct`` is their share of ``n_values`` (rounded half up to 2
+    places); ``mean_value`` and ``sd_value`` are rounded to 4 places. A
+    sensor with one value has no spread and no outliers, and neither has a
+    constant sensor whose computed spread is only floating-point noise (under
+    ``1e-9`` of its mean's size). Sensors come most out of control first,
+    ties by ``sensor_code``.
+
+    The limits are one row per registered sensor, so they are broadcast to the
+    readings (after a check of the dimension's size) and the readings are
+    never shuffled by sensor; the outlier counts are then aggregated
+    partially before their exchange.
+    """
+    values = readings.where(F.col("value").isNotNull()).select("sensor_id", "value")
+    limits = (
+        values.groupBy("sensor_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_values"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_samp("value").alias("sd_value"),
+        )
+        .join(sensors.select("sensor_id", "sensor_code", "process_step"), "sensor_id", "inner")
+    )
+    spread = F.col("sd_value") > F.lit(1e-9) * F.abs(F.col("mean_value"))
+    far = spread & (
+        F.abs(F.col("value") - F.col("mean_value")) > F.lit(float(sigmas)) * F.col("sd_value")
+    )
+    outliers = (
+        values.join(
+            broadcast_if_bounded(limits.select("sensor_id", "mean_value", "sd_value"), sensors),
+            "sensor_id",
+            "inner",
+        )
+        .groupBy("sensor_id")
+        .agg(F.count_if(far).alias("n_out"))
+    )
+    out_h = pct_hundredths(F.col("n_out"), F.col("n_values"))
+    return (
+        limits.join(outliers, "sensor_id", "inner")
+        .select(
+            "sensor_code",
+            "process_step",
+            "n_values",
+            r4(F.col("mean_value")).alias("mean_value"),
+            r4(F.col("sd_value")).alias("sd_value"),
+            F.col("n_out").cast("long").alias("n_out"),
+            hundredths_to_double(out_h).alias("out_pct"),
+            out_h.alias("_out_h"),
+        )
+        .orderBy(F.desc("_out_h"), F.asc("sensor_code"))
+        .drop("_out_h")
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables, for the tests.
 
 READINGS_CTE = """r AS (SELECT DISTINCT id, lot_id, sensor_id,
@@ -470,3 +530,17 @@ SELECT CAST(row_number() OVER (ORDER BY abs(fail_corr) DESC NULLS LAST, sensor_c
        sensor_code, process_step, n_lots, fail_lots, fail_corr
 FROM c ORDER BY corr_rank
 """
+
+SENSOR_OUT_OF_CONTROL_SQL = f"""
+WITH {READINGS_CTE},
+v AS (SELECT sensor_id, value FROM r WHERE value IS NOT NULL),
+m AS (SELECT sensor_id, count(*) AS n_values, avg(value) AS mu, stddev_samp(value) AS sd
+      FROM v GROUP BY 1),
+o AS (SELECT v.sensor_id, count(*) FILTER (WHERE m.sd > 1e-9 * abs(m.mu) AND abs(v.value - m.mu) > 3.0 * m.sd) AS n_out
+      FROM v JOIN m USING (sensor_id) GROUP BY 1)
+SELECT s.sensor_code, s.process_step, m.n_values, {_R4.format(x="m.mu")} AS mean_value,
+       {_R4.format(x="m.sd")} AS sd_value, o.n_out,
+       CAST((20000 * o.n_out + m.n_values) // (2 * m.n_values) AS DOUBLE) / 100 AS out_pct
+FROM sensor_master s JOIN m USING (sensor_id) JOIN o USING (sensor_id)
+ORDER BY out_pct DESC, s.sensor_code
+"""

@@ -123,6 +123,51 @@ def daily_yield(lots: DataFrame) -> DataFrame:
     )
 
 
+def _r2_pct(share: Column) -> Column:
+    """A share (0..1) as a percentage rounded half up to 2 places."""
+    return F.round((F.lit(100.0) * share).try_cast("decimal(38,8)"), 2).cast("double")
+
+
+def yield_control_chart(lots: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Daily yield on a p-chart, in date order.
+
+    The centre line is the pass share over all days; each day's limits lie
+    ``sigmas`` binomial standard errors, ``sqrt(p (1 - p) / n)`` for that
+    day's ``n`` lots, either side of it, clipped to 0 and 100 percent.
+    ``signal`` is ``below`` or ``above`` for a day whose unrounded yield lies
+    outside its limits and NULL for a day in control; small days get wide
+    limits, so a bad day with few lots is not flagged on noise alone.
+    Percentages other than ``yield_pct`` are rounded half up to 2 places.
+
+    The centre line is a window over the daily rows, one row per day.
+    """
+    all_days = Window.partitionBy()
+    daily = _yield_by(lots, calendar_date(F.col("measure_time")), "measure_date").withColumn(
+        "p_bar", F.sum("pass_count").over(all_days) / F.sum("total_lots").over(all_days)
+    )
+    p_bar = F.col("p_bar")
+    se = F.sqrt(p_bar * (F.lit(1.0) - p_bar) / F.col("total_lots"))
+    bounded = daily.select(
+        "*",
+        F.greatest(F.lit(0.0), p_bar - F.lit(float(sigmas)) * se).alias("lcl"),
+        F.least(F.lit(1.0), p_bar + F.lit(float(sigmas)) * se).alias("ucl"),
+        (F.col("pass_count") / F.col("total_lots")).alias("p"),
+    )
+    signal = (
+        F.when(F.col("p") < F.col("lcl"), "below").when(F.col("p") > F.col("ucl"), "above")
+    )
+    return bounded.select(
+        "measure_date",
+        "total_lots",
+        "pass_count",
+        hundredths_to_double(F.col("yield_h")).alias("yield_pct"),
+        _r2_pct(p_bar).alias("center_pct"),
+        _r2_pct(F.col("lcl")).alias("lcl_pct"),
+        _r2_pct(F.col("ucl")).alias("ucl_pct"),
+        signal.alias("signal"),
+    ).orderBy("measure_date")
+
+
 def first_days_yield(lots: DataFrame, n: int = 10) -> DataFrame:
     """The earliest ``n`` rows of the daily yield table."""
     return daily_yield(lots).orderBy("measure_date").limit(n)
@@ -387,3 +432,22 @@ SELECT day AS event_date, CAST(roll AS DOUBLE) / 100 AS rolling_3d,
        CAST(prev AS DOUBLE) / 100 AS prev_rolling_3d, CAST(roll - prev AS DOUBLE) / 100 AS drop_pct
 FROM l WHERE prev - roll > 500 ORDER BY day
 """
+
+_R2_PCT = "CAST(round(CAST(100.0 * {x} AS DECIMAL(38,8)), 2) AS DOUBLE)"
+
+YIELD_CONTROL_CHART_SQL = f"""
+WITH {_LOTS_CTE},
+d AS (SELECT CAST(measure_time AS DATE) AS measure_date, count(*) AS total_lots,
+             count(*) FILTER (WHERE pass_fail = -1) AS pass_count
+      FROM lots GROUP BY 1),
+c AS (SELECT *, sum(pass_count) OVER () / sum(total_lots) OVER () AS pb FROM d),
+e AS (SELECT *, sqrt(pb * (1.0 - pb) / total_lots) AS se FROM c),
+b AS (SELECT *, greatest(0.0, pb - 3.0 * se) AS lo, least(1.0, pb + 3.0 * se) AS hi,
+             pass_count / total_lots AS p
+      FROM e)
+SELECT measure_date, total_lots, pass_count, {_PCT.format(a="pass_count", b="total_lots")} AS yield_pct,
+       {_R2_PCT.format(x="pb")} AS center_pct, {_R2_PCT.format(x="lo")} AS lcl_pct,
+       {_R2_PCT.format(x="hi")} AS ucl_pct,
+       CASE WHEN p < lo THEN 'below' WHEN p > hi THEN 'above' END AS signal
+FROM b ORDER BY measure_date
+"""

@@ -58,6 +58,10 @@ def daily_yield(spark: SparkSession, root: str) -> DataFrame:
     return yields.daily_yield(_lots(spark, root))
 
 
+def yield_control_chart(spark: SparkSession, root: str) -> DataFrame:
+    return yields.yield_control_chart(_lots(spark, root), sigmas=3.0)
+
+
 def first_days_yield(spark: SparkSession, root: str) -> DataFrame:
     return yields.first_days_yield(_lots(spark, root), n=10)
 
@@ -115,6 +119,10 @@ def sensor_fail_correlation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sensor_out_of_control(spark: SparkSession, root: str) -> DataFrame:
+    return sensor_ops.sensor_out_of_control(_sensors(spark, root), _readings(spark, root), sigmas=3.0)
+
+
 def reliable_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
     return sensor_ops.reliable_sensor_gaps(
         _sensors(spark, root), _readings(spark, root), _lots(spark, root), k=10, threshold=50

@@ -18,6 +18,7 @@ PAIRS = {
     "overall_yield": (jobs.overall_yield, yields.OVERALL_YIELD_SQL),
     "yield_in_range": (jobs.yield_in_range, yields.YIELD_IN_RANGE_AUGUST_2024_SQL),
     "daily_yield": (jobs.daily_yield, yields.DAILY_YIELD_SQL),
+    "yield_control_chart": (jobs.yield_control_chart, yields.YIELD_CONTROL_CHART_SQL),
     "first_days_yield": (jobs.first_days_yield, yields.FIRST_DAYS_YIELD_SQL),
     "monthly_yield": (jobs.monthly_yield, yields.MONTHLY_YIELD_SQL),
     "monthly_yield_change": (jobs.monthly_yield_change, yields.MONTHLY_YIELD_CHANGE_SQL),
@@ -35,6 +36,7 @@ PAIRS = {
     "excursion_day_sensor_gap": (jobs.excursion_day_sensor_gap, sensors.EXCURSION_DAY_SENSOR_GAP_SQL),
     "monthly_sensor_drift": (jobs.monthly_sensor_drift, sensors.MONTHLY_SENSOR_DRIFT_SQL),
     "sensor_fail_correlation": (jobs.sensor_fail_correlation, sensors.SENSOR_FAIL_CORRELATION_SQL),
+    "sensor_out_of_control": (jobs.sensor_out_of_control, sensors.SENSOR_OUT_OF_CONTROL_SQL),
     "unreliable_sensors": (jobs.unreliable_sensors, quality.UNRELIABLE_SENSORS_SQL),
     "worst_sensors": (jobs.worst_sensors, quality.WORST_SENSORS_SQL),
     "worst_sensor_per_step": (jobs.worst_sensor_per_step, quality.WORST_SENSOR_PER_STEP_SQL),
@@ -82,6 +84,8 @@ ORDERED = {
     "reliable_sensor_gaps",
     "top_cv_per_step",
     "sensor_fail_correlation",
+    "sensor_out_of_control",
+    "yield_control_chart",
     "unreliable_sensors",
     "worst_sensors",
     "dirtiest_lots",
