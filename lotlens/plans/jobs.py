@@ -365,6 +365,11 @@ def yield_fail_classifier(spark: SparkSession, root: str) -> DataFrame:
     return learn.fail_scores(model)
 
 
+def fail_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    model = learn.train_fail_model(spark, _sensors(spark, root), _readings(spark, root), _lots(spark, root))
+    return learn.model_quality(model)
+
+
 def sensor_importance_ranking(spark: SparkSession, root: str) -> DataFrame:
     model = learn.train_fail_model(spark, _sensors(spark, root), _readings(spark, root), _lots(spark, root))
     return learn.sensor_importance(spark, model)
