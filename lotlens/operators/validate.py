@@ -139,37 +139,42 @@ def quarantine_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame
     aggregate, attached back on ``(lot_id, sensor_id, id)``, which the
     reading id makes unique.
     """
-    once = readings.dropDuplicates(["id"]).withColumn("value", nan_to_null_col(F.col("value")))
-    seen_lots = once.groupBy("lot_id").agg(F.count(F.lit(1)).alias("_n")).select("lot_id")
-    known_lots = seen_lots.join(lots.select("lot_id").distinct(), "lot_id", "left_semi").withColumn(
-        "_lot_ok", F.lit(True)
+    # Copies of a reading repeat every column, so deduplicating on
+    # (lot_id, sensor_id, id) keeps the same rows as on id, and leaves the
+    # readings hash-partitioned on the key that the kept reading of each pair
+    # is attached back on: that join shuffles only the one-row-per-pair side.
+    once = readings.dropDuplicates(["lot_id", "sensor_id", "id"]).withColumn(
+        "value", nan_to_null_col(F.col("value"))
     )
-    sensor_ids = sensors.select("sensor_id").distinct().withColumn("_sensor_ok", F.lit(True))
-    flagged = join_lots(once, known_lots, how="left").join(sensor_ids, "sensor_id", "left")
-    valid_ref = F.col("_lot_ok").isNotNull() & F.col("_sensor_ok").isNotNull()
+    # Whether a reading's lot and sensor are known depends on its pair alone,
+    # so the kept reading of a pair can be chosen before those checks; a pair
+    # with an unknown lot or sensor is reported as an orphan either way.
     kept = (
-        flagged.where(valid_ref)
-        .groupBy("lot_id", "sensor_id")
+        once.groupBy("lot_id", "sensor_id")
         .agg(F.max(F.struct("loaded_at", "id")).getField("id").alias("id"))
         .withColumn("_kept", F.lit(True))
     )
+    marked = once.join(kept, ["lot_id", "sensor_id", "id"], "left")
+    seen_lots = once.groupBy("lot_id").agg(F.count(F.lit(1)).alias("_n")).select("lot_id")
+    known_lots = seen_lots.join(lots.select("lot_id").distinct(), "lot_id", "left_semi").withColumn(
+        "_lot_ok", F.lit(True)
+    )
+    sensor_ids = sensors.select("sensor_id").distinct().withColumn("_sensor_ok", F.lit(True))
+    flagged = join_lots(marked, known_lots, how="left").join(sensor_ids, "sensor_id", "left")
     reason = (
         F.when(F.col("_lot_ok").isNull(), "orphan_lot")
         .when(F.col("_sensor_ok").isNull(), "orphan_sensor")
         .when(F.col("_kept").isNull(), "duplicate_pair")
     )
-    return (
-        flagged.join(kept, ["lot_id", "sensor_id", "id"], "left")
-        .select(
-            "id",
-            "lot_id",
-            "sensor_id",
-            "value",
-            "measure_time",
-            "loaded_at",
-            reason.isNotNull().alias("quarantined"),
-            reason.alias("reason"),
-        )
+    return flagged.select(
+        "id",
+        "lot_id",
+        "sensor_id",
+        "value",
+        "measure_time",
+        "loaded_at",
+        reason.isNotNull().alias("quarantined"),
+        reason.alias("reason"),
     )
 
 
