@@ -71,3 +71,29 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert bag(a) == bag(b)
+
+
+def test_outlier_limits_without_broadcast_give_the_same_rows(spark, monkeypatch):
+    # Above the row bound the limits are not marked for broadcast; with
+    # Spark's own broadcasting off too, the join runs as a sort-merge join.
+    from lotlens.operators import joins
+
+    folder = sample("odd")
+    broadcast = rows_of(jobs.sensor_out_of_control(spark, folder))
+    monkeypatch.setattr(joins, "BROADCAST_DIMENSION_ROWS", 0)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = jobs.sensor_out_of_control(spark, folder)
+        shuffled = rows_of(df)
+        text = plan_text(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+    assert shuffled == broadcast
