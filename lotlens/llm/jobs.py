@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import ngram_join, quality, secrets, source_mix, toxicity
+from lotlens.llm import benchmark_overlap, licenses, near_vectors, ngram_join, quality, repeated_passages, secrets, source_mix, toxicity, warc
+from lotlens.sources.workspace import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +43,31 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The places of secrets in each document."""
     return secrets.secret_report(_table(spark, folder, "documents"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in each document."""
+    return licenses.license_notices(_table(spark, folder, "documents"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC archive, written and read back, has it."""
+    path = run_folder(spark, "warc")
+    pages = _table(spark, folder, "pages")
+    warc.write_warc(pages, path)
+    return warc.archived_pages(warc.read_warc(spark, path), pages.schema["page_id"].dataType.simpleString())
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The near copies of each embedding."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    return repeated_passages.without_repeats(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark passages that documents hold."""
+    return benchmark_overlap.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
