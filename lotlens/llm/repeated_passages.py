@@ -48,18 +48,24 @@ def _kept(found: Words, text: int, removed: np.ndarray | None = None) -> str:
     return hashlib.sha256(b" ".join(data)).hexdigest()
 
 
-def _describe(size: int):
-    def describe(batches):
+def _describe(batches):
+    for batch in text_blocks(batches, 1):
+        found = words(batch.column(1))
+        kept = [_kept(found, n) for n in range(batch.num_rows)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(found.first)), pa.array(kept)], ["id", "n", "kept"])
+
+
+def _own_anchors(size: int):
+    """One row for each text and different anchor in it."""
+
+    def own(batches):
         for batch in text_blocks(batches, 1):
-            found = words(batch.column(1))
-            anchors, first = _anchors(found, size)
-            kept = [_kept(found, n) for n in range(batch.num_rows)]
-            own = [np.unique(anchors[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(found.first)), pa.array(kept), pa.array(own, pa.list_(pa.int64()))], ["id", "n", "kept", "anchors"]
-            )
+            anchors, first = _anchors(words(batch.column(1)), size)
+            each = [np.unique(anchors[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
+            text = np.repeat(np.arange(len(each)), [len(x) for x in each])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(np.concatenate(each))], ["id", "anchor"])
 
-    return describe
+    return own
 
 
 def _windows(size: int):
@@ -117,19 +123,21 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    described = texts.mapInArrow(_describe(size), f"id {kind}, n bigint, kept string, anchors array<bigint>").checkpoint()
-    first = described.groupBy("kept").agg(F.min("id").alias("first"))
-    plain = described.select("id", "n", "kept").join(first, "kept")
+    described = texts.mapInArrow(_describe, f"id {kind}, n bigint, kept string").checkpoint()
+    first = described.groupBy("kept").agg(F.min("id").alias("first")).checkpoint()
     copies = F.col("id") > F.col("first")
 
-    anchors = described.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("anchors").alias("anchor"))
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("anchor")
-    marked = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")).checkpoint()
+    # All joins by id below share one shuffle of the texts.
+    new = texts.join(first.select(F.col("first").alias("id")), "id", "left_semi")
+    anchors = new.mapInArrow(_own_anchors(size), f"id {kind}, anchor bigint")
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("texts")).filter("texts > 1").select("anchor")
+    marked = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
 
-    windows = texts.join(marked, "id").select("id", "text", "anchors").mapInArrow(_windows(size), f"id {kind}, at int, hash bigint")
+    windows = new.join(marked, "id").select("id", "text", "anchors").mapInArrow(_windows(size), f"id {kind}, at int, hash bigint")
     earliest = windows.groupBy("hash").agg(F.min("id").alias("first"))
     repeats = windows.join(earliest, "hash").filter("id > first").groupBy("id").agg(F.collect_list("at").alias("at"))
-    cut = texts.join(repeats, "id").select("id", "text", "at").mapInArrow(_cut(size), f"id {kind}, gone bigint, left string")
+    cut = new.join(repeats, "id").select("id", "text", "at").mapInArrow(_cut(size), f"id {kind}, gone bigint, left string")
+    plain = described.join(first, "kept")
 
     gone = F.when(copies & (F.col("n") >= size), F.col("n")).otherwise(F.coalesce("gone", F.lit(0)))
     left = F.when(copies & (F.col("n") >= size), F.sha2(F.lit(""), 256)).otherwise(F.coalesce("left", "kept"))
