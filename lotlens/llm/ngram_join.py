@@ -119,8 +119,9 @@ def _links(k: int, similarity: float):
         for table in whole_groups(batches, "tile"):
             table = table.sort_by([("tile", "ascending"), ("n", "ascending")]).combine_chunks()
             tile, side, same, n = (table.column(c).to_numpy() for c in ("tile", "side", "same", "n"))
-            sets = _sets(table.column("text").combine_chunks(), k)
-            bits = _bitmaps(sets, 4 * BITS)
+            blocks = text_blocks(table.select(["text"]).to_batches(), 0)
+            sets = [found for block in blocks for found in _sets(block.column(0), k)]
+            bits = np.concatenate([_bitmaps(sets[at : at + 256], 4 * BITS) for at in range(0, len(sets), 256)])
             forest = Forest(len(n))
             for i, j in candidate_pairs(tile, n, side, same, similarity):
                 apart = forest.apart(i, j)

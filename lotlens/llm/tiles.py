@@ -83,7 +83,7 @@ def candidate_pairs(tile: np.ndarray, size: np.ndarray, side: np.ndarray, same:
         yield i[use], j[use]
 
 
-def whole_groups(batches, column: str, most_bytes: int = 32 << 20):
+def whole_groups(batches, column: str, most_bytes: int = 16 << 20):
     """Tables of complete groups, joined up to about ``most_bytes``, from the
     batches of a partition that is sorted by ``column``."""
     held: list[pa.Table] = []
