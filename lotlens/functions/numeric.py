@@ -66,9 +66,9 @@ def mean_hundredths(total: Column, n: Column) -> Column:
 
 
 def r4(x: Column) -> Column:
-    """A double rounded half up to 4 places through ``decimal(38, 8)``.
+    """A double rounded half up to 4 places through ``decimal(38, 10)``.
 
     Infinite means (from infinite readings) cannot be represented as decimals
     and come out as NULL rather than failing the job.
     """
-    return F.round(x.try_cast("decimal(38,8)"), 4).cast("double")
+    return F.round(x.try_cast("decimal(38,10)"), 4).cast("double")

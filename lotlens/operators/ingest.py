@@ -111,7 +111,7 @@ def readings_from_parsed(parsed: DataFrame, n: int, first_lot_id: int = 1) -> Da
 def build_lots(wide: DataFrame, first_lot_id: int = 1) -> DataFrame:
     """One lot per input row, numbered in file order from ``first_lot_id``.
 
-    ``wide`` is either a file scan or already carries ``row_pos``.
+    ``wide`` is either a file scan or already carries its file order.
     """
     return lots_from_parsed(split_labels(wide), first_lot_id)
 

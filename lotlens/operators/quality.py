@@ -80,7 +80,7 @@ def step_health(sensors: DataFrame, readings: DataFrame, threshold: float = 50)
         )
         .select(
             "process_step",
-            F.round(F.col("avg_ratio").try_cast("decimal(38,8)"), 2)
+            F.round(F.col("avg_ratio").try_cast("decimal(38,10)"), 2)
             .cast("double")
             .alias("avg_null_pct"),
             "unreliable_sensors",
@@ -246,7 +246,7 @@ FROM k WHERE rk <= 1 ORDER BY nh DESC, process_step
 STEP_HEALTH_SQL = f"""
 WITH {_RATES_CTE}
 SELECT process_step,
-       CAST(round(CAST(avg(CAST(ratio AS DOUBLE)) AS DECIMAL(38,8)), 2) AS DOUBLE) AS avg_null_pct,
+       CAST(round(CAST(avg(CAST(ratio AS DOUBLE)) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_null_pct,
        count(*) FILTER (WHERE 2 * m > n) AS unreliable_sensors, count(*) AS total_sensors
 FROM rt GROUP BY 1 ORDER BY avg_null_pct DESC, process_step
 """

@@ -22,7 +22,7 @@ def _value() -> Column:
 
 def _r4_dec(x: Column) -> Column:
     """Round half up to 4 places, kept as a decimal for exact differences."""
-    return F.round(x.try_cast("decimal(38,8)"), 4)
+    return F.round(x.try_cast("decimal(38,10)"), 4)
 
 
 def sensors_per_step(sensors: DataFrame) -> DataFrame:
@@ -400,7 +400,7 @@ READINGS_CTE = """r AS (SELECT DISTINCT id, lot_id, sensor_id,
        CASE WHEN isnan(value) THEN NULL ELSE value END AS value, measure_time
      FROM sensor_readings)"""
 LOTS_CTE = "lots AS (SELECT DISTINCT lot_id, lot_code, measure_time, pass_fail FROM lot_register)"
-_R4 = "CAST(round(CAST({x} AS DECIMAL(38,8)), 4) AS DOUBLE)"
+_R4 = "CAST(round(CAST({x} AS DECIMAL(38,10)), 4) AS DOUBLE)"
 
 SENSORS_PER_STEP_SQL = """
 SELECT process_step, count(*) AS sensor_count FROM sensor_master
@@ -428,7 +428,7 @@ ORDER BY s.sensor_code
 TOP_SENSOR_DELTAS_SQL = f"""
 WITH {_STATS_CTE},
 st AS (SELECT s.sensor_code, s.process_step,
-              round(CAST(m.ap AS DECIMAL(38,8)), 4) AS ap, round(CAST(m.af AS DECIMAL(38,8)), 4) AS af
+              round(CAST(m.ap AS DECIMAL(38,10)), 4) AS ap, round(CAST(m.af AS DECIMAL(38,10)), 4) AS af
        FROM sensor_master s JOIN m USING (sensor_id))
 SELECT sensor_code, process_step, CAST(abs(ap - af) AS DOUBLE) AS delta FROM st
 WHERE ap IS NOT NULL AND af IS NOT NULL

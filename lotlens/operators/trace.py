@@ -67,12 +67,13 @@ def lot_readings(
     ``raw_readings`` may still hold resent copies; only the chosen lot's rows
     are deduplicated. Missing values are kept, NaN shown as NULL.
     """
+    # A code stands for one lot, so the broadcast is a row.
     chosen = lots.where(F.col("lot_code") == F.lit(lot_code)).select("lot_id").distinct()
     dims = sensors.select("sensor_id", "sensor_code", "process_step")
     if step is not None:
         dims = dims.where(F.col("process_step") == F.lit(step))
     rows = (
-        raw_readings.join(chosen, "lot_id", "left_semi")
+        raw_readings.join(F.broadcast(chosen), "lot_id", "left_semi")
         .dropDuplicates(["id"])
         .join(dims, "sensor_id", "inner")
     )
@@ -103,16 +104,19 @@ FROM lot_register ORDER BY lot_code
 
 LIST_STEPS_SQL = "SELECT DISTINCT process_step FROM sensor_master ORDER BY process_step"
 
-LOT_INFO_MONITOR_SQL = """
+LOT_INFO_PAIR_SQL = """
 SELECT DISTINCT lot_code, measure_time,
        CASE WHEN pass_fail = -1 THEN 'PASS' ELSE 'FAIL' END AS status_label
-FROM lot_register WHERE lot_code = 'MON-000001'
+FROM lot_register
+WHERE lot_code IN ('MON-000001', (SELECT min(lot_code) FROM lot_register WHERE lot_code <> 'MON-000001'))
 """
 
-LOT_READINGS_MONITOR_SQL = f"""
+LOT_READINGS_PAIR_SQL = f"""
 WITH {_READINGS_CTE}
 SELECT s.sensor_code, s.process_step, r.measure_time, r.value
-FROM r JOIN (SELECT DISTINCT lot_id FROM lot_register WHERE lot_code = 'MON-000001') l USING (lot_id)
+FROM r JOIN (SELECT DISTINCT lot_id, lot_code FROM lot_register) l USING (lot_id)
 JOIN sensor_master s USING (sensor_id)
+WHERE l.lot_code = 'MON-000001' OR (s.process_step = 'Etching'
+  AND l.lot_code = (SELECT min(lot_code) FROM lot_register WHERE lot_code <> 'MON-000001'))
 ORDER BY s.sensor_code, r.measure_time
 """

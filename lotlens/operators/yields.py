@@ -125,7 +125,7 @@ def daily_yield(lots: DataFrame) -> DataFrame:
 
 def _r2_pct(share: Column) -> Column:
     """A share (0..1) as a percentage rounded half up to 2 places."""
-    return F.round((F.lit(100.0) * share).try_cast("decimal(38,8)"), 2).cast("double")
+    return F.round((F.lit(100.0) * share).try_cast("decimal(38,10)"), 2).cast("double")
 
 
 def yield_control_chart(lots: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -433,7 +433,7 @@ SELECT day AS event_date, CAST(roll AS DOUBLE) / 100 AS rolling_3d,
 FROM l WHERE prev - roll > 500 ORDER BY day
 """
 
-_R2_PCT = "CAST(round(CAST(100.0 * {x} AS DECIMAL(38,8)), 2) AS DOUBLE)"
+_R2_PCT = "CAST(round(CAST(100.0 * {x} AS DECIMAL(38,10)), 2) AS DOUBLE)"
 
 YIELD_CONTROL_CHART_SQL = f"""
 WITH {_LOTS_CTE},

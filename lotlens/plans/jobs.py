@@ -209,13 +209,22 @@ def list_steps(spark: SparkSession, root: str) -> DataFrame:
     return trace.list_steps(_sensors(spark, root))
 
 
+def _first_lot(lots: DataFrame) -> str | None:
+    """The smallest lot code beside the monitor lot's."""
+    return lots.where(F.col("lot_code") != MONITOR_LOT).agg(F.min("lot_code")).first()[0]
+
+
 def lot_info(spark: SparkSession, root: str) -> DataFrame:
-    return trace.lot_info(_lots(spark, root), MONITOR_LOT)
+    """The monitor lot and the first other lot."""
+    lots = _lots(spark, root)
+    return trace.lot_info(lots, MONITOR_LOT).unionByName(trace.lot_info(lots, _first_lot(lots)))
 
 
 def lot_readings(spark: SparkSession, root: str) -> DataFrame:
-    return trace.lot_readings(
-        _lots(spark, root), t.sensor_readings(spark, root), _sensors(spark, root), MONITOR_LOT, None
+    """All readings of the monitor lot and the first other lot's from etching."""
+    tables = _lots(spark, root), t.sensor_readings(spark, root), _sensors(spark, root)
+    return trace.lot_readings(*tables, MONITOR_LOT).unionByName(
+        trace.lot_readings(*tables, _first_lot(tables[0]), "Etching")
     )
 
 
@@ -236,11 +245,17 @@ def dashboard_sensor_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_lot_tracker(spark: SparkSession, root: str) -> DataFrame:
-    page = dashboard.lot_tracker(
-        _sensors(spark, root), _lots(spark, root), t.sensor_readings(spark, root), MONITOR_LOT
-    )
-    page.export(spark, workspace.run_folder(spark, "dashboard_lot_tracker"))
-    return page.headline
+    """The tracker's pages for the monitor lot and, etching only, the first other
+    lot: each is exported, the readings of both are returned."""
+    lots = _lots(spark, root)
+    tables = _sensors(spark, root), lots, t.sensor_readings(spark, root)
+    pages = [
+        dashboard.lot_tracker(*tables, MONITOR_LOT),
+        dashboard.lot_tracker(*tables, _first_lot(lots), "Etching"),
+    ]
+    for page in pages:
+        page.export(spark, workspace.run_folder(spark, "dashboard_lot_tracker"))
+    return pages[0].headline.unionByName(pages[1].headline)
 
 
 # Load steps ---------------------------------------------------------------

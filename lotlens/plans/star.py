@@ -15,6 +15,8 @@ lot lookup skips row groups.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +122,7 @@ def load_wide_to_star(
     any constraint fails (a label outside -1/1, an unparsable time, a code
     over 20 characters, ...). Returns the published readings.
     """
+    load_time = load_time or datetime.now()  # one time for sensors and lots
     n = len(sensor_columns(wide))
     parsed = split_labels(wide)
     sensors = ingest.sensors_with_load_time(ingest.build_sensors(spark, n, steps, units), load_time)

@@ -16,7 +16,15 @@ from pyspark.sql import types as T
 
 from lotlens.sources import versioned as store
 
-_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8", "nullValue": ""}
+_OPTIONS = {
+    "header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+# An empty field is NULL, a quoted empty one an empty text. The reader compares
+# parsed text with its marks, so there NULL needs one that no text equals.
+_WRITE = {"nullValue": "", "emptyValue": '""'}
+_READ = {"nullValue": "\u0000NULL\u0000", "emptyValue": ""}
 TABLE = "csv"
 
 
@@ -25,7 +33,7 @@ def plain_double(x: Column) -> Column:
     shortest = x.cast("string")
     fixed = x.cast("string").try_cast("decimal(38,24)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(fixed, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    exact = trimmed.try_cast("double") == x
+    exact = (trimmed.try_cast("double") == x) & (shortest != "-0.0")
     return F.when(x.isNull(), F.lit(None)).when(
         fixed.isNotNull() & F.coalesce(exact, F.lit(False)), trimmed
     ).otherwise(shortest)
@@ -45,7 +53,7 @@ def export_csv(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Writes ``df`` as CSV and publishes it under ``root``; returns the folder."""
     folder = f"{store.new_segment(root)}/{TABLE}"
     writer = _for_csv(df).write.mode("errorifexists")
-    for k, v in _OPTIONS.items():
+    for k, v in (_OPTIONS | _WRITE).items():
         writer = writer.option(k, v)
     writer.csv(folder)
     store.publish(spark, root, {TABLE: [folder]})
@@ -58,6 +66,6 @@ def read_exported_csv(spark: SparkSession, root: str, schema: T.StructType) -> D
     if m is None:
         raise FileNotFoundError(f"no export under {root}")
     reader = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST")
-    for k, v in _OPTIONS.items():
+    for k, v in (_OPTIONS | _READ).items():
         reader = reader.option(k, v)
     return reader.csv(m.tables[TABLE])

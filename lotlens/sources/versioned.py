@@ -5,7 +5,7 @@ manifest written last:
 
 ``root/segments/<segment>/<table>/``
     data written by one run; a segment is never modified after it is written.
-``root/_manifests/version=<n>/``
+``root/_manifests/version=<n>/attempt=<id>/``
     one JSON row naming, per table, the segments that make up version ``n``.
 
 Readers resolve the newest manifest and read only the segments it lists. A
@@ -16,7 +16,8 @@ rewritten. Replaced versions and unlisted segments are left in place for a
 retention job; nothing here deletes files.
 
 Manifest files are committed by Spark's output committer, so a manifest
-becomes visible only when its write job has committed.
+becomes visible only when its write job has committed. Each attempt has a folder
+of its own, so what a stopped one leaves behind never blocks the next.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def latest_manifest(spark: SparkSession, root: str) -> Manifest | None:
         df = spark.read.schema(_MANIFEST_SCHEMA).json(_manifest_dir(root))
     except AnalysisException:
         return None
-    rows = df.orderBy(F.desc("version")).limit(1).collect()
+    rows = df.orderBy(F.desc("version"), F.desc("published_at")).limit(1).collect()
     if not rows:
         return None
     row = rows[0]
@@ -94,7 +95,7 @@ def publish(
         .drop("version")
         .coalesce(1)
         .write.mode("errorifexists")
-        .json(f"{_manifest_dir(root)}/version={version}")
+        .json(f"{_manifest_dir(root)}/version={version}/attempt={uuid.uuid4().hex[:12]}")
     )
     return Manifest(version, dict(tables), dict(properties or {}))
 

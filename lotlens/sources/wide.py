@@ -25,12 +25,14 @@ from pyspark.sql import types as T
 
 TIME_TEXT = "time_text"
 LABEL = "pass_fail"
+# Carries the file order beside the sensor columns, whose names are free.
+POSITION = "__file_position__"
 TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
 def sensor_columns(wide: DataFrame, time_col: str = TIME_TEXT, label_col: str = LABEL) -> list[str]:
     """Every column but the time and the label, in column order."""
-    skip = {time_col, label_col, "row_pos"}
+    skip = {time_col, label_col, POSITION}
     return [c for c in wide.columns if c not in skip]
 
 
@@ -49,7 +51,7 @@ def read_wide_csv(
     The schema is built from the header line (time as text, label as int,
     every other column a double), so the data is never sampled for types.
     Empty cells are NULL and ``NaN`` is NaN; an unparsable cell fails the
-    read. Rows get ``row_pos`` (file order) straight from the scan, and the
+    read. Rows get their place in file order (``POSITION``) straight from the scan, and the
     time and label columns are renamed to ``time_text`` and ``pass_fail``.
     """
     header = spark.read.option("header", True).csv(path).columns
@@ -68,7 +70,7 @@ def read_wide_csv(
         .option("nanValue", "NaN")
         .csv(path)
     )
-    numbered = with_file_position(scan)
+    numbered = with_file_position(scan, POSITION)
     return numbered.select(
         *[
             F.col(f"`{c}`").alias(TIME_TEXT if c == time_col else LABEL if c == label_col else c)
@@ -152,8 +154,8 @@ def split_labels(
         F.col(f"`{label_col}`").cast("smallint").alias("pass_fail"),
         F.array(*[F.col(f"`{c}`").cast("double") for c in cols]).alias("sensor_values"),
     ]
-    if "row_pos" in wide.columns:
-        return wide.select("row_pos", *packed)
+    if POSITION in wide.columns:
+        return wide.select(F.col(POSITION).alias("row_pos"), *packed)
     return with_file_position(wide, columns=packed).select(
         "row_pos", "measure_time", "pass_fail", "sensor_values"
     )

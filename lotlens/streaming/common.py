@@ -9,12 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotlens.sources import versioned
 
-# How far behind the newest arrival a resent copy may still come in. Copies
-# repeat every column, arrival time included, so with the feed read in
-# arrival order they arrive together; the bound only sizes the state that
-# remembers ids, and it must exceed any disorder of the feed.
-DEFAULT_DEDUP_DELAY = "1 day"
-
 
 def read_stream(
     spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -55,18 +49,14 @@ def read_result(spark: SparkSession, root: str, table: str) -> DataFrame:
     return versioned.read_published(spark, root, table)
 
 
-def dedup_by(stream: DataFrame, key: str, event_time: str, delay: str) -> DataFrame:
-    """Drops later copies of a key seen within ``delay`` of event time.
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, however late its copies arrive.
 
-    Watermarks need a zoned timestamp; the zone-free arrival time is cast to
-    one only to order events, and the cast column is dropped again.
+    The checkpoint remembers every key, without a time limit, spread over the
+    shuffle partitions. For long feeds set the session's state store to RocksDB,
+    which keeps the keys on disk.
     """
-    return (
-        stream.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-        .withWatermark("_event_time", delay)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_event_time")
-    )
+    return stream.dropDuplicates([key])
 
 
 def missing(value_col: str = "value"):

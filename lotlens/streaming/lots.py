@@ -18,8 +18,7 @@ from lotlens.operators import yields
 from lotlens.sources import versioned
 from lotlens.sources.tables import LOT_REGISTER_SCHEMA
 from lotlens.streaming.common import (
-    DEFAULT_DEDUP_DELAY,
-    dedup_by,
+    first_copies,
     read_result,
     read_stream,
     replace_rows,
@@ -30,9 +29,9 @@ DAILY_COUNTS = "daily_counts"
 EXCURSIONS = "excursions"
 
 
-def _daily_counts(stream: DataFrame, dedup_delay: str) -> DataFrame:
+def _daily_counts(stream: DataFrame) -> DataFrame:
     return (
-        dedup_by(stream, "lot_id", "created_at", dedup_delay)
+        first_copies(stream, "lot_id")
         .groupBy(calendar_date(F.col("measure_time")).alias("measure_date"))
         .agg(
             F.count(F.lit(1)).alias("total_lots"),
@@ -53,7 +52,6 @@ def track_daily_yield(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     excursions: bool = False,
     window: int = 3,
     drop: float = 5,
@@ -61,7 +59,7 @@ def track_daily_yield(
     """Keeps the per-day lot counts (and, if asked, the excursion days) in
     ``target`` current. A repeated lot row counts once."""
     stream = read_stream(spark, source, LOT_REGISTER_SCHEMA, max_files_per_trigger)
-    counts = _daily_counts(stream, dedup_delay)
+    counts = _daily_counts(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_rows(spark, batch, target, DAILY_COUNTS, ["measure_date"])

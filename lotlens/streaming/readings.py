@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from lotlens.functions import nan_to_null_col, pct
 from lotlens.sources.tables import SENSOR_READINGS_SCHEMA
 from lotlens.streaming.common import (
-    DEFAULT_DEDUP_DELAY,
-    dedup_by,
+    first_copies,
     missing,
     read_result,
     read_stream,
@@ -27,18 +26,16 @@ def ingest_readings(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> None:
     """Appends each reading id of the feed to ``target`` exactly once.
 
     Resent copies are dropped by id across batches and restarts (the
-    checkpoint keeps the ids seen within ``dedup_delay`` of arrival time);
-    rows that arrive long after their measure time are kept. NaN is stored
+    checkpoint keeps all ids seen); rows are kept however late they arrive. NaN is stored
     as NULL. The file sink commits each batch atomically, so readers of
     ``target`` see only committed batches. Runs until the folder is drained.
     """
     stream = read_stream(spark, source, SENSOR_READINGS_SCHEMA, max_files_per_trigger)
-    rows = dedup_by(stream, "id", "loaded_at", dedup_delay).withColumn(
+    rows = first_copies(stream, "id").withColumn(
         "value", nan_to_null_col(F.col("value"))
     )
     query = (
@@ -64,7 +61,6 @@ def track_sensor_null_counts(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> None:
     """Keeps per-sensor reading and missing counts current as the feed arrives.
 
@@ -74,7 +70,7 @@ def track_sensor_null_counts(
     """
     stream = read_stream(spark, source, SENSOR_READINGS_SCHEMA, max_files_per_trigger)
     counts = (
-        dedup_by(stream, "id", "loaded_at", dedup_delay)
+        first_copies(stream, "id")
         .join(sensors.select("sensor_id", "sensor_code", "process_step"), "sensor_id", "inner")
         .groupBy("sensor_id", "sensor_code", "process_step")
         .agg(

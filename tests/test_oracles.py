@@ -49,8 +49,8 @@ PAIRS = {
     "dataset_summary": (jobs.dataset_summary, trace.DATASET_SUMMARY_SQL),
     "list_lots": (jobs.list_lots, trace.LIST_LOTS_SQL),
     "list_steps": (jobs.list_steps, trace.LIST_STEPS_SQL),
-    "lot_info": (jobs.lot_info, trace.LOT_INFO_MONITOR_SQL),
-    "lot_readings": (jobs.lot_readings, trace.LOT_READINGS_MONITOR_SQL),
+    "lot_info": (jobs.lot_info, trace.LOT_INFO_PAIR_SQL),
+    "lot_readings": (jobs.lot_readings, trace.LOT_READINGS_PAIR_SQL),
     "dashboard_overview": (jobs.dashboard_overview, dashboard.OVERVIEW_SQL),
     "dashboard_sensor_health": (jobs.dashboard_sensor_health, quality.STEP_HEALTH_SQL),
     "build_sensors": (jobs.build_sensors, ingest.BUILD_SENSORS_SQL),
