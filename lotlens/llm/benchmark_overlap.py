@@ -117,8 +117,10 @@ class BenchmarkIndex:
             for first, n in zip(new[enough], size[enough], strict=True):
                 rows = order[first : first + n]
                 match = self._aligned(data, int(text[rows[0]]), int(item[rows[0]]), at[rows], place[rows])
-                if match and (match[:2] not in found or found[match[:2]].edits > match.edits):
-                    found[match[:2]] = match._replace(start=match.start - int(offsets[match.text]), end=match.end - int(offsets[match.text]))
+                if match:
+                    match = match._replace(start=match.start - int(offsets[match.text]), end=match.end - int(offsets[match.text]))
+                    known = found.get(match[:2], match)
+                    found[match[:2]] = max(known, match, key=lambda m: m.end - m.start)
         return list(found.values())
 
     def _aligned(self, data, text, item, at, place) -> Match | None:
