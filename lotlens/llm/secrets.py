@@ -4,12 +4,14 @@ Three kinds are secret on their own: a value assigned to a telling name, a cloud
 access key id and a long hexadecimal string. Other parts are weak evidence: a
 bare random-looking key, a login name, an endpoint. They are reported only where
 the parts that complete them stand nearby: an interval join, within each text, of
-identifiers, secrets and endpoints. Everything is a Spark SQL expression over
-one row, so a scan needs no shuffle.
+identifiers, secrets and endpoints. As the parts are sorted by place, the nearest
+part of each role comes from one pass in either direction, not from comparing all
+parts. Everything is a Spark SQL expression over one row, so a scan needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +20,14 @@ from pyspark.sql import functions as F
 
 class Kind(NamedTuple):
     """``least``: characters that ``group`` of a match needs; ``role``: the part
-    of a credential that it is; ``weak``: roles that must all be near, of which
-    any one of each tuple will do."""
+    of a credential that it is; ``weak``: roles that must all be near."""
 
     name: str
     pattern: str
     group: int
     least: int
     role: str
-    weak: tuple[tuple[str, ...], ...] = ()
+    weak: tuple[str, ...] = ()
 
 
 _JOIN = r"""["']?\x20*[:=]\x20*["']?"""
@@ -36,11 +37,13 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]+", 0, 20, "id"),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24, "secret"),
     # 40 characters of mixed case with a digit: the shape of a cloud secret key.
-    Kind("key", r"(?<![A-Za-z0-9/+=])(?=[A-Z/+]*[a-z0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Za-z/+]*[0-9])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])", 0, 40, "secret", (("id",),)),
-    Kind("login", rf"(?i)\b(user(?:name)?|login|account|client_?id){_JOIN}([A-Za-z0-9@_.+-]+)", 2, 3, "id", (("secret",),)),
-    Kind("endpoint", r"\b(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9_.:-]+", 0, 10, "endpoint", (("secret",), ("id",))),
+    Kind("key", r"(?<![A-Za-z0-9/+=])(?=[A-Z/+]*[a-z0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Za-z/+]*[0-9])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])", 0, 40, "secret", ("id",)),
+    Kind("login", rf"(?i)\b(user(?:name)?|login|account|client_?id){_JOIN}([A-Za-z0-9@_.+-]+)", 2, 3, "id", ("secret",)),
+    Kind("endpoint", r"\b(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9_.:-]+", 0, 10, "endpoint", ("secret", "id")),
 )
 BASE = tuple(k.name for k in KINDS if not k.weak)
+#: Roles that can complete a weak part.
+ROLES = ("secret", "id")
 #: Characters between parts of one credential.
 SCOPE = 200
 
@@ -69,12 +72,38 @@ def _found(text: Column, order: int, kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), walked).otherwise(F.array().cast(span))
 
 
-def _near(parts: Column, part: Column, roles: tuple[str, ...]) -> Column:
-    kinds = [n for n, k in enumerate(KINDS) if k.role in roles]
-    return F.exists(
-        parts,
-        lambda p: p["kind"].isin(kinds) & (p["start"] <= part["end"] + SCOPE) & (p["end"] >= part["start"] - SCOPE),
-    )
+def _furthest(parts: Column, edge: str, best: Callable[..., Column], none: int) -> Column:
+    """For each part and role, the best ``edge`` among that role's parts up to it."""
+    nothing = F.struct(*[F.lit(none).alias(role) for role in ROLES])
+
+    def step(seen: Column, part: Column) -> Column:
+        last = F.element_at(seen, -1)
+        kinds = {role: [n for n, k in enumerate(KINDS) if k.role == role] for role in ROLES}
+        now = [F.when(part["kind"].isin(kinds[r]), best(last[r], part[edge])).otherwise(last[r]).alias(r) for r in ROLES]
+        return F.concat(seen, F.array(F.struct(*now)))
+
+    start = F.array(nothing).cast(f"array<struct<{','.join(f'{r}:int' for r in ROLES)}>>")
+    return F.slice(F.aggregate(parts, start, step), 2, F.size(parts))
+
+
+def _complete(parts: Column) -> Column:
+    """``parts``, sorted by start, without weak ones that lack a part within ``SCOPE``."""
+    before = _furthest(parts, "end", F.greatest, -SCOPE - 1)
+    after = F.reverse(_furthest(F.reverse(parts), "start", F.least, (1 << 31) - 1))
+
+    def keep(x: Column) -> Column:
+        part = x["part"]
+        kept = part["kind"].isin([n for n, k in enumerate(KINDS) if not k.weak])
+        for n, kind in enumerate(KINDS):
+            if kind.weak:
+                complete = part["kind"] == n
+                for role in kind.weak:
+                    complete = complete & ((x["before"][role] >= part["start"] - SCOPE) | (x["after"][role] <= part["end"] + SCOPE))
+                kept = kept | complete
+        return kept
+
+    placed = F.arrays_zip(parts.alias("part"), before.alias("before"), after.alias("after"))
+    return F.transform(F.filter(placed, keep), lambda x: x["part"])
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets") -> DataFrame:
@@ -86,20 +115,14 @@ def with_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
     text = F.coalesce(F.col(text_col), F.lit(""))
     parts = docs.withColumn(out_col, F.array_sort(F.concat(*[_found(text, n, k) for n, k in enumerate(KINDS)])))
     every = F.col(out_col)
+    weak = [n for n, k in enumerate(KINDS) if k.weak]
+    kept = F.when(F.exists(every, lambda p: p["kind"].isin(weak)), _complete(every)).otherwise(every)
+    names = F.array(*[F.lit(k.name) for k in KINDS])
 
-    def keep(part: Column) -> Column:
-        kept = part["kind"] < len(BASE)
-        for n, kind in enumerate(KINDS):
-            if kind.weak:
-                complete = part["kind"] == n
-                for roles in kind.weak:
-                    complete = complete & _near(every, part, roles)
-                kept = kept | complete
-        return kept
+    def named(part: Column) -> Column:
+        return F.struct(F.element_at(names, part["kind"] + 1).alias("kind"), part["start"].alias("start"), part["end"].alias("end"))
 
-    names = F.array(*[F.lit(k.name) for k in KINDS])
-    named = lambda p: F.struct(F.element_at(names, p["kind"] + 1).alias("kind"), p["start"].alias("start"), p["end"].alias("end"))
-    return parts.withColumn(out_col, F.transform(F.when(F.size(every) > 0, F.filter(every, keep)).otherwise(every), named))
+    return parts.withColumn(out_col, F.transform(kept, named))
 
 
 def redacted(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
@@ -130,7 +153,10 @@ def secret_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``kind:start:end`` joined by commas."""
     found = with_secrets(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", "secrets").select("id", "secrets")
     every = F.col("secrets")
-    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
     return found.select(
         F.col("id").alias(id_col),
         *[F.size(_of_kinds(every, k)).cast("long").alias(f"n_{k}") for k in BASE],

@@ -38,7 +38,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], repeats: int) ->
     # With the sources that fill up first in front, what is left for a unit of
     # weight rises until the first source that doesn't fill up, then falls.
     earlier = W.orderBy(F.col("_cap") / F.col("_weight"), F.col("source").asc_nulls_last()).rowsBetween(W.unboundedPreceding, -1)
-    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0.0))
+
+    def before(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0.0))
+
     left = F.sum("source_size").over(everything) - before("_cap")
     share = left / (F.sum("_weight").over(everything) - before("_weight"))
     return (

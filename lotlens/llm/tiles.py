@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,11 +38,14 @@ def in_tiles(members: DataFrame, group: str, key: str, size: str, ratio: float,
         return F.transform(F.filter(F.sequence(F.lit(0), n), lambda k: k < n), lambda k: F.struct(other.alias("band"), k.alias("block")))
 
     own = F.struct(F.col("_band").alias("band"), F.col("_block").alias("block"))
-    tile = lambda o: F.struct(
-        F.xxhash64(group, F.least(own, o), F.greatest(own, o)).alias("tile"),
-        F.when(own <= o, 0).otherwise(1).alias("side"),
-        (own == o).alias("same"),
-    )
+
+    def tile(other: Column) -> Column:
+        return F.struct(
+            F.xxhash64(group, F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.when(own <= other, 0).otherwise(1).alias("side"),
+            (own == other).alias("same"),
+        )
+
     alone = F.array(F.struct(F.xxhash64(group).alias("tile"), F.lit(0).alias("side"), F.lit(True).alias("same")))
     many = F.transform(F.concat(blocks(-1), blocks(0), blocks(1)), tile)
     placed = rows.withColumn("_tile", F.explode(F.when(F.col("_bands").isNull(), alone).otherwise(many)))

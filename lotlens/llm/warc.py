@@ -17,7 +17,7 @@ import io
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,7 +214,10 @@ def archived_pages(records: DataFrame, id_type: str = "bigint", id_col: str = "p
     """One row per page written by ``write_warc``: its id, ``payload_bytes``,
     ``payload_digest``, ``record_type`` and ``refers_to``; a revisit has the size and
     digest of the payload that it refers to."""
-    page = lambda c: F.regexp_extract(c, "^<urn:page:(.*)>$", 1).cast(id_type)
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, "^<urn:page:(.*)>$", 1).cast(id_type)
+
     rows = records.select(
         page("record_id").alias("id"), F.col("type").alias("record_type"), F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
         F.octet_length("payload").cast("long").alias("n"), F.sha1("payload").alias("sha1"),

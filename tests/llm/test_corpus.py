@@ -141,6 +141,27 @@ def test_secrets(spark):
     assert clean[1] == ("é [secret]' token: abc [secret]",) and clean[6] == ("[secret] then [secret]",) and clean[3] == (None,)
 
 
+def test_weak_parts_need_their_complement_nearby(spark):
+    # Credentials made up for the test, at random distances from each other.
+    draw = random.Random(4)
+    made = ["AKIA" + "Q" * 16, "aB3" + "xY7z" * 9 + "q", "user=robin", "https://example.test", "token=abcdefgh", "f" * 24]
+    texts = [" ".join(draw.choice([*made, *["." * draw.randint(1, 300)] * 8]) for _ in range(60)) for _ in range(30)]
+    role = {"access": "id", "login": "id", "assign": "secret", "hex": "secret", "key": "secret", "endpoint": ""}
+    needs = {"key": ["id"], "login": ["secret"], "endpoint": ["secret", "id"]}
+    names = dict(zip(made, ["access", "key", "login", "endpoint", "assign", "hex"], strict=True))
+    expected = {}
+    for n, text in enumerate(texts):
+        parts, at = [], 0
+        for word in text.split(" "):
+            if word in names:
+                parts.append((at, at + len(word), names[word]))
+            at += len(word) + 1
+        near = {p: {role[q[2]] for q in parts if q[0] <= p[1] + 200 and q[1] >= p[0] - 200} for p in parts}
+        expected[n] = ",".join(f"{k}:{a}:{b}" for a, b, k in parts if set(needs.get(k, [])) <= near[a, b, k])
+    got = secret_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.spans for r in got.collect()} == expected
+
+
 def test_licenses(spark):
     rows = [(1, "Released under the MIT License."), (2, "the GNU General-Public License"), (3, None), (4, "Licensed under CC BY-NC 4.0 by all")]
     got = by_id(license_notices(spark.createDataFrame(rows, "doc_id long, text string")))
@@ -157,7 +178,10 @@ def test_warc_round_trip(spark, scratch):
     assert {r.record_id: bytes(r.payload).decode() for r in records.filter("type = 'response'").collect()} == {
         f"<urn:page:{n}>": t or "" for n, _, t in pages if n in (2, 4, 5)
     }
-    digest = lambda t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()
+
+    def digest(text):
+        return base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+
     refers = {1: 2, 3: 5}
     assert by_id(warc.archived_pages(records)) == {
         n: (len((t or "").encode()), digest(t or ""), "revisit" if n in refers else "response", refers.get(n)) for n, _, t in pages
