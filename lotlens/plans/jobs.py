@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.operators import ingest, learn, quality, sketches, trace, validate, yields
+from lotlens.operators import ingest, learn, lot_values, quality, sketches, trace, validate, yields
 from lotlens.operators import sensors as sensor_ops
 from lotlens.plans import dashboard, star, views
 from lotlens.plans import tables as fact
@@ -123,6 +123,18 @@ def sensor_out_of_control(spark: SparkSession, root: str) -> DataFrame:
     return sensor_ops.sensor_out_of_control(_sensors(spark, root), _readings(spark, root), sigmas=3.0)
 
 
+def failing_lot_suspects(spark: SparkSession, root: str) -> DataFrame:
+    return lot_values.failing_lot_suspects(
+        _sensors(spark, root), _lots(spark, root), t.sensor_readings(spark, root), k=10, threshold=50
+    )
+
+
+def sensor_operating_window(spark: SparkSession, root: str) -> DataFrame:
+    return lot_values.sensor_operating_window(
+        _sensors(spark, root), _lots(spark, root), t.sensor_readings(spark, root), bands=10
+    )
+
+
 def reliable_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
     return sensor_ops.reliable_sensor_gaps(
         _sensors(spark, root), _readings(spark, root), _lots(spark, root), k=10, threshold=50

@@ -27,6 +27,12 @@ TIME_TEXT = "time_text"
 LABEL = "pass_fail"
 # Carries the file order beside the sensor columns, whose names are free.
 POSITION = "__file_position__"
+# Texts that stand for a missing value in a cell, besides an empty one.
+MISSING = (
+    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NaN", "nan", "-NaN", "-nan",
+    "NULL", "null", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+NUMBER_PATTERN = r"(?i)^ *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity) *$"
 TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
@@ -50,7 +56,8 @@ def read_wide_csv(
 
     The schema is built from the header line (time as text, label as int,
     every other column a double), so the data is never sampled for types.
-    Empty cells are NULL and ``NaN`` is NaN; an unparsable cell fails the
+    Empty sensor cells and those in ``MISSING`` are NULL. Any other cell that is
+    no number, and a line with more or fewer cells than the header, fails the
     read. Rows get their place in file order (``POSITION``) straight from the scan, and the
     time and label columns are renamed to ``time_text`` and ``pass_fail``.
     """
@@ -62,21 +69,33 @@ def read_wide_csv(
         elif name == label_col:
             fields.append(T.StructField(name, T.IntegerType()))
         else:
-            fields.append(T.StructField(name, T.DoubleType()))
+            fields.append(T.StructField(name, T.StringType()))
     scan = (
         spark.read.schema(T.StructType(fields))
         .option("header", True)
         .option("mode", "FAILFAST")
-        .option("nanValue", "NaN")
+        .option("columnPruning", False)  # else the cells of a line aren't counted
         .csv(path)
     )
-    numbered = with_file_position(scan, POSITION)
-    return numbered.select(
-        *[
-            F.col(f"`{c}`").alias(TIME_TEXT if c == time_col else LABEL if c == label_col else c)
-            for c in numbered.columns
-        ]
-    )
+    sensors = [c for c in header if c not in (time_col, label_col)]
+    # Parsed as one array: hundreds of separate expressions take long to plan.
+    cells = F.transform(F.array(*[f"`{c}`" for c in sensors]), _number).alias("_cells")
+    columns = [F.col(f"`{time_col}`").alias(TIME_TEXT), F.col(f"`{label_col}`").alias(LABEL), cells]
+    numbered = with_file_position(scan, POSITION, columns)
+    return numbered.selectExpr(TIME_TEXT, LABEL, *[f"get(_cells, {n}) AS `{c}`" for n, c in enumerate(sensors)], POSITION)
+
+
+def _number(cell: Column) -> Column:
+    """A CSV cell as a double, NULL if missing; other text fails the job."""
+    wrong = F.raise_error(F.concat(F.lit("not a number: "), cell)).cast("double")
+    return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double")).when(~cell.isin("", *MISSING), wrong)
+
+
+def with_packed_sensors(wide: DataFrame) -> DataFrame:
+    """``row_pos, time_text, pass_fail, sensor_values`` of a numbered export, the
+    sensors' cells as one array in column order."""
+    cells = F.array(*[f"`{c}`" for c in sensor_columns(wide)])
+    return wide.select(F.col(POSITION).alias("row_pos"), TIME_TEXT, LABEL, cells.alias("sensor_values"))
 
 
 def with_file_position(

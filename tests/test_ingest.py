@@ -11,7 +11,7 @@ from lotlens.operators import ingest
 from lotlens.operators.validate import validate_constraints
 from lotlens.plans import star
 from lotlens.sources import versioned
-from lotlens.sources.wide import read_wide_csv, with_file_position
+from lotlens.sources.wide import MISSING, POSITION, read_wide_csv, with_file_position, with_packed_sensors
 
 from tests.conftest import sample
 
@@ -36,7 +36,7 @@ def test_numbering_is_independent_of_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", max_bytes)
         spark.conf.set("spark.sql.files.openCostInBytes", "0")
         df = read_wide_csv(spark, scratch, time_col="Time", label_col="Pass/Fail")
-        got = {r["row_pos"]: r["0"] for r in df.select("row_pos", "0").collect()}
+        got = {r[POSITION]: r["0"] for r in df.select(POSITION, "0").collect()}
         seen.append(got)
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     spark.conf.unset("spark.sql.files.openCostInBytes")
@@ -45,6 +45,20 @@ def test_numbering_is_independent_of_splits(spark, scratch):
         assert got == expected
 
 
+def test_missing_forms_and_rejected_lines(spark, scratch):
+    # Cells and broken lines made up for the test.
+    day = "2024-01-01 00:00:00"
+    _write_csv(scratch, "good.csv", [f"{day},{m},-1.5e3,.5,-1" for m in ("", *MISSING)])
+    rows = with_packed_sensors(read_wide_csv(spark, scratch, "Time", "Pass/Fail")).orderBy("row_pos").collect()
+    assert [tuple(r) for r in rows] == [(n, day, -1, [None, -1500.0, 0.5]) for n in range(1, len(MISSING) + 2)]
+    for n, line in enumerate([f"{day},x,1,2,-1", f"{day},1d,1,2,-1", f"{day},1,2,3,bad", f"{day},1,2,-1", f"{day},1,2,3,-1,4"]):
+        folder = os.path.join(scratch, f"bad{n}")
+        os.makedirs(folder)
+        _write_csv(folder, "bad.csv", [line])
+        with pytest.raises(Exception, match="(?i)not a number|malformed|parse"):
+            with_packed_sensors(read_wide_csv(spark, folder, "Time", "Pass/Fail")).collect()
+
+
 def test_parquet_numbering_follows_file_rows(spark):
     path = os.path.join(sample("sf0.01"), "wide_measurements.parquet")
     numbered = with_file_position(spark.read.parquet(path)).select("row_pos", "time_text")

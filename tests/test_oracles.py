@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from lotlens.operators import ingest, quality, sensors, trace, validate, yields
+from lotlens.operators import ingest, lot_values, quality, sensors, trace, validate, yields
 from lotlens.plans import dashboard, jobs, star
 from lotlens.plans import tables as fact
 from lotlens.streaming import readings as reading_streams
@@ -37,6 +37,8 @@ PAIRS = {
     "monthly_sensor_drift": (jobs.monthly_sensor_drift, sensors.MONTHLY_SENSOR_DRIFT_SQL),
     "sensor_fail_correlation": (jobs.sensor_fail_correlation, sensors.SENSOR_FAIL_CORRELATION_SQL),
     "sensor_out_of_control": (jobs.sensor_out_of_control, sensors.SENSOR_OUT_OF_CONTROL_SQL),
+    "failing_lot_suspects": (jobs.failing_lot_suspects, lot_values.FAILING_LOT_SUSPECTS_SQL),
+    "sensor_operating_window": (jobs.sensor_operating_window, lot_values.SENSOR_OPERATING_WINDOW_SQL),
     "unreliable_sensors": (jobs.unreliable_sensors, quality.UNRELIABLE_SENSORS_SQL),
     "worst_sensors": (jobs.worst_sensors, quality.WORST_SENSORS_SQL),
     "worst_sensor_per_step": (jobs.worst_sensor_per_step, quality.WORST_SENSOR_PER_STEP_SQL),
