@@ -121,9 +121,10 @@ SELECT lot_id, lot_code, CAST(suspect_rank AS INTEGER) AS suspect_rank, sensor_c
 FROM k WHERE suspect_rank <= 10
 """
 
+# Grouping by value turns -0.0 into 0.0, so the statement does, too.
 SENSOR_OPERATING_WINDOW_SQL = f"""
 WITH {_VALUES_CTE},
-b AS (SELECT *, CAST(10 * (rank() OVER (PARTITION BY sensor_id ORDER BY value) - 1)
+b AS (SELECT * REPLACE (CASE WHEN value = 0 THEN 0 ELSE value END AS value), CAST(10 * (rank() OVER (PARTITION BY sensor_id ORDER BY value) - 1)
                 // count(*) OVER (PARTITION BY sensor_id) AS INTEGER) AS band FROM v),
 g AS (SELECT sensor_id, sensor_code, band, min(value) AS low_value, max(value) AS high_value, count(*) AS lots,
              count(*) FILTER (WHERE pass_fail = -1) AS pass_lots, count(*) FILTER (WHERE pass_fail = 1) AS fail_lots
