@@ -1,10 +1,13 @@
 """Near-duplicate embeddings by spherical caps.
 
-Random filter directions are put together from codes for parts of the vector, so a
-vector's inner products with all of them are sums of a few. Each vector is decoded
-to the list of filters whose cap it lies in; near vectors share caps, far ones
-hardly ever do. Vectors that meet are verified in double precision. What is linked
-is compared once more, all with all in tiles, to count every link.
+Several codes of random directions each name the caps that fit a vector best; near
+vectors share caps, far ones hardly ever do. A cap's direction is the sum of one
+word from each of three lists, so a few inner products rank very many caps. Words
+span the whole vector, so it does not matter how a vector's weight is spread. The
+larger the table, the smaller the caps and the more codes there are.
+
+Vectors that meet are verified in double precision. What is linked is compared once
+more, all with all in tiles, to count every link.
 """
 
 from __future__ import annotations
@@ -13,13 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from statistics import NormalDist
 
 from lotlens.llm.components import connected_components
 from lotlens.llm.tiles import Forest, candidate_pairs, in_tiles, whole_groups
 
-#: Caps that a vector lies in, about. Two vectors of cosine 0.9 share 0.4 of them.
-CAPS = 48
+#: Caps of each code that a vector lies in.
+CAPS = 8
 #: Vectors in a cap, about; more vectors get smaller caps.
 CAP_ROWS = 24
 TILE = 2048
@@ -33,31 +35,39 @@ def _matrix(column) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _decode(share: float):
-    """A function from vectors to (vector, cap) pairs; a cap holds ``share`` of all
-    directions."""
-    least = NormalDist().inv_cdf(1 - share)
-    words = int(np.ceil(np.sqrt(CAPS / share)))
+def _decode(rows: int):
+    """A function from vectors to (vector, cap) pairs, for a table of ``rows`` vectors.
+
+    Two vectors of cosine 0.9 share a cap of one code with probability 0.94 among
+    10,000 vectors, 0.77 among a million and 0.55 among a billion. With a code more
+    than ``rows`` has digits, about 1 pair in 5,000 or fewer shares none.
+    """
+    words = max(3, int(np.ceil((rows * CAPS / CAP_ROWS) ** (1 / 3))))
+    codes = len(str(rows)) + 1
+    best = min(words, CAPS)
+    # The sum of the i-th, j-th and k-th best words has i * j * k - 1 sums above it.
+    ranks = np.array([r for r in np.ndindex(best, best, best) if np.prod(np.add(r, 1)) <= CAPS])
 
     def decode(batches):
-        codes = None
+        lists = None
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 x = _matrix(part.column(1))
-                if codes is None or codes.shape[0] != x.shape[1]:
-                    codes = np.random.default_rng(x.shape[1]).normal(size=(x.shape[1], words))
-                half = (x.shape[1] + 1) // 2
-                a, b = x[:, :half] @ codes[:half], x[:, half:] @ codes[half:]
-                # Only codes that reach the cap with the other part's best count.
-                rows, caps = [], []
-                for n in range(len(x)):
-                    i = np.flatnonzero(a[n] >= least - b[n].max())
-                    j = np.flatnonzero(b[n] >= least - a[n].max())
-                    p, q = np.nonzero(a[n][i][:, None] + b[n][j] >= least)
-                    rows.append(np.full(len(p), n))
-                    caps.append(i[p] * words + j[q])
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(caps))], ["id", "cap"])
+                if lists is None or len(lists) != x.shape[1]:
+                    lists = np.random.default_rng(x.shape[1]).normal(size=(x.shape[1], codes * 3 * words))
+                scores = (x @ lists).reshape(-1, 3, words)
+                word = np.argpartition(-scores, best - 1, axis=2)[:, :, :best]
+                order = np.argsort(-np.take_along_axis(scores, word, 2), axis=2)
+                word = np.take_along_axis(word, order, 2)
+                top = np.take_along_axis(scores, word, 2)
+                sums = sum(top[:, k, ranks[:, k]] for k in range(3))
+                chosen = ranks[np.argpartition(-sums, CAPS - 1, axis=1)[:, :CAPS]]
+                caps = np.tile(np.arange(codes), len(x))[:, None]
+                for k in range(3):
+                    caps = caps * words + np.take_along_axis(word[:, k], chosen[:, :, k], 1)
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(x)), codes * CAPS)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(caps.ravel())], ["id", "cap"])
 
     return decode
 
@@ -108,11 +118,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = usable.withColumn("digest", F.sha2(F.array_join("vector", ","), 256))
     classes = usable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")).checkpoint()
     kind = rows.schema["id"].dataType.simpleString()
-    share = min(1e-3, CAP_ROWS / max(1, classes.count()))
     edges, counts = [], []
-    for size in sorted(r[0] for r in classes.select(F.size("vector")).distinct().collect()):
+    for size, n in sorted(map(tuple, classes.groupBy(F.size("vector")).count().collect())):
         own = classes.filter(F.size("vector") == size)
-        caps = own.select("id", "vector").mapInArrow(_decode(share), f"id {kind}, cap bigint").withColumn("one", F.lit(1))
+        caps = own.select("id", "vector").mapInArrow(_decode(n), f"id {kind}, cap bigint").withColumn("one", F.lit(1))
         tiled = in_tiles(caps, "cap", "id", "one", 0.5, TILE).join(own, "id")
         edges.append(tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare(similarity, False), f"a {kind}, b {kind}"))
     if not edges:

@@ -8,6 +8,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from lotlens.llm import warc
 from lotlens.llm.benchmark_overlap import banded_distance, benchmark_passages, without_benchmark
 from lotlens.llm.components import connected_components
 from lotlens.llm.licenses import license_notices
-from lotlens.llm.near_vectors import near_vectors
+from lotlens.llm.near_vectors import _decode, near_vectors
 from lotlens.llm.ngram_join import ngram_groups
 from lotlens.llm.quality import quality_scores
 from lotlens.llm.repeated_passages import without_repeats
@@ -201,6 +202,31 @@ def test_near_vectors(spark):
     assert got == {n: (int(near[n].sum()), root[n], root[n] == n) for n in range(len(x))} | {n: (0, n, True) for n in range(200, 205)}
 
 
+def test_vectors_that_are_zero_in_one_half_link(spark):
+    x = np.random.default_rng(6).normal(size=(40, 64))
+    x[:, 32:] = 0
+    rows = [(n, [float(v) for v in row]) for n, row in enumerate(np.concatenate([x, 3 * x]))]
+    got = by_id(near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")))
+    assert got == {n: (1, n % 40, n < 40) for n in range(80)}
+
+
+@pytest.mark.parametrize("rows", [100, 10_000, 1_000_000, 20_000_000])
+@pytest.mark.parametrize("first_half", [0.5, 0.7, 1.0])
+def test_near_pairs_share_caps_in_tables_of_any_size(rows, first_half):
+    draw = np.random.default_rng(8)
+    x, other = draw.normal(size=(2, 1500, 64))
+    for v in (x, other):
+        v[:, :32] *= np.sqrt(first_half) / np.linalg.norm(v[:, :32], axis=1, keepdims=True)
+        v[:, 32:] *= np.sqrt(1 - first_half) / np.linalg.norm(v[:, 32:], axis=1, keepdims=True)
+    other -= (other * x).sum(axis=1, keepdims=True) * x
+    near = 0.9 * x + np.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    caps = []
+    for vectors in (x, near):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(1500)), pa.array(list(vectors))], ["id", "vector"])
+        caps.append({(i, c) for out in _decode(rows)([batch]) for i, c in zip(*(v.to_pylist() for v in out.columns), strict=True)})
+    assert len({i for i, _ in caps[0] & caps[1]}) >= 1498
+
+
 def test_benchmark_passages(spark):
     draw = random.Random(2)
     items = [" ".join(draw.choices(WORDS, k=30)) for _ in range(6)]
