@@ -4,7 +4,8 @@ By the q-gram lemma a passage of n characters that was changed by e edits still
 shares n + 1 - q(e + 1) of its q-grams. Matching q-grams of a document and a
 benchmark item lie near one diagonal (place in the document minus place in the
 item), so they are counted in overlapping bands of diagonals. Regions with enough
-of them are aligned within the band, which gives the true number of edits.
+of them are cut into pieces that are equal byte by byte, and only what lies between
+pieces is aligned. Items too short for that are looked up whole.
 """
 
 from __future__ import annotations
@@ -21,14 +22,17 @@ from lotlens.llm.words import mix, text_blocks, text_bytes
 Q = 12
 #: Edits for each character of a passage.
 EDITS = 0.05
-#: A passage is at least so long, or half of its item if that is longer.
+#: Bytes of a passage at least; a shorter item must be there as a whole.
 SHORTEST = 50
+#: Shorter items must be there unchanged, as an edit can leave them no q-gram.
+EDITED_FROM = 2 * Q
 #: Bytes of benchmark text that documents are compared with in one pass.
 BLOCK_BYTES = 4 << 20
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[[9, 10, 11, 12, 13]] = 32
+_IN_WORDS = np.array([n >= 128 or chr(n).isalnum() for n in range(256)])
 
 
 class Match(NamedTuple):
@@ -68,12 +72,51 @@ def banded_distance(a: bytes, b: bytes, most: int) -> int:
     return min(above.get(len(b), far), far)
 
 
+def _starts(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each place in ``at`` on."""
+    padded = np.concatenate([data, np.zeros(size + 8, np.uint8)])
+    eight = np.ndarray(len(data) + size, "<u8", padded.data, strides=(1,))
+    hashes = np.full(len(at), size, np.uint64)
+    for k in range(0, size, 8):
+        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + (eight[at + k] & np.uint64((1 << 8 * min(8, size - k)) - 1)))
+    return hashes
+
+
+def _pieces(at: np.ndarray, place: np.ndarray) -> list[tuple[int, int, int]]:
+    """Start, end and diagonal of the stretches that shared q-grams cover, in order.
+    Of stretches that stand in another order in the item, the longest stay."""
+    order = np.lexsort((at, at - place))
+    at, diagonal = at[order], (at - place)[order]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(diagonal) != 0) | (np.diff(at) > 1)]))
+    start, end = at[new], at[np.append(new[1:], len(at)) - 1] + Q
+    kept: list[tuple[int, int, int]] = []
+    for k in np.argsort(start - end, kind="stable"):
+        s, e, d = int(start[k]), int(end[k]), int(diagonal[new[k]])
+        if all((s < a) == (e < b) == (s - d < a - c) == (e - d < b - c) for a, b, c in kept):
+            kept.append((s, e, d))
+    return sorted(kept)
+
+
+def _reach(a: bytes, b: bytes, edits: int) -> tuple[int, int]:
+    """How much of ``a`` a beginning of ``b`` equals but for ``edits``, and that
+    beginning's length."""
+    n = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    if not edits or n == len(a):
+        return n, n
+    further = [(i, j, *_reach(a[i:], b[j:], edits - 1)) for i, j in ((n + 1, n + 1), (n + 1, n), (n, n + 1)) if j <= len(b)]
+    return max((i + x, j + y) for i, j, x, y in further)
+
+
 class BenchmarkIndex:
     """The q-grams of a block of benchmark texts."""
 
     def __init__(self, texts: list[str]):
-        self.texts = [_PLAIN[np.frombuffer(t.encode(), np.uint8)] for t in texts]
-        grams = [_grams(t) for t in self.texts]
+        self.texts = [_PLAIN[np.frombuffer(t.strip().encode(), np.uint8)] for t in texts]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for n, t in enumerate(self.texts):
+            if 0 < len(t) < EDITED_FROM:
+                self.short.setdefault(len(t), {}).setdefault(int(_starts(t, np.array([0]), len(t))[0]), []).append(n)
+        grams = [_grams(t if len(t) >= EDITED_FROM else t[:0]) for t in self.texts]
         hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -82,13 +125,14 @@ class BenchmarkIndex:
         self.bits = max(16, min(24, 4 + len(hashes).bit_length()))
         self.seen = np.zeros(1 << self.bits, bool)
         self.seen[hashes >> np.uint64(64 - self.bits)] = True
-        self.needed = np.array([max(SHORTEST, len(t) // 2) for t in self.texts], int)
+        self.needed = np.array([min(SHORTEST, len(t)) for t in self.texts], int)
 
     def find(self, column: pa.Array) -> list[Match]:
         """The passages of benchmark texts in an Arrow text column; ``start`` and
         ``end`` are in bytes of the text."""
         data, offsets = text_bytes(column)
         data = _PLAIN[data]
+        found = self._whole(data, offsets)
         grams = _grams(data)
         at = np.flatnonzero(self.seen[grams >> np.uint64(64 - self.bits)])
         low, high = (np.searchsorted(self.hashes, grams[at], side) for side in ("left", "right"))
@@ -101,9 +145,8 @@ class BenchmarkIndex:
         at, entry, text = at[inside], entry[inside], text[inside]
         item, place = self.item[entry], self.place[entry]
         diagonal = at - place
-        found: dict[tuple[int, int], Match] = {}
         if not len(at):
-            return []
+            return list(found.values())
         # Bands are twice as wide as the edits shift a passage, and overlap by half.
         shift = np.maximum(1, (EDITS * np.array([len(t) for t in self.texts])).astype(int) + 1)[item]
         for half in (0, 1):
@@ -116,25 +159,69 @@ class BenchmarkIndex:
             enough = size >= needed + 1 - Q * ((EDITS * needed).astype(int) + 1)
             for first, n in zip(new[enough], size[enough], strict=True):
                 rows = order[first : first + n]
-                match = self._aligned(data, int(text[rows[0]]), int(item[rows[0]]), at[rows], place[rows])
+                match = self._aligned(data, offsets, int(text[rows[0]]), int(item[rows[0]]), at[rows], place[rows])
                 if match:
                     match = match._replace(start=match.start - int(offsets[match.text]), end=match.end - int(offsets[match.text]))
                     known = found.get(match[:2], match)
                     found[match[:2]] = max(known, match, key=lambda m: m.end - m.start)
         return list(found.values())
 
-    def _aligned(self, data, text, item, at, place) -> Match | None:
-        """The longest stretch without wide gaps, if it is long and alike enough."""
-        gaps = np.flatnonzero(np.diff(at) > 3 * Q)
-        for first, last in sorted(zip([0, *(gaps + 1)], [*gaps, len(at) - 1], strict=True), key=lambda x: at[x[0]] - at[x[1]]):
-            start, end = int(at[first]), int(at[last]) + Q
-            low, high = int(place[first : last + 1].min()), int(place[first : last + 1].max()) + Q
-            if high - low < self.needed[item]:
-                return None
-            most = int(EDITS * (high - low))
-            edits = banded_distance(self.texts[item][low:high].tobytes(), data[start:end].tobytes(), most)
-            if edits <= most:
-                return Match(text, item, start, end, edits)
+    def _whole(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], Match]:
+        """The first place of each short item in each text, not inside of words."""
+        found: dict[tuple[int, int], Match] = {}
+        if not self.short or not len(data):
+            return found
+        inside = np.zeros(len(data) + 1, bool)
+        inside[1:-1] = _IN_WORDS[data[:-1]] & _IN_WORDS[data[1:]]
+        inside[offsets] = False
+        border = np.flatnonzero(~inside[:-1])
+        for size, items in self.short.items():
+            at = border[border + size <= len(data)]
+            at = at[~inside[at + size]]
+            hashes = _starts(data, at, size)
+            hit = np.isin(hashes, np.array(list(items), np.uint64))
+            at, hashes = at[hit], hashes[hit]
+            text = np.searchsorted(offsets, at, side="right") - 1
+            fits = at + size <= offsets[text + 1]
+            at, hashes, text = at[fits], hashes[fits], text[fits]
+            _, first = np.unique(np.column_stack([text.astype(np.uint64), hashes]), axis=0, return_index=True)
+            for k in first:
+                start = int(at[k] - offsets[text[k]])
+                for item in items[int(hashes[k])]:
+                    found[int(text[k]), item] = Match(int(text[k]), item, start, start + size, 0)
+        return found
+
+    def _aligned(self, data, offsets, text, item, at, place) -> Match | None:
+        """The longest passage that is alike enough, if it is long enough."""
+        own, needed = self.texts[item], int(self.needed[item])
+        most = int(EDITS * (int(place.max()) + Q - int(place.min())))
+        pieces = _pieces(at, place)
+        chain: list[tuple[int, int, int, int, int]] = []
+        for start, end, diagonal in pieces:
+            spent = 0
+            if chain:
+                _, before, _, high, spent = chain[-1]
+                start += max(0, before - start, high - start + diagonal)
+                if start >= end:
+                    continue
+                wide = start - before > 2 * Q
+                spent += most + 1 if wide else banded_distance(own[high : start - diagonal].tobytes(), data[before:start].tobytes(), most)
+            chain.append((start, end, start - diagonal, end - diagonal, spent))
+        start, end, low, high, spent = np.array(chain).T
+        length, edits = high - low[:, None], spent - spent[:, None]
+        length = np.where((length > 0) & (edits >= 0) & (edits <= EDITS * length), np.triu(length), 0)
+        i, j = np.unravel_index(np.argmax(length), length.shape)
+        if length[i, j] >= needed:
+            return Match(text, item, int(start[i]), int(end[j]), int(edits[i, j]))
+        # Edits near the ends of a short passage leave pieces without a q-gram there.
+        most = int(EDITS * needed)
+        for s, e, d in pieces:
+            before = own[max(0, s - d - needed) : s - d][::-1].tobytes(), data[max(offsets[text], s - needed - most) : s][::-1].tobytes()
+            after = own[e - d : e - d + needed].tobytes(), data[e : min(offsets[text + 1], e + needed + most)].tobytes()
+            for left, right in ((a, b - a) for b in range(most + 1) for a in range(b + 1)):
+                (more, back), (further, on) = _reach(*before, left), _reach(*after, right)
+                if more + e - s + further >= needed:
+                    return Match(text, item, s - back, e + on, left + right)
         return None
 
 
@@ -154,8 +241,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     their ids, ``start_byte`` and ``end_byte`` of the passage in the text and
     ``edits``. Case and kinds of white space don't count.
 
-    A passage has at least half of its item and 50 bytes, so shorter items and NULL
-    or empty texts never match. The benchmark is compared block by block, whatever
+    A passage has at least 50 bytes, however long its item is. A shorter item must be
+    there as a whole; one under 24 bytes also unchanged and not inside of words. NULL,
+    empty and blank texts never match. The benchmark is compared block by block, whatever
     its size; with an empty one the result is empty. Repeated documents come back
     repeated, repeated items once.
     """

@@ -231,15 +231,33 @@ def test_benchmark_passages(spark):
     draw = random.Random(2)
     items = [" ".join(draw.choices(WORDS, k=30)) for _ in range(6)]
     edited = items[1][:40] + "X" + items[1][41:90] + items[1][92:]
-    rows = [(1, "before " + items[0].upper() + " after"), (2, edited), (3, None), (4, ""), (5, " ".join(draw.choices(WORDS, k=300))), (6, items[2][:60])]
+    rows = [(1, "before " + items[0].upper() + " after"), (2, edited), (3, None), (4, ""), (5, " ".join(draw.choices(WORDS, k=300))), (6, items[2][:60]), (7, items[2][:45])]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([*enumerate(items), (9, None), (8, "short")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.edits for r in benchmark_passages(df, bench).collect()}
-    assert got == {(1, 0): 0, (2, 1): 3}
-    assert {r.doc_id for r in without_benchmark(df, bench).collect()} == {3, 4, 5, 6}
+    assert got == {(1, 0): 0, (2, 1): 3, (6, 2): 0}
+    assert {r.doc_id for r in without_benchmark(df, bench).collect()} == {3, 4, 5, 7}
     assert benchmark_passages(df, bench.limit(0)).count() == 0
 
 
+def test_parts_of_long_items_and_whole_short_items_are_found(spark):
+    draw = random.Random(12)
+    long = " ".join(draw.choices(WORDS, k=700))[:4000]
+    items = [long, "How many moons has Mars?", "2 + 2 = ?", "Mars", "Which of the planets is closest to the Sun?", "  \n", long[::-1][:50]]
+    rows = [
+        (1, "before " + long[1000:2900] + " after"), (2, "Quiz: how many\nmoons has Mars? Two."), (3, "so 2 + 2 = ? is"), (4, "Marsh, Mars"), (5, "Marshes"),
+        (6, "Whch of the planets is closest to the Sin? No"), (7, "Which of the planets is closest"), (8, items[6][:4] + "#" + items[6][5:45] + "#" + items[6][46:]),
+    ]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.start_byte, r.end_byte, r.edits) for r in benchmark_passages(df, bench).collect()}
+    assert got.pop((1, 0))[2] == 0
+    assert got == {
+        (2, 1): (6, 30, 0), (2, 3): (25, 29, 0), (3, 2): (3, 12, 0), (4, 3): (7, 11, 0), (6, 4): (0, 42, 2), (8, 6): (0, 50, 2),
+    }
+    assert {r.doc_id for r in without_benchmark(df, bench).collect()} == {5, 7}
+
+
 def test_edit_distance():
     assert [banded_distance(*p, 3) for p in [(b"kitten", b"sitting"), (b"abc", b"abc"), (b"", b"ab"), (b"aaaa", b"bbbb")]] == [3, 0, 2, 4]
 
