@@ -204,8 +204,7 @@ class BenchmarkIndex:
                 start += max(0, before - start, high - start + diagonal)
                 if start >= end:
                     continue
-                wide = start - before > 2 * Q
-                spent += most + 1 if wide else banded_distance(own[high : start - diagonal].tobytes(), data[before:start].tobytes(), most)
+                spent += banded_distance(own[high : start - diagonal].tobytes(), data[before:start].tobytes(), most)
             chain.append((start, end, start - diagonal, end - diagonal, spent))
         start, end, low, high, spent = np.array(chain).T
         length, edits = high - low[:, None], spent - spent[:, None]

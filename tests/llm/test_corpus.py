@@ -258,6 +258,15 @@ def test_parts_of_long_items_and_whole_short_items_are_found(spark):
     assert {r.doc_id for r in without_benchmark(df, bench).collect()} == {5, 7}
 
 
+def test_a_replaced_phrase_does_not_split_a_passage(spark):
+    item = " ".join(random.Random(13).choices(WORDS, k=120))[:600].strip()
+    text = item[:286] + "0123456789" * 2 + "01234567" + item[314:]
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    (got,) = benchmark_passages(df, bench).collect()
+    assert (got.start_byte, got.end_byte) == (0, len(item)) and got.edits <= 28
+
+
 def test_edit_distance():
     assert [banded_distance(*p, 3) for p in [(b"kitten", b"sitting"), (b"abc", b"abc"), (b"", b"ab"), (b"aaaa", b"bbbb")]] == [3, 0, 2, 4]
 
