@@ -4,10 +4,12 @@ html), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import benchmark_overlap, licenses, near_vectors, ngram_join, quality, repeated_passages, secrets, source_mix, toxicity, warc
+from lotlens.llm import benchmark_overlap, hadamard_clusters, licenses, near_vectors, ngram_join, quality, repeated_passages, secrets, source_mix, token_counts, toxicity, vector_codes, warc
 from lotlens.sources.workspace import run_folder
 
 
@@ -71,3 +73,20 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark passages that documents hold."""
     return benchmark_overlap.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding."""
+    return hadamard_clusters.clustered(_table(spark, folder, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The length of each document in tokens. ``tokenizers`` is the folder of the model,
+    by default the one that ``TOKENIZER_DIR`` names."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(_table(spark, folder, "documents"), model)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for each embedding, and what it loses."""
+    return vector_codes.vector_codes(_table(spark, folder, "embeddings"))
