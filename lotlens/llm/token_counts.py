@@ -71,10 +71,12 @@ class WordCounter:
         if not self.by_word:
             return np.array([len(self.processor.encode(t)) for t in column.to_pylist()], np.int64)
         # The library takes its own sign for a space as a space.
-        split = pc.split_pattern(pc.replace_substring(column.cast(pa.large_string()), SPACE, " "), " ")
+        split = pc.split_pattern(pc.replace_substring(column, SPACE, " "), " ")
         first = split.offsets.to_numpy() - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
-        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        # Joined and split again, which is many times faster than reading word by word.
+        words = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary.cast(pa.string())), " ")[0].as_py().split(" ")
+        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         # Between two spaces in a row lies an empty word. Such spaces belong to the
         # next word, or to nothing at the end of a text.
         empty = np.array([not w for w in words], bool)[codes]
@@ -82,12 +84,15 @@ class WordCounter:
         closes[first[1:][np.diff(first) > 0] - 1] = True
         at = np.flatnonzero(closes)
         spaces = np.diff(at, prepend=-1) - 1
-        keys, inverse = np.unique(codes[at] + spaces * len(words), return_inverse=True)
-        names = [" " * (k // len(words)) + words[k % len(words)] for k in keys.tolist()]
+        # Most words follow one space; the others get names and codes of their own.
+        codes, wide = codes[at], np.flatnonzero(spaces)
+        more, codes_of_wide = np.unique(np.column_stack([spaces[wide], codes[wide]]), axis=0, return_inverse=True)
+        codes[wide] = len(words) + codes_of_wide.ravel()
+        words += [" " * n + words[k] for n, k in more.tolist()]
         if len(self.known) > REMEMBERED:
             self.known = dict(self.single)
-        self._learn([n for n in names if n not in self.known])
-        counts = np.array([self.known[n] for n in names], np.int64)[inverse]
+        self._learn([w for w in words if w not in self.known])
+        counts = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[codes]
         sums = np.concatenate([[0], np.cumsum(counts)])
         total = np.diff(sums[np.searchsorted(at, first)])
         total[pc.equal(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)] = 0
