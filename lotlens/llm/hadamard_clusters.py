@@ -123,7 +123,7 @@ def clustered(
     ``cluster_inertia`` and ``inertia`` (distances summed over the cluster and over
     all vectors) and ``centroid_sha256``, a hash of the centroid's components.
 
-    Components count as ``floor(256 * x)``, so distances are integers; beyond 65,536
+    Components count as ``floor(256 * x)``, so distances are integers; beyond 16,384
     they count as that. The first centroids are the vectors with the smallest SHA-256
     of ``seed:id``. A centroid moves to the floored mean of its vectors, or stays if it
     has none. Fewer vectors than ``clusters`` give fewer centroids.

@@ -8,15 +8,16 @@ import pyarrow.compute as pc
 
 #: Steps between two whole numbers.
 SCALE = 256
-#: Larger components stop here, so that squared distances stay within 64 bits.
-LARGEST = 1 << 24
+#: Larger components stop here, so that squared distances of vectors stay within 64 bits
+#: and those of up to 128 components are exact in floating point.
+LARGEST = 1 << 22
 
 
 def integer_vectors(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Which rows hold ``size`` finite components, and ``floor(256 * x)`` of those.
 
     NULL vectors, other lengths and vectors with a NULL, NaN or infinity are left
-    out. Components beyond 65,536 either way count as that.
+    out. Components beyond 16,384 either way count as that.
     """
     rows = np.flatnonzero(pc.fill_null(pc.equal(pc.list_value_length(column), size), False).to_numpy(zero_copy_only=False))
     flat = column.take(pa.array(rows)).flatten().cast(pa.float64())

@@ -34,9 +34,11 @@ def _nearest(books: list[np.ndarray], position: np.ndarray, parts: np.ndarray) -
     entry, error = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
     for k in np.unique(position):
         at = np.flatnonzero(position == k)
-        distance = ((parts[at, None] - books[k][None]) ** 2).sum(axis=2)
-        entry[at] = distance.argmin(axis=1)
-        error[at] = distance[np.arange(len(at)), entry[at]]
+        # Whole numbers below 2**53, so exact.
+        own, book = parts[at].astype(np.float64), books[k].astype(np.float64)
+        apart = (book**2).sum(axis=1) - 2 * (own @ book.T)
+        entry[at] = apart.argmin(axis=1)
+        error[at] = apart[np.arange(len(at)), entry[at]] + (own**2).sum(axis=1)
     return entry, error
 
 
@@ -118,7 +120,7 @@ def vector_codes(
     ``error`` (squared distances to these entries, summed), ``label_error`` (``error``
     summed over the rows with the same label, NULL being one) and ``codebooks_sha256``.
 
-    Components count as ``floor(256 * x)``; beyond 65,536 as that. Codebooks start as the
+    Components count as ``floor(256 * x)``; beyond 16,384 as that. Codebooks start as the
     parts of the ``entries`` (at most 256) vectors with the smallest ids; fewer vectors
     give fewer entries. An entry moves to the floored mean of its members, or stays if it
     has none.
