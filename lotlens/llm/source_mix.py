@@ -3,11 +3,16 @@
 Each source's documents are shuffled by a hash and laid end to end; a document's
 virtual finish time is the number of its source's words up to its end, divided by
 the source's target. Read in the order of these times, the sources progress in
-proportion to their targets. The mix is that order, cut at the total budget; a
-source whose target exceeds its size comes round again, up to ``repeats`` times.
+proportion to their targets. At time 1 every source has had its target and the mix its
+total budget, so the order is cut there. A source whose target exceeds its size comes
+round again, up to ``repeats`` times.
+
+The document that lies across the cut goes to the nearer side. So that it is a short
+one, a source's long documents queue apart, and the short ones make up for what the
+long ones take too much or too little.
 
 Running sums are built from sums of hash ranges of a source, so no task holds a
-whole source, and the cut is found from sums of ever finer ranges of time.
+whole source.
 """
 
 from __future__ import annotations
@@ -18,10 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from lotlens.llm.columns import unused_name
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents in one hash range of a source, about.
 RANGE_ROWS = 20_000
-_PARTS = 1024
+#: A document is long if it has more than this share of its source's last round.
+LONG = 0.02
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], repeats: int) -> DataFrame:
@@ -51,30 +59,63 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], repeats: int) ->
     )
 
 
-def _finish(copy: Column) -> Column:
-    """When copy 0, 1, ... of a document ends in virtual time."""
-    return F.when(F.col("target") > 0, (copy * F.col("source_size") + F.col("through")) / F.col("target"))
-
-
-def _cut(placed: DataFrame, repeats: int) -> float:
-    """The time before which the copies hold as many words as the budget allows."""
-    budget = placed.agg(F.sum("size")).first()[0] or 0
-    copies = placed.filter("size > 0").select("size", F.explode(F.array(*[_finish(F.lit(k)) for k in range(repeats)])).alias("finish"))
-    low, width = 0.0, 2.0
-    for _ in range(3):
-        part = F.floor((F.col("finish") - low) / width * _PARTS)
-        sums = copies.filter((F.col("finish") >= low) & (F.col("finish") < low + width)).groupBy(part.alias("part")).agg(F.sum("size").alias("words"))
-        full = 0
-        for part, words in sorted(sums.collect()):  # at most _PARTS rows
-            if words > budget:
-                full = part
-                break
-            budget -= words
-            full = part + 1
-        else:
-            return low + width * full / _PARTS
-        low, width = low + width * full / _PARTS, width / _PARTS
-    return low
+def _through(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``through``, the words of their queue up to their end, and
+    ``queue``, all words of it. A source has a queue of long documents and one of
+    short ones."""
+    inside = W.partitionBy("key", "range", "long").orderBy("place", "id", "size").rowsBetween(W.unboundedPreceding, 0)
+    queues = rows.groupBy("key", "range", "long").agg(F.sum("size").alias("words"))
+    earlier = W.partitionBy("key", "long").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
+    starts = queues.select(
+        "key", "range", "long", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"), F.sum("words").over(W.partitionBy("key", "long")).alias("queue")
+    )
+    placed = rows.withColumn("inside", F.sum("size").over(inside)).join(starts, ["key", "range", "long"])
+    return placed.withColumn("through", F.col("before") + F.col("inside")).drop("before", "inside")
+
+
+def _planned(sized: DataFrame, weights: Sequence[float], repeats: int) -> DataFrame:
+    """``sized`` (``row``, ``id``, ``source``, ``size``, ``place``) with its source's
+    ``source_size`` and ``target`` and the ``finish`` times of the copies taken."""
+    sized = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).checkpoint()
+    bits = max(6, (sized.count() // RANGE_ROWS).bit_length())
+    sized = sized.withColumn("range", F.shiftrightunsigned("place", 64 - bits))
+    ranges = sized.groupBy("key", "range").agg(F.first("source").alias("source"), F.sum("size").alias("words")).checkpoint()
+    per_source = ranges.groupBy("key").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
+    targets = source_targets(per_source, weights, repeats).withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
+    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    targets = targets.withColumn("rounds", rounds).withColumn("rest", F.col("target") - F.col("rounds") * F.col("source_size"))
+
+    def with_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        # By range, so that the rows of a busy source don't meet in one task.
+        return rows.join(ranges.select("key", "range").join(facts, "key"), ["key", "range"])
+
+    long = F.col("size") > LONG * F.col("rest")
+    placed = _through(with_source(sized, targets).withColumn("long", long)).checkpoint()
+    # How much of the last round goes to long documents: as many from the front of their
+    # queue as leave the short ones a part that they can fill, and near the long ones' share.
+    share = F.col("rest") * F.col("queue") / F.col("source_size")
+
+    def choice(words: Column) -> Column:
+        left = F.col("rest") - words
+        missed = F.greatest(-left, left - (F.col("source_size") - F.col("queue")), F.lit(0.0))
+        return F.struct(missed.alias("missed"), F.abs(words - share).alias("apart"), words.cast("long").alias("words"))
+
+    best = F.min(F.when(F.col("long"), F.least(choice(F.lit(0)), choice(F.col("through")))))
+    long_part = placed.groupBy("key").agg(F.coalesce(best["words"], F.lit(0)).alias("long_part"))
+    part = F.when(F.col("long"), F.col("long_part")).otherwise(F.col("rest") - F.col("long_part"))
+    middle = F.col("through") - F.col("size") / 2
+    full = F.col("source_size") / F.col("queue")
+    times = [F.when(F.col("rounds") > k, (k * F.col("source_size") + F.col("through") * full) / F.col("target")) for k in range(repeats)]
+    last = F.when(middle < F.col("part"), (F.col("rounds") * F.col("source_size") + F.col("through") * F.col("rest") / F.col("part")) / F.col("target"))
+    finish = F.when(F.col("size") > 0, F.array_compact(F.array(*times, last))).otherwise(F.array().cast("array<double>"))
+    return with_source(placed, long_part).withColumn("part", part).withColumn("finish", finish)
+
+
+def _sized(docs: DataFrame, row: Column, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select(
+        row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.alias("size"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("place")
+    )
 
 
 def mixed(
@@ -90,34 +131,22 @@ def mixed(
     own. Repeated rows count as often as they occur; of rows that share an id, the
     shorter comes first. Other columns are not read. Reruns agree.
     """
-    source = F.col(source_col)
-    sized = docs.select(
-        F.col(id_col).alias("id"), source.alias("source"), F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("key"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("place"),
-    ).checkpoint()
-    bits = max(6, (sized.count() // RANGE_ROWS).bit_length())
-    sized = sized.withColumn("range", F.shiftrightunsigned("place", 64 - bits))
-    ranges = sized.groupBy("key", "range").agg(F.first("source").alias("source"), F.sum("size").alias("words")).checkpoint()
-    per_source = ranges.groupBy("key").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
-    targets = source_targets(per_source, weights, repeats).withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
-    before = F.coalesce(F.sum("words").over(W.partitionBy("key").orderBy("range").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    starts = ranges.select("key", "range", before.alias("before")).join(targets, "key")
-    inside = W.partitionBy("key", "range").orderBy("place", "id", "size").rowsBetween(W.unboundedPreceding, 0)
-    placed = (
-        sized.withColumn("inside", F.sum("size").over(inside)).join(starts, ["key", "range"])
-        .select("id", "size", "source_size", "target", (F.col("before") + F.col("inside")).alias("through")).checkpoint()
-    )
-    cut = _cut(placed, repeats)
-    times = F.array(*[_finish(F.lit(k)) for k in range(repeats)])
-    taken = F.when(F.col("size") > 0, F.filter(times, lambda t: t < cut)).otherwise(F.array().cast("array<double>"))
-    return placed.withColumn("finish", taken).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.size("finish") * F.col("size")).alias("taken"), "finish"
-    )
+    plan = _planned(_sized(docs, F.lit(0), id_col, text_col, source_col, seed), weights, repeats)
+    return plan.select(F.col("id").alias(id_col), "size", "source_size", "target", (F.size("finish") * F.col("size")).alias("taken"), "finish")
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    weights: Sequence[float] = (5, 2, 1), repeats: int = 3, seed: int = 17,
+) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as they are taken, sorted by
-    virtual finish time over all partitions. Ids must be unique."""
-    plan = mixed(docs, id_col=id_col, **options).select(F.col(id_col), F.explode("finish").alias("_finish"))
-    return docs.join(plan, id_col).orderBy("_finish", id_col).select(*docs.columns)
+    virtual finish time over all partitions.
+
+    ``docs`` is read twice and must give the same rows in the same order, as a stored
+    table does. Ids may be NULL or repeated, and columns may have any names.
+    """
+    row, finish = unused_name(docs, "row"), unused_name(docs, "finish")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    plan = _planned(_sized(numbered, F.col(row), id_col, text_col, source_col, seed), weights, repeats)
+    taken = plan.select(F.col("row").alias(row), F.explode("finish").alias(finish))
+    return numbered.join(taken, row).orderBy(finish, row).select(*docs.columns)
