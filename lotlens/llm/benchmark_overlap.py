@@ -6,10 +6,15 @@ benchmark item lie near one diagonal (place in the document minus place in the
 item), so they are counted in overlapping bands of diagonals. Regions with enough
 of them are cut into pieces that are equal byte by byte, and only what lies between
 pieces is aligned. Items too short for that are looked up whole.
+
+Ruled lines and other stretches that repeat a few characters over and over are
+shortened first, and a passage needs several different words: neither a line of dashes
+nor a stock phrase shows that a document knows the benchmark.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +31,15 @@ EDITS = 0.05
 SHORTEST = 50
 #: Shorter items must be there unchanged, as an edit can leave them no q-gram.
 EDITED_FROM = 2 * Q
+#: Different words that a passage has at least; outside ASCII each letter counts as one.
+DIFFERENT = 5
 #: Bytes of benchmark text that documents are compared with in one pass.
 BLOCK_BYTES = 4 << 20
 
+#: Places of a text, or pairs of equal q-grams, that are held at once.
+STEP = 1 << 20
+
+_WORD = re.compile(rb"[a-z0-9]+|[\xc2-\xf4][\x80-\xbf]+")
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[[9, 10, 11, 12, 13]] = 32
@@ -107,11 +118,58 @@ def _reach(a: bytes, b: bytes, edits: int) -> tuple[int, int]:
     return max((i + x, j + y) for i, j, x, y in further)
 
 
+def _telling(passage: np.ndarray) -> bool:
+    """Whether a passage has enough different words."""
+    different: set[bytes] = set()
+    for word in _WORD.finditer(passage.tobytes()):
+        different.add(word[0])
+        if len(different) == DIFFERENT:
+            return True
+    return False
+
+
+def _kept(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes stay when stretches that repeat one to four bytes over and over are
+    cut down to three rounds. Stretches end where a text does."""
+    keep = np.ones(len(data), bool)
+    starts = offsets[:-1]
+    for period in range(1, 5):
+        same = np.zeros(len(data), bool)
+        same[period:] = data[period:] == data[:-period]
+        for k in range(period):
+            same[starts[starts + k < len(data)] + k] = False
+        # True where the last ``width`` bytes were all repeated ones.
+        width = 1
+        while width < 3 * period:
+            step = min(width, 3 * period - width)
+            same[step:] = same[step:] & same[:-step]
+            same[:step] = False
+            width += step
+        keep &= ~same
+    return keep
+
+
+class _Places:
+    """Finds a kept byte's place among all bytes."""
+
+    def __init__(self, keep: np.ndarray):
+        self.keep = keep
+        self.before = np.concatenate([[0], np.cumsum(np.add.reduceat(keep, np.arange(0, len(keep), STEP), dtype=np.int64))])
+
+    def __getitem__(self, at: int) -> int:
+        block = int(np.searchsorted(self.before, at, side="right")) - 1
+        return block * STEP + int(np.flatnonzero(self.keep[block * STEP : (block + 1) * STEP])[at - self.before[block]])
+
+
 class BenchmarkIndex:
     """The q-grams of a block of benchmark texts."""
 
     def __init__(self, texts: list[str]):
-        self.texts = [_PLAIN[np.frombuffer(t.strip().encode(), np.uint8)] for t in texts]
+        self.texts = []
+        for t in texts:
+            data = _PLAIN[np.frombuffer(t.strip().encode(), np.uint8)]
+            data = data[_kept(data, np.array([0, len(data)]))] if len(data) else data
+            self.texts.append(data if _telling(data) else data[:0])
         self.short: dict[int, dict[int, list[int]]] = {}
         for n, t in enumerate(self.texts):
             if 0 < len(t) < EDITED_FROM:
@@ -126,45 +184,94 @@ class BenchmarkIndex:
         self.seen = np.zeros(1 << self.bits, bool)
         self.seen[hashes >> np.uint64(64 - self.bits)] = True
         self.needed = np.array([min(SHORTEST, len(t)) for t in self.texts], int)
+        # Bands are twice as wide as the edits shift a passage, and overlap by half.
+        self.shift = np.maximum(1, (EDITS * np.array([len(t) for t in self.texts])).astype(int) + 1)
 
     def find(self, column: pa.Array) -> list[Match]:
         """The passages of benchmark texts in an Arrow text column; ``start`` and
         ``end`` are in bytes of the text."""
-        data, offsets = text_bytes(column)
+        data, all_offsets = text_bytes(column)
+        if not len(data):
+            return []
         data = _PLAIN[data]
+        keep = _kept(data, all_offsets)
+        data, places = data[keep], _Places(keep)
+        offsets = np.concatenate([[0], np.cumsum([np.count_nonzero(keep[a:b]) for a, b in zip(all_offsets, all_offsets[1:], strict=False)])])
         found = self._whole(data, offsets)
-        grams = _grams(data)
-        at = np.flatnonzero(self.seen[grams >> np.uint64(64 - self.bits)])
-        low, high = (np.searchsorted(self.hashes, grams[at], side) for side in ("left", "right"))
-        many = high - low
-        at, low, many = at[many > 0], low[many > 0], many[many > 0]
-        entry = np.repeat(low - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
-        at = np.repeat(at, many)
-        text = np.searchsorted(offsets, at, side="right") - 1
-        inside = at + Q <= offsets[text + 1]
-        at, entry, text = at[inside], entry[inside], text[inside]
-        item, place = self.item[entry], self.place[entry]
-        diagonal = at - place
-        if not len(at):
-            return list(found.values())
-        # Bands are twice as wide as the edits shift a passage, and overlap by half.
-        shift = np.maximum(1, (EDITS * np.array([len(t) for t in self.texts])).astype(int) + 1)[item]
-        for half in (0, 1):
-            band = (diagonal + half * shift) // (2 * shift)
-            order = np.lexsort((at, band, item, text))
-            t, i, b = text[order], item[order], band[order]
-            new = np.flatnonzero(np.concatenate([[True], (t[1:] != t[:-1]) | (i[1:] != i[:-1]) | (b[1:] != b[:-1])]))
-            size = np.diff(np.append(new, len(t)))
-            needed = self.needed[i[new]]
-            enough = size >= needed + 1 - Q * ((EDITS * needed).astype(int) + 1)
-            for first, n in zip(new[enough], size[enough], strict=True):
-                rows = order[first : first + n]
-                match = self._aligned(data, offsets, int(text[rows[0]]), int(item[rows[0]]), at[rows], place[rows])
-                if match:
-                    match = match._replace(start=match.start - int(offsets[match.text]), end=match.end - int(offsets[match.text]))
-                    known = found.get(match[:2], match)
-                    found[match[:2]] = max(known, match, key=lambda m: m.end - m.start)
-        return list(found.values())
+        at, low, many = self._shared(data, offsets)
+        for text, item, band, half in self._bands(at, low, many, offsets):
+            known = found.get((text, item))
+            if known and known.end - known.start >= (1 - EDITS) * len(self.texts[item]):
+                continue
+            match = self._aligned(data, offsets, text, item, *self._pairs(at, low, many, offsets, text, item, band, half))
+            if match and _telling(data[match.start : match.end]):
+                match = match._replace(start=match.start - int(offsets[text]), end=match.end - int(offsets[text]))
+                found[text, item] = max(known or match, match, key=lambda m: m.end - m.start)
+        return [
+            m._replace(start=places[int(offsets[m.text]) + m.start] - int(all_offsets[m.text]), end=places[int(offsets[m.text]) + m.end - 1] + 1 - int(all_offsets[m.text]))
+            for m in found.values()
+        ]
+
+    def _shared(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where q-grams start that the benchmark has, too, and which of its sorted
+        q-grams equal them: the first one's number and how many."""
+        out = [np.zeros((3, 0), np.int64)]
+        for start in range(0, len(data), STEP):
+            grams = _grams(data[start : start + STEP + Q - 1])
+            at = np.flatnonzero(self.seen[grams >> np.uint64(64 - self.bits)])
+            low, high = (np.searchsorted(self.hashes, grams[at], side) for side in ("left", "right"))
+            at, many = at + start, high - low
+            # Not across the end of a text.
+            real = (many > 0) & (at + Q <= offsets[np.searchsorted(offsets, at, side="right")])
+            out.append(np.stack([at[real], low[real], many[real]]))
+        at, low, many = np.concatenate(out, axis=1)
+        return at, low, many
+
+    @staticmethod
+    def _steps(at: np.ndarray, low: np.ndarray, many: np.ndarray):
+        """Pairs of a place in the texts and an equal q-gram of the benchmark, a bounded
+        number at a time."""
+        sums = np.cumsum(many)
+        first = 0
+        while first < len(at):
+            last = max(first + 1, int(np.searchsorted(sums, (sums[first - 1] if first else 0) + STEP, side="right")))
+            n, begin = many[first:last], low[first:last]
+            entry = np.repeat(begin - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+            yield np.repeat(at[first:last], n), entry
+            first = last
+
+    def _bands(self, at, low, many, offsets) -> list[tuple[int, int, int, int]]:
+        """Text, item, band and half of the bands that share enough q-grams."""
+        # One number for text, item, band and half. Bands before a text's start are negative.
+        lowest = -max(map(len, self.texts), default=0) - 1
+        width = 2 * (int(offsets[-1]) - 2 * lowest)
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for places, entry in self._steps(at, low, many):
+            item, shift = self.item[entry], self.shift[self.item[entry]]
+            own = ((np.searchsorted(offsets, places, side="right") - 1) * len(self.texts) + item) * width
+            diagonal = places - self.place[entry]
+            for half in (0, 1):
+                new, n = np.unique(own + 2 * ((diagonal + half * shift) // (2 * shift) - lowest) + half, return_counts=True)
+                keys, inverse = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                counts = np.bincount(inverse, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+        own, band = np.divmod(keys, width)
+        text, item = np.divmod(own, max(1, len(self.texts)))
+        needed = self.needed[item]
+        enough = counts >= needed + 1 - Q * ((EDITS * needed).astype(int) + 1)
+        return list(zip(*(x[enough].tolist() for x in (text, item, band // 2 + lowest, band % 2)), strict=True))
+
+    def _pairs(self, at, low, many, offsets, text: int, item: int, band: int, half: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of one band: places in the texts and in the item."""
+        shift = int(self.shift[item])
+        start = band * 2 * shift - half * shift
+        own = slice(*np.searchsorted(at, [max(offsets[text], start), min(offsets[text + 1], start + 2 * shift + len(self.texts[item]))]))
+        out = [np.zeros((2, 0), np.int64)]
+        for places, entry in self._steps(at[own], low[own], many[own]):
+            diagonal = places - self.place[entry]
+            inside = (self.item[entry] == item) & (diagonal >= start) & (diagonal < start + 2 * shift)
+            out.append(np.stack([places[inside], self.place[entry[inside]]]))
+        places, there = np.concatenate(out, axis=1)
+        return places, there
 
     def _whole(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], Match]:
         """The first place of each short item in each text, not inside of words."""
@@ -240,9 +347,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     their ids, ``start_byte`` and ``end_byte`` of the passage in the text and
     ``edits``. Case and kinds of white space don't count.
 
-    A passage has at least 50 bytes, however long its item is. A shorter item must be
-    there as a whole; one under 24 bytes also unchanged and not inside of words. NULL,
-    empty and blank texts never match. The benchmark is compared block by block, whatever
+    A passage has at least 50 bytes, however long its item is, and 5 different words. A
+    shorter item must be there as a whole; one under 24 bytes also unchanged and not inside
+    of words. Items with fewer different words, as a bare "Yes", are never found. How often
+    a few characters are repeated, as in a ruled line, doesn't count. NULL, empty and blank
+    texts never match. The benchmark is compared block by block, whatever
     its size; with an empty one the result is empty. Repeated documents come back
     repeated, repeated items once.
     """

@@ -6,6 +6,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlens.llm import warc
-from lotlens.llm.benchmark_overlap import banded_distance, benchmark_passages, without_benchmark
+from lotlens.llm.benchmark_overlap import BenchmarkIndex, banded_distance, benchmark_passages, without_benchmark
 from lotlens.llm.components import connected_components
 from lotlens.llm.licenses import license_notices
 from lotlens.llm.near_vectors import _decode, near_vectors
@@ -243,6 +244,7 @@ def test_benchmark_passages(spark):
 def test_parts_of_long_items_and_whole_short_items_are_found(spark):
     draw = random.Random(12)
     long = " ".join(draw.choices(WORDS, k=700))[:4000]
+    # The third and fourth items have too few different words to be telling.
     items = [long, "How many moons has Mars?", "2 + 2 = ?", "Mars", "Which of the planets is closest to the Sun?", "  \n", long[::-1][:50]]
     rows = [
         (1, "before " + long[1000:2900] + " after"), (2, "Quiz: how many\nmoons has Mars? Two."), (3, "so 2 + 2 = ? is"), (4, "Marsh, Mars"), (5, "Marshes"),
@@ -253,9 +255,9 @@ def test_parts_of_long_items_and_whole_short_items_are_found(spark):
     got = {(r.doc_id, r.item_id): (r.start_byte, r.end_byte, r.edits) for r in benchmark_passages(df, bench).collect()}
     assert got.pop((1, 0))[2] == 0
     assert got == {
-        (2, 1): (6, 30, 0), (2, 3): (25, 29, 0), (3, 2): (3, 12, 0), (4, 3): (7, 11, 0), (6, 4): (0, 42, 2), (8, 6): (0, 50, 2),
+        (2, 1): (6, 30, 0), (6, 4): (0, 42, 2), (8, 6): (0, 50, 2),
     }
-    assert {r.doc_id for r in without_benchmark(df, bench).collect()} == {5, 7}
+    assert {r.doc_id for r in without_benchmark(df, bench).collect()} == {3, 4, 5, 7}
 
 
 def test_a_replaced_phrase_does_not_split_a_passage(spark):
@@ -267,6 +269,29 @@ def test_a_replaced_phrase_does_not_split_a_passage(spark):
     assert (got.start_byte, got.end_byte) == (0, len(item)) and got.edits <= 28
 
 
+def test_ruled_lines_and_stock_answers_are_no_leaks(spark):
+    draw = random.Random(14)
+    question = " ".join(draw.choices(WORDS, k=12))
+    ruled = question + "\n" + "-" * 60 + "\n" + " ".join(draw.choices(WORDS, k=12))
+    bench = spark.createDataFrame([(1, ruled), (2, "Yes"), (3, "-" * 80), (4, "No no no no no no no no no no no no no no no no no no")], "item_id long, text string")
+    rows = [
+        (1, "Yes, this is a plain text."), (2, "A heading\n" + "-" * 60 + "\nand more"), (3, "-" * 1_000_000), (4, "é" * 200_000 + "- " * 200_000 + "no " * 50_000),
+        (5, "before " + ruled.replace("-" * 60, "-" * 45) + " after"), (6, "\n".join(["=-" * 40, question] * 3)),
+    ]
+    got = {(r.doc_id, r.item_id): (r.start_byte, r.end_byte) for r in benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()}
+    assert got.keys() == {(5, 1), (6, 1)} and got[5, 1] == (7, 7 + len(ruled) - 15)
+
+
+def test_long_repeated_texts_need_little_memory():
+    # Two items that repeat one sentence, and a text that does so 20,000 times.
+    sentence = "how many of the moons are red "
+    index, text = BenchmarkIndex([sentence * 30, "so " + sentence * 20]), pa.array([sentence * 20_000])
+    tracemalloc.start()
+    found = index.find(text)
+    assert {m.item for m in found} == {0, 1} and tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
 def test_edit_distance():
     assert [banded_distance(*p, 3) for p in [(b"kitten", b"sitting"), (b"abc", b"abc"), (b"", b"ab"), (b"aaaa", b"bbbb")]] == [3, 0, 2, 4]
 
