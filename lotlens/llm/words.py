@@ -16,6 +16,8 @@ import pyarrow as pa
 
 #: Text bytes hashed at once; a longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
+#: Bytes whose running sums are held at once.
+_STEP = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -67,13 +69,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, _BASE), np.full(n, _BASE_INVERSE)
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    up, down = np.full(_STEP, _BASE), np.full(_STEP, _BASE_INVERSE)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
 
 
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end: the difference of two running
+    sums over powers of a base, brought down to the power at the start."""
+    up, down = _powers()
+    hashes, sums, before = np.zeros(len(start), np.uint64), np.zeros(_STEP + 1, np.uint64), np.zeros(1, np.uint64)
+    factor = np.zeros(len(start), np.uint64)
+    for low in range(0, len(data), _STEP):
+        part = data[low : low + _STEP].astype(np.uint64) + np.uint64(1)
+        np.cumsum(part * up[: len(part)], out=sums[1 : len(part) + 1])
+        here = sums[: len(part) + 1] * np.uint64(pow(int(_BASE), low, 1 << 64)) + before
+        begins = slice(*np.searchsorted(start, [low, low + _STEP]))
+        hashes[begins] -= here[start[begins] - low]
+        factor[begins] = down[start[begins] - low] * np.uint64(pow(int(_BASE_INVERSE), low, 1 << 64))
+        ends = slice(*np.searchsorted(end, [low + 1, low + _STEP + 1]))
+        hashes[ends] += here[end[ends] - low]
+        before = here[-1:].copy()
+    return mix(hashes * factor)
+
+
 def _in_letters(data: np.ndarray) -> np.ndarray:
     """Bytes of letters: a to z and what lies outside ASCII, but for the symbols of
     Latin-1 (lead byte C2) and of U+2000 to U+2FFF (lead byte E2)."""
@@ -100,12 +121,7 @@ def words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words
     cut[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-    size = 1 << max(16, int(len(data) - 1).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
-    return Words(hashes, np.searchsorted(start, offsets), start, end, data)
+    return Words(_hashes(data, start, end), np.searchsorted(start, offsets), start, end, data)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, k: int, whole: bool = True) -> tuple[np.ndarray, np.ndarray]:
