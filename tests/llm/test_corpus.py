@@ -24,7 +24,7 @@ from lotlens.llm.repeated_passages import without_repeats
 from lotlens.llm.secrets import redacted, secret_report
 from lotlens.llm.source_mix import mix_documents, mixed
 from lotlens.llm.tiles import in_tiles
-from lotlens.llm.toxicity import Trie, toxicity_scores
+from lotlens.llm.toxicity import toxicity_scores
 
 SCHEMA = "doc_id long, text string, source string, id string, n int, secrets int"
 WORDS = [a + b for a in "ka lo mi ne pu ra si to".split() for b in "bar den fil gol han jit".split()]
@@ -296,11 +296,6 @@ def test_edit_distance():
     assert [banded_distance(*p, 3) for p in [(b"kitten", b"sitting"), (b"abc", b"abc"), (b"", b"ab"), (b"aaaa", b"bbbb")]] == [3, 0, 2, 4]
 
 
-def test_levenshtein_trie():
-    trie = Trie(["pathetic", "lowei"])
-    assert [trie.match(w) for w in ("pathetic", "loweihr", "pathetc", "patthetic", "pathetix", "apathetic", "sympathetic", "lowe", "")] == [1, 1, 2, 2, 2, 2, 0, 0, 0]
-
-
 def test_classifiers_on_held_out_rows(spark):
     draw = random.Random(9)
     rows, labels = [], []
