@@ -9,9 +9,10 @@ from lotlens.functions.numeric import (
     mean_hundredths,
     r4,
 )
-from lotlens.functions.keys import padded_code, month_label, calendar_date
+from lotlens.functions.keys import arrival_order, padded_code, month_label, calendar_date
 
 __all__ = [
+    "arrival_order",
     "is_missing",
     "nan_to_null_col",
     "pct_hundredths",

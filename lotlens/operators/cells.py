@@ -19,12 +19,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions import pct_hundredths
+from lotlens.functions import arrival_order, pct_hundredths
+
 
 def _value() -> Column:
     return F.col("value")
 
 
+def latest_readings(readings: DataFrame, *columns: str) -> DataFrame:
+    """``lot_id, sensor_id`` and ``columns`` of the reading that arrived last, ties going
+    to the larger id. One hash aggregate, partial before its exchange, so resent copies
+    and the many rounds of a monitor lot shrink first; copies need not be removed."""
+    ordered = readings.withColumn("_order", arrival_order(F.col("loaded_at"), F.col("id")))
+    return ordered.groupBy("lot_id", "sensor_id").agg(*[F.max_by(c, "_order").alias(c) for c in columns])
+
+
 def lot_sensor_cells(readings: DataFrame) -> DataFrame:
     """``lot_id, sensor_id, n_rows, n_missing, n_values, sum_value``."""
     return readings.groupBy("lot_id", "sensor_id").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions import nan_to_null_col, padded_code
+from lotlens.operators.joins import join_lots
 from lotlens.sources.wide import LABEL, TIME_TEXT, sensor_columns, split_labels
 
 # Placeholder process steps and units, assigned to sensors by position in
@@ -163,11 +164,12 @@ def resolve_keys(long: DataFrame, lots: DataFrame, sensors: DataFrame) -> DataFr
     """Replaces ``lot_code`` and ``sensor_code`` by the dimensions' ids.
 
     Codes match exactly. An unknown code fails the job (``raise_error``), so
-    nothing is returned for a partially resolvable input.
+    nothing is returned for a partially resolvable input. A lot that owns many
+    readings is spread over tasks (``join_lots``).
     """
     lot_keys = lots.select("lot_code", "lot_id").dropDuplicates(["lot_code"])
     sensor_keys = sensors.select("sensor_code", "sensor_id")
-    joined = long.join(lot_keys, "lot_code", "left").join(sensor_keys, "sensor_code", "left")
+    joined = join_lots(long, lot_keys, how="left", key="lot_code").join(sensor_keys, "sensor_code", "left")
     lot_id = F.when(
         F.col("lot_id").isNull(),
         F.raise_error(F.concat(F.lit("unknown lot code: "), F.coalesce(F.col("lot_code"), F.lit("NULL")))),

@@ -1,12 +1,12 @@
 """Joining readings to the lot register without a hot task.
 
 One lot (a monitor lot measured over and over) can own a large share of the
-readings. A plain shuffle join on ``lot_id`` would send all of its readings
-to one task, so the join is split: lots with more than ``hot_rows`` readings
-are found with a partial count (one small row per lot), their few register
-rows are broadcast to the readings where they lie, and only the remaining
-lots take the shuffle join. The broadcast side holds at most
-``n_readings / hot_rows`` lots, so its size has a bound.
+readings. A plain shuffle join on the lot would send all of its readings
+to one task, so the join is split: the busiest lots are found with a partial
+count (one small row per lot), their few register rows are broadcast to the
+readings where they lie, and only the remaining lots take the shuffle join. At
+most ``MOST_BUSY`` lots are broadcast, however many readings there are; each
+of the others then has at most that fraction of all readings.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
+MOST_BUSY = 1000
 
 # The most rows a dimension-sized table may have to be broadcast to the
 # readings; beyond it the join is left to Spark's planner (a sort-merge join,
@@ -40,14 +41,14 @@ def join_lots(
     lots: DataFrame,
     hot_rows: int = DEFAULT_HOT_ROWS,
     how: str = "inner",
+    key: str = "lot_id",
 ) -> DataFrame:
-    """Join of readings with ``lots`` on ``lot_id`` (``inner``, ``left`` or
-    ``left_semi``), with hot lots split off and broadcast."""
-    per_lot = readings.groupBy("lot_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = per_lot.where(F.col("_n") > hot_rows).select("lot_id")
-    hot_lots = lots.join(F.broadcast(hot), "lot_id", "left_semi")
-    hot_part = readings.join(F.broadcast(hot), "lot_id", "left_semi").join(
-        F.broadcast(hot_lots), "lot_id", how
-    )
-    cold_part = readings.join(F.broadcast(hot), "lot_id", "left_anti").join(lots, "lot_id", how)
+    """Join of readings with ``lots`` on ``key`` (``inner``, ``left`` or
+    ``left_semi``), with lots of more than ``hot_rows`` readings split off and
+    broadcast, the busiest first."""
+    per_lot = readings.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = per_lot.where(F.col("_n") > hot_rows).orderBy(F.desc("_n"), key).limit(MOST_BUSY).select(key)
+    hot_lots = lots.join(F.broadcast(hot), key, "left_semi")
+    hot_part = readings.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_lots), key, how)
+    cold_part = readings.join(F.broadcast(hot), key, "left_anti").join(lots, key, how)
     return hot_part.unionByName(cold_part)

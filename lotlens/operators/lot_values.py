@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions import pct, r4
-from lotlens.operators.cells import sensor_null_rates
+from lotlens.operators.cells import latest_readings, sensor_null_rates
 from lotlens.sources.tables import readings_once
 
 #: Shares of a sensor's distinct values at which its ranking is cut into slices.
@@ -25,9 +25,8 @@ def lot_values(sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> Data
     to the larger id. If that one is NULL, NaN or infinite, the lot has no value
     of the sensor. ``readings`` may hold resent copies.
     """
-    latest = readings.groupBy("lot_id", "sensor_id").agg(F.max_by("value", F.struct("loaded_at", "id")).alias("value"))
     return (
-        latest.where(F.abs("value") < float("inf"))
+        latest_readings(readings, "value").where(F.abs("value") < float("inf"))
         .join(lots.select("lot_id", "pass_fail"), "lot_id")
         .join(sensors.select("sensor_id"), "sensor_id", "left_semi")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions import nan_to_null_col
+from lotlens.operators.cells import latest_readings
 from lotlens.operators.joins import join_lots
 
 SENSORS = "sensors"
@@ -66,6 +67,20 @@ def _rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
     )
 
 
+def broken_sensor_rules() -> Column:
+    """Whether a sensor lacks a required column or has too long a text."""
+    return _any_null(["sensor_id", "sensor_code", "sensor_name", "process_step"]) | _long_sensor_text()
+
+
+def broken_lot_rules() -> Column:
+    """Whether a lot lacks a required column, has too long a code or a wrong verdict."""
+    return _any_null(["lot_id", "lot_code", "measure_time", "pass_fail"]) | _longer("lot_code", 20) | ~F.col("pass_fail").isin(-1, 1)
+
+
+def _long_sensor_text() -> Column:
+    return _longer("sensor_code", 20) | _longer("unit", 20) | _longer("process_step", 50) | _longer("sensor_name", 100)
+
+
 def validate_constraints(sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> DataFrame:
     """``table_name, rule, violations`` for every rule, zero counts included.
 
@@ -94,10 +109,7 @@ def validate_constraints(sensors: DataFrame, lots: DataFrame, readings: DataFram
             SENSORS,
             {
                 "not_null": _any_null(["sensor_id", "sensor_code", "sensor_name", "process_step"]),
-                "length": _longer("sensor_code", 20)
-                | _longer("unit", 20)
-                | _longer("process_step", 50)
-                | _longer("sensor_name", 100),
+                "length": _long_sensor_text(),
             },
         ),
         _tag(_rows_with_repeated(lots, ["lot_id"]), LOTS, "pk_unique"),
@@ -124,8 +136,9 @@ def validate_constraints(sensors: DataFrame, lots: DataFrame, readings: DataFram
     return reduce(DataFrame.unionByName, checks)
 
 
-def quarantine_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame) -> DataFrame:
-    """Each distinct reading with ``quarantined`` and the first failing rule.
+def checked_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each distinct reading with ``copies``, the number of its stored rows, and
+    ``reason``, the first rule it breaks, or NULL.
 
     ``orphan_lot`` and ``orphan_sensor`` for unknown references, then
     ``duplicate_pair`` for every reading of a (lot, sensor) pair but the one
@@ -143,17 +156,16 @@ def quarantine_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame
     # (lot_id, sensor_id, id) keeps the same rows as on id, and leaves the
     # readings hash-partitioned on the key that the kept reading of each pair
     # is attached back on: that join shuffles only the one-row-per-pair side.
-    once = readings.dropDuplicates(["lot_id", "sensor_id", "id"]).withColumn(
-        "value", nan_to_null_col(F.col("value"))
+    columns = [F.first(c).alias(c) for c in ("value", "measure_time", "loaded_at")]
+    once = (
+        readings.groupBy("lot_id", "sensor_id", "id")
+        .agg(*columns, F.count(F.lit(1)).alias("copies"))
+        .withColumn("value", nan_to_null_col(F.col("value")))
     )
     # Whether a reading's lot and sensor are known depends on its pair alone,
     # so the kept reading of a pair can be chosen before those checks; a pair
     # with an unknown lot or sensor is reported as an orphan either way.
-    kept = (
-        once.groupBy("lot_id", "sensor_id")
-        .agg(F.max(F.struct("loaded_at", "id")).getField("id").alias("id"))
-        .withColumn("_kept", F.lit(True))
-    )
+    kept = latest_readings(once, "id").withColumn("_kept", F.lit(True))
     marked = once.join(kept, ["lot_id", "sensor_id", "id"], "left")
     seen_lots = once.groupBy("lot_id").agg(F.count(F.lit(1)).alias("_n")).select("lot_id")
     known_lots = seen_lots.join(lots.select("lot_id").distinct(), "lot_id", "left_semi").withColumn(
@@ -166,15 +178,14 @@ def quarantine_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame
         .when(F.col("_sensor_ok").isNull(), "orphan_sensor")
         .when(F.col("_kept").isNull(), "duplicate_pair")
     )
-    return flagged.select(
-        "id",
-        "lot_id",
-        "sensor_id",
-        "value",
-        "measure_time",
-        "loaded_at",
-        reason.isNotNull().alias("quarantined"),
-        reason.alias("reason"),
+    return flagged.select("id", "lot_id", "sensor_id", "value", "measure_time", "loaded_at", "copies", reason.alias("reason"))
+
+
+def quarantine_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each distinct reading with ``quarantined`` and the first failing rule; see
+    ``checked_readings``."""
+    return checked_readings(readings, sensors, lots).select(
+        "id", "lot_id", "sensor_id", "value", "measure_time", "loaded_at", F.col("reason").isNotNull().alias("quarantined"), "reason"
     )
 
 

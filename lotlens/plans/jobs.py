@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.operators import ingest, learn, lot_values, quality, sketches, trace, validate, yields
+from lotlens.operators import ingest, learn, lot_values, quality, sketches, trace, validate, wide_rows, yields
 from lotlens.operators import sensors as sensor_ops
-from lotlens.plans import dashboard, star, views
+from lotlens.plans import dashboard, feeds, star, views
 from lotlens.plans import tables as fact
 from lotlens.sources import csv_files, jdbc, wide, workspace
 from lotlens.sources import tables as t
@@ -359,6 +359,19 @@ def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
     return csv_files.read_exported_csv(spark, target, result.schema)
 
 
+def export_wide_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the lots as rows of equal width, as a table and as a CSV export."""
+    return star.publish_wide_table(
+        spark, _sensors(spark, root), t.lots_once(t.lot_register(spark, root)), t.sensor_readings(spark, root),
+        workspace.run_folder(spark, "export_wide_table"),
+    )
+
+
+def refresh_star_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+    target = workspace.run_folder(spark, "refresh_star_from_feeds")
+    return feeds.refresh_star(spark, _sensors(spark, root), t.lot_register(spark, root), t.sensor_readings(spark, root), target)
+
+
 def database_round_trip(spark: SparkSession, root: str) -> DataFrame:
     rows = t.readings_once(t.sensor_readings(spark, root)).select(
         "id", "lot_id", "sensor_id", "value", "measure_time", "loaded_at"
@@ -374,6 +387,10 @@ def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql("SELECT * FROM v_yield_by_day")
 
 
+def sensor_pair_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return wide_rows.sensor_pair_correlation(_sensors(spark, root), _lots(spark, root), t.sensor_readings(spark, root))
+
+
 # Sketches and learning ----------------------------------------------------
 
 

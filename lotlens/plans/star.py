@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from lotlens.functions import month_label
 from lotlens.operators import ingest
 from lotlens.operators.validate import validate_constraints
+from lotlens.operators.wide_rows import wide_lots
 from lotlens.sources import versioned as store
-from lotlens.sources.wide import sensor_columns, split_labels
+from lotlens.sources.wide import sensor_columns, split_labels, write_wide_csv
 
 SENSORS = "sensors"
 LOTS = "lots"
 READINGS = "readings"
+WIDE, WIDE_CSV = "wide_lots", "wide_lots_csv"
 
 
 class LoadRejected(ValueError):
@@ -78,7 +80,8 @@ def read_star(spark: SparkSession, root: str, table: str, with_month: bool = Fal
     return df
 
 
-def _check(spark: SparkSession, sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> DataFrame:
+def check_star(spark: SparkSession, sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> DataFrame:
+    """The constraint report; raises ``LoadRejected`` if any rule is broken."""
     report = validate_constraints(sensors, lots, readings)
     bad = report.where(F.col("violations") > 0).collect()
     if bad:
@@ -133,7 +136,7 @@ def load_wide_to_star(
         segment, {SENSORS: sensors, LOTS: lots, READINGS: readings}, shuffle_readings=False
     )
     written = {k: spark.read.parquet(v[0]) for k, v in paths.items()}
-    _check(spark, written[SENSORS], written[LOTS], written[READINGS].drop("month"))
+    check_star(spark, written[SENSORS], written[LOTS], written[READINGS].drop("month"))
     bounds = written[LOTS].agg(F.max("lot_id").alias("m")).collect()[0]["m"]
     store.publish(
         spark,
@@ -175,7 +178,7 @@ def append_wide_to_star(
     new_lots = spark.read.parquet(paths[LOTS][0])
     new_readings = spark.read.parquet(paths[READINGS][0]).drop("month")
     sensors = read_star(spark, root, SENSORS)
-    _check(spark, sensors, new_lots, new_readings)
+    check_star(spark, sensors, new_lots, new_readings)
     top = new_lots.agg(F.max("lot_id").alias("m")).collect()[0]["m"]
     tables = {
         SENSORS: m.tables[SENSORS],
@@ -204,6 +207,19 @@ def publish_star(
     return store.publish(spark, root, paths, properties)
 
 
+def publish_wide_table(spark: SparkSession, sensors: DataFrame, lots: DataFrame, readings: DataFrame, root: str) -> DataFrame:
+    """Publishes one row per lot with a value for every sensor, as a table and, in the
+    same version, as a CSV export. Returns the table."""
+    segment = store.new_segment(root)
+    lots = lots.select("lot_id", "lot_code", "measure_time", "pass_fail")
+    wide_lots(sensors, lots, readings).write.parquet(f"{segment}/{WIDE}")
+    # One code per registered sensor, for the header.
+    codes = [r.sensor_code for r in sensors.orderBy("sensor_id").select("sensor_code").collect()]
+    write_wide_csv(spark.read.parquet(f"{segment}/{WIDE}"), codes, f"{segment}/{WIDE_CSV}")
+    store.publish(spark, root, {name: [f"{segment}/{name}"] for name in (WIDE, WIDE_CSV)})
+    return store.read_published(spark, root, WIDE)
+
+
 def cascade_delete(
     spark: SparkSession,
     root: str,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions import nan_to_null_col
+from lotlens.operators.cells import latest_readings
 from lotlens.operators.validate import quarantine_readings
 from lotlens.plans.star import READINGS, read_star, write_segment
 from lotlens.sources import versioned as store
@@ -67,15 +68,8 @@ def publish_quarantine(
 
 def latest_per_pair(readings: DataFrame) -> DataFrame:
     """One reading per ``(lot_id, sensor_id)``: the latest ``loaded_at``, ties
-    to the larger id. One aggregate on the pair; partial aggregation folds the
-    monitor lot's rounds map-side."""
-    best = F.max_by(F.struct(*readings.columns), F.struct("loaded_at", "id"))
-    return (
-        readings.groupBy("lot_id", "sensor_id")
-        .agg(best.alias("r"))
-        .select("r.*")
-        .select("lot_id", "sensor_id", "id", "value", "measure_time", "loaded_at")
-    )
+    to the larger id."""
+    return latest_readings(readings, "id", "value", "measure_time", "loaded_at")
 
 
 def merge_readings(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:

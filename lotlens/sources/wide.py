@@ -147,6 +147,22 @@ def with_file_position(
     )
 
 
+def write_wide_csv(lots: DataFrame, sensor_codes: list[str], path: str, time_col: str = "Time", label_col: str = "Pass/Fail") -> None:
+    """Writes ``lots`` (``lot_id, measure_time, pass_fail, sensor_values``) as a headed CSV
+    export like those that ``read_wide_csv`` reads, in ``lot_id`` order over the files.
+
+    The header and the width come from ``sensor_codes``. Missing cells are empty, values
+    read back unchanged, and times are written to the second.
+    """
+    quoted = ['"' + c.replace('"', '""') + '"' if set(c) & set('",\r\n') else c for c in (time_col, *sensor_codes, label_col)]
+    cells = F.array_join(F.transform("sensor_values", lambda x: x.cast("string")), ",", "")
+    line = F.concat_ws(",", F.coalesce(F.date_format("measure_time", "yyyy-MM-dd HH:mm:ss"), F.lit("")), cells, F.coalesce(F.col("pass_fail").cast("string"), F.lit("")))
+    # A line is one text: hundreds of columns take long to plan. Control characters that
+    # no line holds keep the writer from quoting it.
+    sorted_lots = lots.repartitionByRange("lot_id").sortWithinPartitions("lot_id")
+    sorted_lots.select(line.alias(",".join(quoted))).write.options(header="true", sep="\x01", quote="\x02", escape="\x02").csv(path)
+
+
 def parse_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a timestamp without zone; NULL when the
     text does not have that form or names no real time. Built from its parts,
