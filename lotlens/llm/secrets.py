@@ -17,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.llm.columns import unused_name
+
 
 class Kind(NamedTuple):
     """``least``: characters that ``group`` of a match needs; ``role``: the part
@@ -46,6 +48,33 @@ BASE = tuple(k.name for k in KINDS if not k.weak)
 ROLES = ("secret", "id")
 #: Characters between parts of one credential.
 SCOPE = 200
+#: Items of a list that is appended to one by one. Every append copies the list, so long
+#: ones are put together from chunks.
+CHUNK = 256
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _states(items: Column, kind: str, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """From left to right, the state after each item: what ``step`` makes of the state
+    before it and the item."""
+
+    def chunk(items: Column, done: Column, n: Column) -> Column:
+        before = F.array(F.element_at(F.element_at(done, -1), -1))
+        states = F.aggregate(
+            F.slice(items, n * CHUNK + 1, CHUNK), before, lambda a, x: F.concat(a, F.array(step(F.element_at(a, -1), x))), lambda a: F.slice(a, 2, F.size(a))
+        )
+        return F.concat(done, F.array(states))
+
+    def every(items: Column) -> Column:
+        chunks = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / CHUNK).cast("int"))
+        first = F.array(F.array(start)).cast(f"array<array<{kind}>>")
+        return F.aggregate(chunks, first, lambda done, n: chunk(items, done, n), lambda done: F.flatten(F.slice(done, 2, F.size(done))))
+
+    return _bound(items, lambda x: F.when(F.size(x) > 0, every(x)).otherwise(F.array().cast(f"array<{kind}>")))
 
 
 def _found(text: Column, order: int, kind: Kind) -> Column:
@@ -56,34 +85,28 @@ def _found(text: Column, order: int, kind: Kind) -> Column:
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     lengths = F.transform(matches, lambda x: F.length(x))
     inner = F.transform(F.regexp_extract_all(text, pattern, F.lit(kind.group)), lambda x: F.length(x)) if kind.group else lengths
-    span = "array<struct<start:int,kind:int,end:int>>"
-    walked = F.aggregate(
-        F.arrays_zip(pieces.alias("gap"), lengths.alias("size"), inner.alias("inner")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("out")),
-        lambda a, x: F.struct(
-            (a["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
-            F.when(
-                x["inner"] >= kind.least,
-                F.concat(a["out"], F.array(F.struct((a["at"] + x["gap"]).alias("start"), F.lit(order).alias("kind"), (a["at"] + x["gap"] + x["size"]).alias("end")))),
-            ).otherwise(a["out"]).alias("out"),
-        ),
-        lambda a: a["out"],
-    )
-    return F.when(text.rlike(kind.pattern), walked).otherwise(F.array().cast(span))
+
+    def place(last: Column, x: Column) -> Column:
+        start = last["end"] + x["gap"]
+        # Behind the last match there is a piece, but no match.
+        return F.struct(start.alias("start"), (start + F.coalesce(x["size"], F.lit(0))).alias("end"), F.coalesce(x["inner"], F.lit(-1)).alias("inner"))
+
+    nowhere = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(0).alias("inner"))
+    zipped = F.arrays_zip(pieces.alias("gap"), lengths.alias("size"), inner.alias("inner"))
+    places = F.filter(_states(zipped, "struct<start:int,end:int,inner:int>", nowhere, place), lambda p: p["inner"] >= kind.least)
+    spans = F.transform(places, lambda p: F.struct(p["start"].alias("start"), F.lit(order).alias("kind"), p["end"].alias("end")))
+    return F.when(text.rlike(kind.pattern), spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int>>"))
 
 
 def _furthest(parts: Column, edge: str, best: Callable[..., Column], none: int) -> Column:
     """For each part and role, the best ``edge`` among that role's parts up to it."""
     nothing = F.struct(*[F.lit(none).alias(role) for role in ROLES])
+    kinds = {role: [n for n, k in enumerate(KINDS) if k.role == role] for role in ROLES}
 
-    def step(seen: Column, part: Column) -> Column:
-        last = F.element_at(seen, -1)
-        kinds = {role: [n for n, k in enumerate(KINDS) if k.role == role] for role in ROLES}
-        now = [F.when(part["kind"].isin(kinds[r]), best(last[r], part[edge])).otherwise(last[r]).alias(r) for r in ROLES]
-        return F.concat(seen, F.array(F.struct(*now)))
+    def step(last: Column, part: Column) -> Column:
+        return F.struct(*[F.when(part["kind"].isin(kinds[r]), best(last[r], part[edge])).otherwise(last[r]).alias(r) for r in ROLES])
 
-    start = F.array(nothing).cast(f"array<struct<{','.join(f'{r}:int' for r in ROLES)}>>")
-    return F.slice(F.aggregate(parts, start, step), 2, F.size(parts))
+    return _states(parts, f"struct<{','.join(f'{r}:int' for r in ROLES)}>", nothing, step)
 
 
 def _complete(parts: Column) -> Column:
@@ -127,20 +150,41 @@ def with_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
 
 def redacted(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mark``; overlapping
-    secrets by one. Other rows and columns stay as they are."""
-    text = F.col(text_col)
-    cut = F.aggregate(
-        "_secrets",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda a, s: F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"),
-            F.when((s["start"] < a["at"]), a["out"])
-            .otherwise(F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mark))).alias("out"),
-        ),
-        lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))),
-    )
-    scanned = with_secrets(docs, text_col, "_secrets")
-    return scanned.withColumn(text_col, F.when(F.size("_secrets") > 0, cut).otherwise(text)).select(*docs.columns)
+    secrets by one. Other rows and columns stay as they are, whatever their names."""
+    name, text = unused_name(docs, "secrets"), F.col(text_col)
+
+    def cut(spans: Column) -> Column:
+        """The text with marks, a chunk of secrets at a time: finding a place in a text
+        takes as long as the text before it."""
+
+        def from_to(low: Column, high: Column, source: Column = text) -> Column:
+            return F.substring(source, low + 1, high - low)
+
+        def before(n: Column) -> Column:
+            return F.coalesce(F.get(spans, n - 1)["reach"], F.lit(0))
+
+        def chunk(n: Column) -> Column:
+            own = F.slice(spans, n * CHUNK + 1, CHUNK)
+            start = before(n * CHUNK)
+
+            def marked(part: Column) -> Column:
+                return F.transform(
+                    own,
+                    lambda x, k: F.when(x["start"] >= before(n * CHUNK + k), F.concat(from_to(before(n * CHUNK + k) - start, x["start"] - start, part), F.lit(mark)))
+                    .otherwise(""),
+                )
+
+            return F.array_join(_bound(from_to(start, F.element_at(own, -1)["reach"]), marked), "")
+
+        chunks = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / CHUNK).cast("int"))
+        return F.concat(F.array_join(F.transform(chunks, chunk), ""), from_to(F.element_at(spans, -1)["reach"], F.length(text)))
+
+    def reach(last: Column, x: Column) -> Column:
+        return F.struct(x["start"].alias("start"), F.greatest(last["reach"], x["end"]).alias("reach"))
+
+    spans = _states(F.col(name), "struct<start:int,reach:int>", F.struct(F.lit(0).alias("start"), F.lit(0).alias("reach")), reach)
+    scanned = with_secrets(docs, text_col, name)
+    return scanned.withColumn(text_col, F.when(F.size(name) > 0, _bound(spans, cut)).otherwise(text)).select(*docs.columns)
 
 
 def _of_kinds(secrets: Column, *kinds: str) -> Column:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -143,6 +144,20 @@ def test_secrets(spark):
     assert clean[1] == ("é [secret]' token: abc [secret]",) and clean[6] == ("[secret] then [secret]",) and clean[3] == (None,)
 
 
+def test_texts_with_many_secrets(spark):
+    # Made-up hexadecimal strings and overlapping parts, more than fit into one chunk.
+    words = [["é" * (n % 5), f"{n:024x}", f"token={n:032x}"][n % 3] for n in range(3000)]
+    df = spark.createDataFrame([(1, " ".join(words), 5)], "doc_id long, text string, secrets int")
+    expected = " ".join([w, "[secret]", "[secret]"][n % 3] for n, w in enumerate(words))
+    assert redacted(df).collect() == [(1, expected, 5)]
+    report = secret_report(df).first()
+    assert (report.n_assign, report.n_hex) == (1000, 2000)
+    started = time.monotonic()
+    many = spark.createDataFrame([(1, "0123456789abcdef0123456789abcdef " * 100_000)], "doc_id long, text string")
+    assert secret_report(many).first().n_hex == 100_000 and redacted(many).first().text == "[secret] " * 100_000
+    assert time.monotonic() - started < 60
+
+
 def test_weak_parts_need_their_complement_nearby(spark):
     # Credentials made up for the test, at random distances from each other.
     draw = random.Random(4)
