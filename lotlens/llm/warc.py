@@ -194,7 +194,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("part", "block"))).alias("parts"), F.max("total").alias("total"),
         *[F.min_by(c, "part").alias(c) for c in ("type", "uri", "refers_to")],
     )
-    block = F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["block"]))
+    # Joined as texts, in one go; their bytes stay as they are.
+    block = F.array_join(F.transform("parts", lambda p: p["block"].cast("string")), "").cast("binary")
     whole = parts.withColumn("block", block).withColumn(
         "block", F.when((F.octet_length("block") == F.col("total")) & (F.element_at("parts", -1)["part"] == F.size("parts")), F.col("block"))
         .otherwise(F.raise_error(F.concat(F.lit("segments don't add up: "), "origin"))),
