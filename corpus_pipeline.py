@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm.benchmark_overlap import without_benchmark
+from lotlens.llm.columns import unused_name
 from lotlens.llm.ngram_join import ngram_groups
 from lotlens.llm.quality import good_documents, train_quality, with_statistics
 from lotlens.llm.secrets import redacted
@@ -26,9 +27,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    first = ngram_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of each group of near copies keep the first document in the table's order. Ids may
+    be NULL or repeated: rows are told apart by their place. Blank texts all stay."""
+    row = unused_name(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    first = ngram_groups(numbered, id_col=row).filter(F.col(row) == F.col("component_id")).select(row)
+    return numbered.join(first, row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
