@@ -52,13 +52,19 @@ def _manifest_dir(root: str) -> str:
     return f"{root.rstrip('/')}/_manifests"
 
 
+def manifests(spark: SparkSession, root: str) -> DataFrame:
+    """One row per published version under ``root``: the history of the tables."""
+    try:
+        return spark.read.schema(_MANIFEST_SCHEMA).json(_manifest_dir(root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _MANIFEST_SCHEMA)
+
+
 def latest_manifest(spark: SparkSession, root: str) -> Manifest | None:
     """The newest published manifest under ``root``, or None."""
-    try:
-        df = spark.read.schema(_MANIFEST_SCHEMA).json(_manifest_dir(root))
-    except AnalysisException:
-        return None
-    rows = df.orderBy(F.desc("version"), F.desc("published_at")).limit(1).collect()
+    rows = manifests(spark, root).orderBy(F.desc("version"), F.desc("published_at")).limit(1).collect()
     if not rows:
         return None
     row = rows[0]

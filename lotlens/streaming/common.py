@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,20 +31,25 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 
 def replace_rows(
-    spark: SparkSession, updates: DataFrame, root: str, table: str, keys: list[str]
+    spark: SparkSession, updates: DataFrame, root: str, table: str, keys: list[str],
+    derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> None:
     """Publishes ``table`` with the rows of ``updates`` replacing those with
-    the same ``keys``. Used for small result tables (one row per day or per
-    sensor) that a stream keeps current."""
+    the same ``keys``, and the tables ``derived`` from it, as one version. Used for
+    small result tables (one row per day or per sensor) that a stream keeps current."""
+    updates = updates.persist()  # a micro-batch, read twice
     m = versioned.latest_manifest(spark, root)
     if m is not None and table in m.tables:
         current = versioned.read_published(spark, root, table)
         merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     else:
         merged = updates
-    path = f"{versioned.new_segment(root)}/{table}"
-    merged.write.parquet(path)
-    versioned.publish(spark, root, {table: [path]})
+    segment = versioned.new_segment(root)
+    merged.write.parquet(f"{segment}/{table}")
+    updates.unpersist()
+    for name, derive in (derived or {}).items():
+        derive(spark.read.parquet(f"{segment}/{table}")).write.parquet(f"{segment}/{name}")
+    versioned.publish(spark, root, {name: [f"{segment}/{name}"] for name in (table, *(derived or {}))})
 
 
 def read_result(spark: SparkSession, root: str, table: str) -> DataFrame:

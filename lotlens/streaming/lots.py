@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import calendar_date, pct
 from lotlens.operators import yields
-from lotlens.sources import versioned
 from lotlens.sources.tables import LOT_REGISTER_SCHEMA
 from lotlens.streaming.common import (
     first_copies,
@@ -62,16 +61,8 @@ def track_daily_yield(
     counts = _daily_counts(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(spark, batch, target, DAILY_COUNTS, ["measure_date"])
-        if excursions:
-            daily = versioned.read_published(spark, target, DAILY_COUNTS)
-            flagged = _excursions_from_daily(daily, window, drop)
-            m = versioned.latest_manifest(spark, target)
-            path = f"{versioned.new_segment(target)}/{EXCURSIONS}"
-            flagged.write.parquet(path)
-            tables = dict(m.tables)
-            tables[EXCURSIONS] = [path]
-            versioned.publish(spark, target, tables)
+        derived = {EXCURSIONS: lambda daily: _excursions_from_daily(daily, window, drop)} if excursions else {}
+        replace_rows(spark, batch, target, DAILY_COUNTS, ["measure_date"], derived)
 
     query = (
         counts.writeStream.outputMode("update")

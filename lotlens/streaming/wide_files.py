@@ -4,10 +4,10 @@ The file source hands each micro-batch the next landed file(s), in order
 of arrival; ``foreachBatch`` appends each file to the published star as
 ``append_wide_to_star`` does (numbering its lots after all earlier ones,
 validated, published all or nothing). Each file is re-read on its own, with
-its own schema, so its row order and sensor count are its own. The manifest
-records the files each append came from: a batch replayed after a stop finds
-its files already published and skips them, so no file is loaded twice and
-none is skipped. A file whose sensor count differs from the star's is
+its own schema, so its row order and sensor count are its own. Every manifest
+records the file its append came from: a batch replayed after a stop finds
+which of its files any version already holds and skips them, so no file is
+loaded twice and none is skipped. A file whose sensor count differs from the star's is
 rejected, recorded under ``_rejected`` and the stream goes on.
 """
 
@@ -27,11 +27,12 @@ from lotlens.streaming.common import run
 SOURCE_FILES = "source_files"
 
 
-def _published_files(spark: SparkSession, root: str) -> set[str]:
-    m = versioned.latest_manifest(spark, root)
-    if m is None:
-        return set()
-    return set(json.loads(m.properties.get(SOURCE_FILES, "[]")))
+def _published_files(spark: SparkSession, root: str, paths: list[str]) -> set[str]:
+    """Which of ``paths`` any version was appended from. The manifests of all versions
+    together are the ledger of loaded files, so it never has to be rewritten."""
+    sources = F.from_json(F.col("properties")[SOURCE_FILES], "array<string>")
+    loaded = versioned.manifests(spark, root).select(F.explode(sources).alias("path"))
+    return {r.path for r in loaded.where(F.col("path").isin(paths)).distinct().collect()}
 
 
 def append_landed_files(
@@ -53,7 +54,7 @@ def append_landed_files(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         paths = sorted({r["path"] for r in batch.distinct().collect()})
-        done = _published_files(spark, root)
+        done = _published_files(spark, root, paths)
         for path in paths:
             if path in done:
                 continue

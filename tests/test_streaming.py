@@ -9,9 +9,12 @@ import time
 
 from pyspark.sql import functions as F
 
+from lotlens.plans import star
 from lotlens.sources import tables as t
+from lotlens.sources import versioned
 from lotlens.streaming import lots as lot_streams
 from lotlens.streaming import readings as reading_streams
+from lotlens.streaming import wide_files
 
 T0 = dt.datetime(2024, 5, 1, 8, 0, 0)
 
@@ -83,3 +86,26 @@ def test_sensor_null_counts_count_resent_ids_once(spark, scratch):
     reading_streams.track_sensor_null_counts(spark, os.path.join(scratch, "landing"), sensors, out, ck, 1)
     got = sorted(tuple(r) for r in reading_streams.read_sensor_null_counts(spark, out).collect())
     assert got == [("S001", "Etching", 2, 1, 50.0), ("S002", "CVD", 1, 1, 100.0)]
+
+
+def test_a_replayed_batch_of_several_files_loads_each_once(spark, scratch):
+    fields = "time_text string, s001 double, s002 double, pass_fail int"
+    for index in range(3):
+        _land(spark, [(f"2024-05-0{index + 1} 08:00:00", float(index), None, -1)] * (index + 1), fields, scratch, index)
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "star")
+    wide_files.append_landed_files(spark, landing, root, os.path.join(scratch, "ck1"), 2)
+    # Without its checkpoint the stream hands over every file again.
+    wide_files.append_landed_files(spark, landing, root, os.path.join(scratch, "ck2"), 3)
+    lots = star.read_star(spark, root, star.LOTS).groupBy(F.dayofmonth("measure_time")).count().collect()
+    assert sorted(map(tuple, lots)) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_excursions_are_published_with_the_counts_they_follow_from(spark, scratch):
+    day = dt.datetime(2024, 5, 1, 9, 0, 0)
+    for index in range(2):
+        lots = [(10 * index + n, f"L{index}{n}", day + dt.timedelta(days=index), -1, day) for n in range(3)]
+        _land(spark, lots, t.LOT_REGISTER_SCHEMA, scratch, index)
+    out = os.path.join(scratch, "out")
+    lot_streams.track_daily_yield(spark, os.path.join(scratch, "landing"), out, os.path.join(scratch, "ck"), 1, excursions=True)
+    versions = versioned.manifests(spark, out).collect()
+    assert len(versions) == 2 and all({*v.tables} == {lot_streams.DAILY_COUNTS, lot_streams.EXCURSIONS} for v in versions)
