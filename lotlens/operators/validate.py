@@ -102,6 +102,22 @@ def validate_constraints(sensors: DataFrame, lots: DataFrame, readings: DataFram
     per_lot = pairs.groupBy("lot_id").agg(F.sum("n").alias("n")).unionByName(null_lot)
     per_sensor = pairs.groupBy("sensor_id").agg(F.sum("n").alias("n")).unionByName(null_sensor)
     checks = [
+        *_dimension_checks(sensors, lots),
+        _tag(_rows_with_repeated(readings, ["id"]), SENSOR_DATA, "pk_unique"),
+        _tag(pair_dups, SENSOR_DATA, "pair_unique"),
+        _rules(
+            readings,
+            SENSOR_DATA,
+            {"not_null": _any_null(["id", "lot_id", "sensor_id", "measure_time"])},
+        ),
+        _tag(_orphans_of_counts(per_lot, lots, "lot_id"), SENSOR_DATA, "fk_lot"),
+        _tag(_orphans_of_counts(per_sensor, sensors, "sensor_id"), SENSOR_DATA, "fk_sensor"),
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
+def _dimension_checks(sensors: DataFrame, lots: DataFrame) -> list[DataFrame]:
+    return [
         _tag(_rows_with_repeated(sensors, ["sensor_id"]), SENSORS, "pk_unique"),
         _tag(_rows_with_repeated(sensors, ["sensor_code"]), SENSORS, "code_unique"),
         _rules(
@@ -123,15 +139,43 @@ def validate_constraints(sensors: DataFrame, lots: DataFrame, readings: DataFram
                 "label_domain": F.col("pass_fail").isNotNull() & ~F.col("pass_fail").isin(-1, 1),
             },
         ),
-        _tag(_rows_with_repeated(readings, ["id"]), SENSOR_DATA, "pk_unique"),
-        _tag(pair_dups, SENSOR_DATA, "pair_unique"),
-        _rules(
-            readings,
-            SENSOR_DATA,
-            {"not_null": _any_null(["id", "lot_id", "sensor_id", "measure_time"])},
-        ),
-        _tag(_orphans_of_counts(per_lot, lots, "lot_id"), SENSOR_DATA, "fk_lot"),
-        _tag(_orphans_of_counts(per_sensor, sensors, "sensor_id"), SENSOR_DATA, "fk_sensor"),
+    ]
+
+
+def validate_numbered(
+    sensors: DataFrame, lots: DataFrame, readings: DataFrame, n_sensors: int, first_lot: int, last_lot: int
+) -> DataFrame:
+    """``table_name, rule, violations`` like ``validate_constraints``, for a load that
+    numbers sensors from 1 and lots from ``first_lot``, without gaps.
+
+    The numbers prove in one pass what otherwise takes shuffles of all readings: a
+    reference is known if it lies in the range, and if every reading's id follows from
+    its lot and sensor, ids are unique when pairs are. Pairs are compared as bits, 64
+    sensors of a lot in one number, put together where the readings are read.
+    """
+    lot, sensor = F.col("lot_id"), F.col("sensor_id")
+
+    def broken(rule: Column) -> Column:
+        return F.count_if(~F.coalesce(rule, F.lit(False)))
+
+    bits = readings.groupBy("lot_id", F.expr("sensor_id div 64").alias("word")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.bit_or(F.expr("shiftleft(1L, sensor_id % 64)")).alias("seen"),
+        F.count_if(_any_null(["id", "lot_id", "sensor_id", "measure_time"])).alias("not_null"),
+        broken(F.col("id") == (lot - 1) * n_sensors + sensor).alias("id_of_pair"),
+        broken(lot.between(first_lot, last_lot)).alias("fk_lot"),
+        broken(sensor.between(1, n_sensors)).alias("fk_sensor"),
+    )
+    repeats = F.col("rows") - F.coalesce(F.bit_count("seen"), F.lit(0))
+    rules = {"pair_unique": repeats} | {c: F.col(c) for c in ("not_null", "id_of_pair", "fk_lot", "fk_sensor")}
+    counts = bits.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(rule) for rule, c in rules.items()])
+    stacked = F.stack(F.lit(len(rules)), *[x for rule in rules for x in (F.lit(rule), F.col(rule))])
+    checks = [
+        *_dimension_checks(sensors, lots),
+        _rules(lots, LOTS, {"numbered": ~lot.between(first_lot, last_lot)}),
+        # Sensors that were deleted since the star's first load leave gaps, too.
+        _tag(sensors.agg((n_sensors - F.count_if(sensor.between(1, n_sensors))).alias("violations")), SENSORS, "numbered"),
+        counts.select(stacked.alias("rule", "violations")).select(F.lit(SENSOR_DATA).alias("table_name"), "rule", "violations"),
     ]
     return reduce(DataFrame.unionByName, checks)
 

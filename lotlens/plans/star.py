@@ -2,8 +2,8 @@
 readings out, published together as one version (see ``lotlens.sources.versioned``).
 
 Each run computes the three tables once, writes them into a new, unlisted
-segment, validates the written tables with ``validate_constraints`` (cheap
-columnar scans instead of recomputing the unpivot), and only then writes the
+segment, validates the written tables with ``check_load`` (a columnar scan instead of
+recomputing the unpivot), and only then writes the
 manifest that publishes them. A failed check, an error or a stop anywhere
 before the manifest leaves the published star as it was.
 
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import month_label
 from lotlens.operators import ingest
-from lotlens.operators.validate import validate_constraints
+from lotlens.operators.validate import validate_constraints, validate_numbered
 from lotlens.operators.wide_rows import wide_lots
+from lotlens.plans import months
 from lotlens.sources import versioned as store
 from lotlens.sources.wide import sensor_columns, split_labels, write_wide_csv
 
@@ -61,11 +62,13 @@ def write_segment(
     """Writes the given tables into ``segment``; readings by month."""
     paths = {}
     for name, df in tables.items():
-        path = f"{segment}/{name}"
+        path = store.table_folder(segment, name)
         if name == READINGS:
-            readings_layout(df, shuffle_readings).write.mode("errorifexists").partitionBy(
-                "month"
-            ).parquet(path)
+            rows = readings_layout(df, shuffle_readings)
+            rows.write.mode("errorifexists").partitionBy("month").parquet(path)
+            if df.sparkSession.read.schema(rows.schema).parquet(path).isEmpty():
+                # No rows make no month folder; a file without rows keeps the columns.
+                df.limit(0).write.parquet(f"{path}/month={months.NO_MONTH}")
         else:
             df.write.mode("errorifexists").parquet(path)
         paths[name] = [path]
@@ -83,11 +86,23 @@ def read_star(spark: SparkSession, root: str, table: str, with_month: bool = Fal
 def check_star(spark: SparkSession, sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> DataFrame:
     """The constraint report; raises ``LoadRejected`` if any rule is broken."""
     report = validate_constraints(sensors, lots, readings)
+    _reject_if_broken(report)
+    return report
+
+
+def check_load(sensors: DataFrame, lots: DataFrame, readings: DataFrame, n_sensors: int, first_lot: int = 1) -> int:
+    """Checks a wide export's written tables in one pass over the readings; raises
+    ``LoadRejected`` if any rule is broken. Returns the last ``lot_id``."""
+    last_lot = first_lot + lots.count() - 1
+    _reject_if_broken(validate_numbered(sensors, lots, readings, n_sensors, first_lot, last_lot))
+    return last_lot
+
+
+def _reject_if_broken(report: DataFrame) -> None:
     bad = report.where(F.col("violations") > 0).collect()
     if bad:
         detail = ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in bad)
         raise LoadRejected(f"load rejected, nothing published: {detail}")
-    return report
 
 
 def row_count_audit(tables: dict[str, DataFrame], expected: dict[str, int] | None = None) -> DataFrame:
@@ -136,14 +151,8 @@ def load_wide_to_star(
         segment, {SENSORS: sensors, LOTS: lots, READINGS: readings}, shuffle_readings=False
     )
     written = {k: spark.read.parquet(v[0]) for k, v in paths.items()}
-    check_star(spark, written[SENSORS], written[LOTS], written[READINGS].drop("month"))
-    bounds = written[LOTS].agg(F.max("lot_id").alias("m")).collect()[0]["m"]
-    store.publish(
-        spark,
-        root,
-        paths,
-        {**(properties or {}), "n_sensors": n, "max_lot_id": int(bounds or 0)},
-    )
+    last = check_load(written[SENSORS], written[LOTS], written[READINGS], n)
+    store.publish(spark, root, paths, {**(properties or {}), "n_sensors": n, "max_lot_id": last})
     return read_star(spark, root, READINGS)
 
 
@@ -176,21 +185,14 @@ def append_wide_to_star(
     segment = store.new_segment(root)
     paths = write_segment(segment, {LOTS: lots, READINGS: readings}, shuffle_readings=False)
     new_lots = spark.read.parquet(paths[LOTS][0])
-    new_readings = spark.read.parquet(paths[READINGS][0]).drop("month")
-    sensors = read_star(spark, root, SENSORS)
-    check_star(spark, sensors, new_lots, new_readings)
-    top = new_lots.agg(F.max("lot_id").alias("m")).collect()[0]["m"]
+    new_readings = spark.read.parquet(paths[READINGS][0])
+    last = check_load(read_star(spark, root, SENSORS), new_lots, new_readings, n, first)
     tables = {
         SENSORS: m.tables[SENSORS],
         LOTS: m.tables[LOTS] + paths[LOTS],
         READINGS: m.tables[READINGS] + paths[READINGS],
     }
-    store.publish(
-        spark,
-        root,
-        tables,
-        {**(properties or {}), "n_sensors": n, "max_lot_id": int(top or first - 1)},
-    )
+    store.publish(spark, root, tables, {**(properties or {}), "n_sensors": n, "max_lot_id": last})
     return read_star(spark, root, READINGS)
 
 
@@ -228,28 +230,29 @@ def cascade_delete(
 ) -> DataFrame:
     """Removes lots and sensors and all their readings, and republishes the
     three tables together as one new version. Absent ids are ignored; every
-    other row stays as stored. Returns the remaining readings."""
+    other row stays as stored. Returns the remaining readings.
+
+    Only months that hold a removed reading are written anew, and of the lots and
+    sensors only the table that loses rows.
+    """
     m = store.latest_manifest(spark, root)
     if m is None:
         raise FileNotFoundError(f"no published star under {root}")
-    sensors = read_star(spark, root, SENSORS)
-    lots = read_star(spark, root, LOTS)
-    readings = read_star(spark, root, READINGS)
-    lot_set = spark.createDataFrame([(int(x),) for x in (lot_ids or [])], "lot_id long")
-    sensor_set = spark.createDataFrame([(int(x),) for x in (sensor_ids or [])], "sensor_id int")
-    kept_lots = lots.join(F.broadcast(lot_set), "lot_id", "left_anti")
-    kept_sensors = sensors.join(F.broadcast(sensor_set), "sensor_id", "left_anti")
-    kept_readings = readings.join(F.broadcast(lot_set), "lot_id", "left_anti").join(
-        F.broadcast(sensor_set), "sensor_id", "left_anti"
-    )
-    publish_star(
-        spark,
-        root,
-        kept_sensors.select(*sensors.columns),
-        kept_lots.select(*lots.columns),
-        kept_readings.select(*readings.columns),
-        m.properties,
-    )
+    removed = {LOTS: F.col("lot_id").isin(lot_ids or []), SENSORS: F.col("sensor_id").isin(sensor_ids or [])}
+    segment = store.new_segment(root)
+    tables = dict(m.tables)
+    for name, ids in ((LOTS, lot_ids), (SENSORS, sensor_ids)):
+        if ids:
+            kept = read_star(spark, root, name).where(~F.coalesce(removed[name], F.lit(False)))
+            tables |= write_segment(segment, {name: kept})
+    gone = removed[LOTS] | removed[SENSORS]
+    stored = months.stored_rows(spark, m.tables[READINGS])
+    touched = months.folders(root, stored.where(gone))
+    if touched:
+        kept = months.stored_rows(spark, sorted(touched)).drop(*months.PLACE).where(~F.coalesce(gone, F.lit(False)))
+        others = sorted(set(months.folders(root, stored)) - set(touched))
+        tables[READINGS] = others + write_segment(segment, {READINGS: kept})[READINGS]
+    store.publish(spark, root, tables, m.properties)
     return read_star(spark, root, READINGS)
 
 

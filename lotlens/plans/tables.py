@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions import nan_to_null_col
+from lotlens.functions import month_label, nan_to_null_col
 from lotlens.operators.cells import latest_readings
 from lotlens.operators.validate import quarantine_readings
+from lotlens.plans import months
 from lotlens.plans.star import READINGS, read_star, write_segment
 from lotlens.sources import versioned as store
 
@@ -78,19 +79,31 @@ def merge_readings(spark: SparkSession, batch: DataFrame, root: str) -> DataFram
     For each ``(lot_id, sensor_id)`` the target keeps the reading with the
     latest ``loaded_at`` (ties to the larger id): a newer arrival replaces the
     stored row, an older one is ignored. NaN is stored as NULL; orphans are
-    kept. The merged table is published as a new version, so the result does
-    not depend on how the input was cut into batches.
+    kept. Each merge is a new version, and the result does not depend on how the
+    input was cut into batches.
+
+    Rewritten are only the months that the batch brings readings for and those
+    that hold a reading of the same lot and sensor. So every month lies in one folder,
+    however many batches were merged.
     """
-    batch = batch.withColumn("value", nan_to_null_col(F.col("value"))).select(
-        "lot_id", "sensor_id", "id", "value", "measure_time", "loaded_at"
-    )
-    current = None
-    if store.latest_manifest(spark, root) is not None:
-        current = read_star(spark, root, READINGS).select(*batch.columns)
-    combined = batch if current is None else current.unionByName(batch)
-    merged = latest_per_pair(combined)
+    batch = batch.withColumn("value", nan_to_null_col(F.col("value")))
+    arriving = latest_per_pair(batch).persist()  # read four times
+    m = store.latest_manifest(spark, root)
+    untouched: list[str] = []
+    merged = arriving
+    if m is not None:
+        stored = months.stored_rows(spark, m.tables[READINGS])
+        pair = [stored[c].eqNullSafe(arriving[c]) for c in ("lot_id", "sensor_id")]
+        holding = months.folders(root, stored.join(arriving, pair, "left_semi"))
+        brought = {r.month for r in arriving.select(month_label(F.col("measure_time")).alias("month")).distinct().collect()}
+        places = months.folders(root, stored)
+        touched = sorted(path for path, month in places.items() if month in brought or path in holding)
+        untouched = sorted(set(places) - set(touched))
+        if touched:
+            merged = latest_per_pair(months.stored_rows(spark, touched).select(*arriving.columns).unionByName(arriving))
     paths = write_segment(store.new_segment(root), {READINGS: merged})
-    store.publish(spark, root, paths)
+    store.publish(spark, root, {READINGS: untouched + paths[READINGS]})
+    arriving.unpersist()
     return read_star(spark, root, READINGS)
 
 

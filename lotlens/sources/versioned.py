@@ -3,8 +3,10 @@
 Spark has no multi-table transaction, so a publication is made visible by a
 manifest written last:
 
-``root/segments/<segment>/<table>/``
+``root/segments/segment=<id>/``
     data written by one run; a segment is never modified after it is written.
+    Tables that grow or change in parts lie in ``table=<name>`` folders, so one scan
+    reads all of a table's segments, however many there are.
 ``root/_manifests/version=<n>/attempt=<id>/``
     one JSON row naming, per table, the segments that make up version ``n``.
 
@@ -12,7 +14,8 @@ Readers resolve the newest manifest and read only the segments it lists. A
 run that stops before its manifest is written leaves an unlisted segment that
 no reader sees; a rerun writes a fresh segment and a new manifest. Appending
 lists the earlier segments plus a new one, so earlier data is never
-rewritten. Replaced versions and unlisted segments are left in place for a
+rewritten. A version may also list single partition folders of a segment, so a change
+rewrites only the partitions that it touches (``lotlens.plans.months``). Replaced versions and unlisted segments are left in place for a
 retention job; nothing here deletes files.
 
 Manifest files are committed by Spark's output committer, so a manifest
@@ -25,6 +28,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +82,16 @@ def latest_manifest(spark: SparkSession, root: str) -> Manifest | None:
 def new_segment(root: str) -> str:
     """A fresh folder for one run's data, unique across runs."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{root.rstrip('/')}/segments/{stamp}-{uuid.uuid4().hex[:12]}"
+    return segment_folder(root, f"{stamp}-{uuid.uuid4().hex[:12]}")
+
+
+def segment_folder(root: str, segment: str) -> str:
+    return f"{root.rstrip('/')}/segments/segment={segment}"
+
+
+def table_folder(segment: str, table: str) -> str:
+    """Where a segment keeps its part of a table that grows or changes in parts."""
+    return f"{segment}/table={table}"
 
 
 def publish(
@@ -106,6 +119,16 @@ def publish(
     return Manifest(version, dict(tables), dict(properties or {}))
 
 
+def read_folders(spark: SparkSession, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """The rows of the listed folders. Those made by ``table_folder`` share one scan
+    and keep ``segment`` and ``table`` as partition columns."""
+    bases: dict[str, list[str]] = {}
+    for path in paths:
+        bases.setdefault(path.split("/segment=")[0] if "/table=" in path else path, []).append(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reduce(DataFrame.unionByName, [reader.option("basePath", base).parquet(*some) for base, some in bases.items()])
+
+
 def read_published(
     spark: SparkSession, root: str, table: str, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -113,12 +136,5 @@ def read_published(
     m = latest_manifest(spark, root)
     if m is None or table not in m.tables:
         raise FileNotFoundError(f"no published table {table!r} under {root}")
-    paths = m.tables[table]
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    frames = [reader.parquet(p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    rows = read_folders(spark, m.tables[table], schema)
+    return rows.drop("segment", "table") if "/table=" in m.tables[table][0] else rows

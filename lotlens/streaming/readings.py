@@ -1,25 +1,73 @@
 """The readings feed as a stream: exactly-once ingest and per-sensor
-missing-reading counts."""
+missing-reading counts.
+
+The stored table itself tells which readings are known: each micro-batch looks its ids
+up in the months it brings readings for. So the streams keep no state, however long they
+run, and a copy is recognised however late it is resent. A batch that is repeated after a
+stop finds its readings stored and adds nothing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions import nan_to_null_col, pct
+from lotlens.functions import month_label, nan_to_null_col, pct
+from lotlens.plans import months
+from lotlens.plans.star import READINGS, read_star, write_segment
+from lotlens.sources import versioned
 from lotlens.sources.tables import SENSOR_READINGS_SCHEMA
-from lotlens.streaming.common import (
-    first_copies,
-    missing,
-    read_result,
-    read_stream,
-    replace_rows,
-    run,
-)
+from lotlens.streaming.common import missing, read_result, read_stream, run
 
 NULL_COUNTS = "sensor_null_counts"
 
 
+def _unseen(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
+    """One row for each reading id of ``batch`` that the table under ``root`` lacks."""
+    once = batch.dropDuplicates(["id"]).withColumn("value", nan_to_null_col(F.col("value")))
+    m = versioned.latest_manifest(spark, root)
+    if m is None:
+        return once
+    # Copies of a reading share its measure_time and so its month.
+    brought = [r.month for r in batch.select(month_label(F.col("measure_time")).alias("month")).distinct().collect()]
+    month = F.coalesce(F.col("month"), F.lit(months.NO_MONTH))
+    stored = months.stored_rows(spark, m.tables[READINGS]).where(month.isin([b or months.NO_MONTH for b in brought]))
+    # The months' ids meet the few of the batch first, so they need no shuffle.
+    seen = stored.select("id").join(batch.select("id").distinct(), "id", "left_semi")
+    return once.join(seen, "id", "left_anti")
+
+
+def _append_stream(
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None,
+    derive: Callable[[DataFrame, str], dict[str, list[str]]] | None = None,
+) -> None:
+    """Appends new readings to ``target``, batch by batch. ``derive`` takes them and the
+    segment and writes tables that are published with them, as one version."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read three times
+        m = versioned.latest_manifest(spark, target)
+        segment = versioned.new_segment(target)
+        paths = write_segment(segment, {READINGS: _unseen(spark, batch, target)})
+        batch.unpersist()
+        new = spark.read.parquet(*paths[READINGS])
+        if m is not None and new.isEmpty():
+            return
+        tables = {READINGS: (m.tables[READINGS] if m else []) + paths[READINGS]}
+        versioned.publish(spark, target, tables | (derive(new, segment) if derive else {}))
+
+    query = (
+        read_stream(spark, source, SENSOR_READINGS_SCHEMA, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run(query)
+
+
 def ingest_readings(
     spark: SparkSession,
     source: str,
@@ -29,29 +77,18 @@ def ingest_readings(
 ) -> None:
     """Appends each reading id of the feed to ``target`` exactly once.
 
-    Resent copies are dropped by id across batches and restarts (the
-    checkpoint keeps all ids seen); rows are kept however late they arrive. NaN is stored
-    as NULL. The file sink commits each batch atomically, so readers of
-    ``target`` see only committed batches. Runs until the folder is drained.
+    Resent copies are dropped across batches and restarts; rows are kept however late
+    they arrive. NaN is stored as NULL. Each batch is one version, so readers see only
+    whole batches. Runs until the folder is drained.
     """
-    stream = read_stream(spark, source, SENSOR_READINGS_SCHEMA, max_files_per_trigger)
-    rows = first_copies(stream, "id").withColumn(
-        "value", nan_to_null_col(F.col("value"))
-    )
-    query = (
-        rows.writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run(query)
+    _append_stream(spark, source, target, checkpoint, max_files_per_trigger)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The ingested readings (only committed batches)."""
-    return spark.read.schema(SENSOR_READINGS_SCHEMA).parquet(target)
+    if versioned.latest_manifest(spark, target) is None:
+        return spark.createDataFrame([], SENSOR_READINGS_SCHEMA)
+    return read_star(spark, target, READINGS).select(*SENSOR_READINGS_SCHEMA.names)
 
 
 def track_sensor_null_counts(
@@ -62,34 +99,25 @@ def track_sensor_null_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keeps per-sensor reading and missing counts current as the feed arrives.
+    """Ingests the feed into ``target`` like ``ingest_readings`` and keeps per-sensor
+    reading and missing counts current, in the same version as the readings counted.
 
-    A resent id counts once; readings of sensors absent from ``sensors`` (a
-    static table) are ignored. The running counts live in the aggregation
-    state; each batch replaces the changed sensors' rows in the output table.
+    Readings of sensors absent from ``sensors`` (a static table) are not counted.
     """
-    stream = read_stream(spark, source, SENSOR_READINGS_SCHEMA, max_files_per_trigger)
-    counts = (
-        first_copies(stream, "id")
-        .join(sensors.select("sensor_id", "sensor_code", "process_step"), "sensor_id", "inner")
-        .groupBy("sensor_id", "sensor_code", "process_step")
-        .agg(
-            F.count(F.lit(1)).alias("n_readings"),
-            F.count_if(missing()).alias("n_missing"),
-        )
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(spark, batch, target, NULL_COUNTS, ["sensor_id"])
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run(query)
+    known = sensors.select("sensor_id", "sensor_code", "process_step")
+
+    def count(new: DataFrame, segment: str) -> dict[str, list[str]]:
+        counts = new.groupBy("sensor_id").agg(
+            F.count(F.lit(1)).alias("n_readings"), F.count_if(missing()).alias("n_missing")
+        ).join(known, "sensor_id")
+        if versioned.latest_manifest(spark, target) is not None:
+            counts = counts.unionByName(read_result(spark, target, NULL_COUNTS))
+        path = f"{segment}/{NULL_COUNTS}"
+        keys = ("sensor_id", "sensor_code", "process_step")
+        counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("n_readings", "n_missing")]).write.parquet(path)
+        return {NULL_COUNTS: [path]}
+
+    _append_stream(spark, source, target, checkpoint, max_files_per_trigger, count)
 
 
 def read_sensor_null_counts(spark: SparkSession, target: str) -> DataFrame:
