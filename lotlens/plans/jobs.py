@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.operators import ingest, learn, lot_values, quality, sketches, trace, validate, wide_rows, yields
+from lotlens.operators import ingest, learn, lot_values, quality, selection, sketches, timelines, trace, validate, wide_rows, yields
 from lotlens.operators import sensors as sensor_ops
 from lotlens.plans import dashboard, feeds, star, views
 from lotlens.plans import tables as fact
@@ -391,6 +391,18 @@ def sensor_pair_correlation(spark: SparkSession, root: str) -> DataFrame:
     return wide_rows.sensor_pair_correlation(_sensors(spark, root), _lots(spark, root), t.sensor_readings(spark, root))
 
 
+def sensor_dead_periods(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.sensor_dead_periods(_sensors(spark, root), _readings(spark, root), min_readings=10)
+
+
+def sensor_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.sensor_level_shifts(_sensors(spark, root), _readings(spark, root))
+
+
+def select_prediction_sensors(spark: SparkSession, root: str) -> DataFrame:
+    return selection.select_prediction_sensors(_sensors(spark, root), _lots(spark, root), t.sensor_readings(spark, root))
+
+
 # Sketches and learning ----------------------------------------------------
 
 

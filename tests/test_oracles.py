@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from lotlens.operators import ingest, lot_values, quality, sensors, trace, validate, wide_rows, yields
+from lotlens.operators import ingest, lot_values, quality, sensors, timelines, trace, validate, wide_rows, yields
 from lotlens.plans import dashboard, feeds, jobs, star
 from lotlens.plans import tables as fact
 from lotlens.streaming import readings as reading_streams
@@ -58,6 +58,7 @@ PAIRS = {
     "export_wide_table": (jobs.export_wide_table, wide_rows.EXPORT_WIDE_TABLE_SQL),
     "refresh_star_from_feeds": (jobs.refresh_star_from_feeds, feeds.REFRESH_STAR_SQL),
     "sensor_pair_correlation": (jobs.sensor_pair_correlation, wide_rows.SENSOR_PAIR_CORRELATION_SQL),
+    "sensor_dead_periods": (jobs.sensor_dead_periods, timelines.SENSOR_DEAD_PERIODS_SQL),
     "build_sensors": (jobs.build_sensors, ingest.BUILD_SENSORS_SQL),
     "build_lots": (jobs.build_lots, star.BUILD_LOTS_SQL),
     "wide_to_long": (jobs.wide_to_long, star.WIDE_TO_LONG_SQL),
