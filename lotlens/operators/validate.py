@@ -151,8 +151,10 @@ def validate_numbered(
     The numbers prove in one pass what otherwise takes shuffles of all readings: a
     reference is known if it lies in the range, and if every reading's id follows from
     its lot and sensor, ids are unique when pairs are. Pairs are compared as bits, 64
-    sensors of a lot in one number, put together where the readings are read.
+    sensors of a lot in one number, put together where the readings are read. Readings
+    without an ``id`` are known by their pair.
     """
+    has_id = "id" in readings.columns
     lot, sensor = F.col("lot_id"), F.col("sensor_id")
 
     def broken(rule: Column) -> Column:
@@ -161,8 +163,8 @@ def validate_numbered(
     bits = readings.groupBy("lot_id", F.expr("sensor_id div 64").alias("word")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.bit_or(F.expr("shiftleft(1L, sensor_id % 64)")).alias("seen"),
-        F.count_if(_any_null(["id", "lot_id", "sensor_id", "measure_time"])).alias("not_null"),
-        broken(F.col("id") == (lot - 1) * n_sensors + sensor).alias("id_of_pair"),
+        F.count_if(_any_null([*(["id"] if has_id else []), "lot_id", "sensor_id", "measure_time"])).alias("not_null"),
+        broken(F.col("id") == (lot - 1) * n_sensors + sensor if has_id else F.lit(True)).alias("id_of_pair"),
         broken(lot.between(first_lot, last_lot)).alias("fk_lot"),
         broken(sensor.between(1, n_sensors)).alias("fk_sensor"),
     )
