@@ -73,30 +73,30 @@ def sensor_level_shifts(sensors: DataFrame, readings: DataFrame, least_percent:
         values.groupBy("sensor_id").agg(F.avg("value").alias("mean"), F.min("value").alias("low"), F.max("value").alias("high"))
         .where("low < high").join(sensors.select(*_SENSOR), "sensor_id")
     )
-    # Values are taken from their mean, so that squares keep their precision.
+    # Deviations x are taken from the mean, so that their squares keep their precision.
     moments = (
         values.join(means.select("sensor_id", "mean"), "sensor_id").withColumn("x", F.col("value") - F.col("mean"))
-        .groupBy("sensor_id", "measure_time").agg(F.count("*").alias("n"), F.sum("x").alias("x"), F.sum(F.col("x") * F.col("x")).alias("xx"))
+        .groupBy("sensor_id", "measure_time").agg(F.count("*").alias("n"), F.sum("value").alias("v"), F.sum("x").alias("x"), F.sum(F.col("x") * F.col("x")).alias("xx"))
         .withColumn("day", _day())
     )
     earlier = Window.partitionBy("sensor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("sensor_id")
-    days = moments.groupBy("sensor_id", "day").agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx")]).select(
+    days = moments.groupBy("sensor_id", "day").agg(*[F.sum(c).alias(c) for c in ("n", "v", "x", "xx")]).select(
         "sensor_id", "day",
-        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_earlier") for c in ("n", "x")],
-        *[F.sum(c).over(whole).alias(f"{c}_all") for c in ("n", "x", "xx")],
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_earlier") for c in ("n", "v", "x")],
+        *[F.sum(c).over(whole).alias(f"{c}_all") for c in ("n", "v", "x", "xx")],
     )
     in_day = Window.partitionBy("sensor_id", "day").orderBy("measure_time").rowsBetween(Window.unboundedPreceding, -1)
-    sums = [F.coalesce(F.sum(c).over(in_day), F.lit(0)).alias(f"{c}_today") for c in ("n", "x")]
+    sums = [F.coalesce(F.sum(c).over(in_day), F.lit(0)).alias(f"{c}_today") for c in ("n", "v", "x")]
     splits = moments.select("sensor_id", "day", "measure_time", *sums).join(days, ["sensor_id", "day"])
-    n, x = F.col("n_earlier") + F.col("n_today"), F.col("x_earlier") + F.col("x_today")
+    n, v, x = (F.col(f"{c}_earlier") + F.col(f"{c}_today") for c in ("n", "v", "x"))
     n_after, x_after, common = F.col("n_all") - n, F.col("x_all") - x, F.col("x_all") * F.col("x_all") / F.col("n_all")
     explained = (x * x / n + x_after * x_after / n_after - common) / (F.col("xx_all") - common)
     # Later moments have smaller numbers, so the largest entry is the earliest of the best.
     until = F.timestamp_diff("MICROSECOND", F.col("measure_time"), F.lit("1970-01-01").cast("timestamp_ntz"))
     best = F.struct(
         F.round(explained.cast("decimal(38,12)"), 6).cast("double").alias("explained"), until.alias("until"),
-        "measure_time", n.alias("n_before"), n_after.alias("n_after"), (x / n).alias("x_before"), (x_after / n_after).alias("x_after"),
+        "measure_time", n.alias("n_before"), n_after.alias("n_after"), (v / n).alias("mean_before"), ((F.col("v_all") - v) / n_after).alias("mean_after"),
     )
     enough = (n > 0) & (100 * n >= least_percent * F.col("n_all")) & (100 * n_after >= least_percent * F.col("n_all"))
     return (
@@ -105,8 +105,7 @@ def sensor_level_shifts(sensors: DataFrame, readings: DataFrame, least_percent:
         .join(means, "sensor_id")
         .select(
             *_SENSOR, F.col("best.measure_time").alias("shift_time"), "best.n_before", "best.n_after",
-            (F.col("mean") + F.col("best.x_before")).alias("mean_before"), (F.col("mean") + F.col("best.x_after")).alias("mean_after"),
-            "best.explained",
+            "best.mean_before", "best.mean_after", "best.explained",
         )
     )
 
@@ -130,15 +129,15 @@ FROM g JOIN sensor_master USING (sensor_id) GROUP BY sensor_id, sensor_code, pro
 SENSOR_LEVEL_SHIFTS_SQL = f"""
 WITH {_READINGS},
 v AS (SELECT * FROM r WHERE isfinite(value)),
-t AS (SELECT sensor_id, count(*) AS n, avg(value) AS mean, var_pop(value) * count(*) AS spread
+t AS (SELECT sensor_id, count(*) AS n, sum(value) AS total, avg(value) AS mean, var_pop(value) * count(*) AS spread
       FROM v GROUP BY sensor_id HAVING min(value) < max(value)),
-m AS (SELECT sensor_id, measure_time, count(*) AS k, sum(value - mean) AS x FROM v JOIN t USING (sensor_id) GROUP BY ALL),
-b AS (SELECT sensor_id, measure_time, sum(k) OVER w AS k, sum(x) OVER w AS x FROM m
+m AS (SELECT sensor_id, measure_time, count(*) AS k, sum(value) AS s, sum(value - mean) AS x FROM v JOIN t USING (sensor_id) GROUP BY ALL),
+b AS (SELECT sensor_id, measure_time, sum(k) OVER w AS k, sum(s) OVER w AS s, sum(x) OVER w AS x FROM m
       WINDOW w AS (PARTITION BY sensor_id ORDER BY measure_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 e AS (SELECT *, round(CAST((x * x / k + x * x / (n - k)) / spread AS DECIMAL(38, 12)), 6)::DOUBLE AS explained
       FROM b JOIN t USING (sensor_id) WHERE k > 0 AND 20 * k >= n AND 20 * (n - k) >= n)
 SELECT sensor_id, sensor_code, process_step, measure_time AS shift_time, CAST(k AS BIGINT) AS n_before, CAST(n - k AS BIGINT) AS n_after,
-       mean + x / k AS mean_before, mean - x / (n - k) AS mean_after, explained
+       s / k AS mean_before, (total - s) / (n - k) AS mean_after, explained
 FROM e JOIN sensor_master USING (sensor_id)
 QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY explained DESC, measure_time) = 1
 """
