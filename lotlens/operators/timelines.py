@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.operators.joins import broadcast_if_bounded
+
 _SENSOR = ("sensor_id", "sensor_code", "process_step")
 
 
@@ -69,23 +71,32 @@ def sensor_level_shifts(sensors: DataFrame, readings: DataFrame, least_percent:
     missing and infinite values are left out.
     """
     values = readings.where(F.abs("value") < float("inf")).select("sensor_id", "measure_time", "value")
+    # Values of a single moment can't be split. Asking for the moments here also lets Spark
+    # remove copies once for both passes, as both need the same columns.
     means = (
-        values.groupBy("sensor_id").agg(F.avg("value").alias("mean"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .where("low < high").join(sensors.select(*_SENSOR), "sensor_id")
+        values.groupBy("sensor_id").agg(
+            F.avg("value").alias("mean"), F.min("value").alias("low"), F.max("value").alias("high"),
+            F.min("measure_time").alias("first"), F.max("measure_time").alias("last"),
+        )
+        .where("low < high AND first < last").join(sensors.select(*_SENSOR), "sensor_id")
     )
     # Deviations x are taken from the mean, so that their squares keep their precision.
+    # The values are dealt out by sensor and day once, for the days' sums and the splits. A
+    # day that is never NULL keeps Spark from filtering, and so shuffling, each use apart.
+    day = F.coalesce(_day(), F.lit("0001-01-01").cast("date"))
     moments = (
-        values.join(means.select("sensor_id", "mean"), "sensor_id").withColumn("x", F.col("value") - F.col("mean"))
-        .groupBy("sensor_id", "measure_time").agg(F.count("*").alias("n"), F.sum("value").alias("v"), F.sum("x").alias("x"), F.sum(F.col("x") * F.col("x")).alias("xx"))
-        .withColumn("day", _day())
+        values.withColumn("day", day).repartition("sensor_id", "day")
+        .join(broadcast_if_bounded(means.select("sensor_id", "mean"), sensors), "sensor_id").withColumn("x", F.col("value") - F.col("mean"))
+        .groupBy("sensor_id", "day", "measure_time").agg(F.count("*").alias("n"), F.sum("value").alias("v"), F.sum("x").alias("x"), F.sum(F.col("x") * F.col("x")).alias("xx"))
     )
     earlier = Window.partitionBy("sensor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("sensor_id")
+    # One row per sensor and day goes to where the day's values are.
     days = moments.groupBy("sensor_id", "day").agg(*[F.sum(c).alias(c) for c in ("n", "v", "x", "xx")]).select(
         "sensor_id", "day",
         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_earlier") for c in ("n", "v", "x")],
         *[F.sum(c).over(whole).alias(f"{c}_all") for c in ("n", "v", "x", "xx")],
-    )
+    ).repartition("sensor_id", "day")
     in_day = Window.partitionBy("sensor_id", "day").orderBy("measure_time").rowsBetween(Window.unboundedPreceding, -1)
     sums = [F.coalesce(F.sum(c).over(in_day), F.lit(0)).alias(f"{c}_today") for c in ("n", "v", "x")]
     splits = moments.select("sensor_id", "day", "measure_time", *sums).join(days, ["sensor_id", "day"])

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from lotlens.operators import timelines
 from lotlens.plans import jobs
-from lotlens.sources.tables import SENSOR_READINGS_SCHEMA
+from lotlens.sources.tables import SENSOR_READINGS_SCHEMA, readings_once
 
 from tests.conftest import duck_for, sample
 
@@ -47,3 +48,14 @@ def test_level_shift_is_where_the_level_changes(spark):
     assert (row.shift_time, row.n_before, row.n_after) == (dt.datetime(2024, 1, 4, 0, 1), 11, 9)
     assert (row.mean_before, row.mean_after, row.explained) == (pytest.approx(1.0), pytest.approx(3.0), 1.0)
     assert timelines.sensor_level_shifts(*_sensor(spark, [2.0] * 9)).isEmpty()
+
+
+def test_level_shifts_shuffle_the_readings_twice(spark, scratch):
+    sensors, readings = _sensor(spark, [1.0] * 11 + [3.0] * 9)
+    readings.write.parquet(f"{scratch}/readings")
+    shifts = timelines.sensor_level_shifts(sensors, readings_once(spark.read.parquet(f"{scratch}/readings")))
+    shifts.collect()
+    plan = shifts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Once to remove copies, once by sensor and day; the days' sums are joined the same way.
+    assert len(re.findall(r"- Exchange hashpartitioning\(lot_id", plan)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(sensor_id#\d+, day#\d+, \d+\), REPARTITION_BY_COL", plan)) == 2
