@@ -50,7 +50,8 @@ def _append_stream(
         batch = batch.persist()  # read three times
         m = versioned.latest_manifest(spark, target)
         segment = versioned.new_segment(target)
-        paths = write_segment(segment, {READINGS: _unseen(spark, batch, target)})
+        # Finding copies deals the readings out already; each task writes its own by month.
+        paths = write_segment(segment, {READINGS: _unseen(spark, batch, target)}, shuffle_readings=False)
         batch.unpersist()
         new = spark.read.parquet(*paths[READINGS])
         if m is not None and new.isEmpty():

@@ -54,6 +54,22 @@ def test_ingest_is_exactly_once_across_a_restart(spark, scratch):
     assert got == [(1, 1.0), (2, None), (3, None), (4, 7.0)]
 
 
+def test_new_readings_are_not_shuffled_again_for_their_layout(spark, scratch, monkeypatch):
+    plans, layout = [], star.readings_layout
+
+    def observed(*args):
+        rows = layout(*args)
+        plans.append(rows._jdf.queryExecution().toString())
+        return rows
+
+    monkeypatch.setattr(star, "readings_layout", observed)
+    _land(spark, [_reading(1, 10, 1, 1.0), _reading(2, 10, 2, 2.0)], t.SENSOR_READINGS_SCHEMA, scratch, 0)
+    out = os.path.join(scratch, "out")
+    reading_streams.ingest_readings(spark, os.path.join(scratch, "landing"), out, os.path.join(scratch, "ck"))
+    assert reading_streams.read_ingested(spark, out).count() == 2
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0]
+
+
 def test_daily_yield_updates_a_day_when_a_late_lot_arrives(spark, scratch):
     schema = t.LOT_REGISTER_SCHEMA
     day = dt.datetime(2024, 5, 1, 9, 0, 0)
