@@ -11,16 +11,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions import nan_to_null_col
-from lotlens.operators.cells import latest_readings
-from lotlens.operators.joins import join_lots
+from lotlens.operators.joins import broadcast_if_bounded
 
 SENSORS = "sensors"
 LOTS = "lots"
 SENSOR_DATA = "sensor_data"
+#: Parts that a lot's readings are dealt to, by sensor.
+LOT_PARTS = 64
 
 
 def _rows_with_repeated(df: DataFrame, keys: list[str]) -> Column:
@@ -116,6 +117,35 @@ def validate_constraints(sensors: DataFrame, lots: DataFrame, readings: DataFram
     return reduce(DataFrame.unionByName, checks)
 
 
+def constraints_hold(sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> bool:
+    """Whether ``validate_constraints`` would count no violation at all.
+
+    Keys are compared as bits, 64 neighbours in one number, put together where the readings
+    are read: a key repeats if its word has more rows than bits.
+    """
+    required = _any_null(["id", "lot_id", "sensor_id", "measure_time"])
+
+    def packed(key: str, *others: str) -> DataFrame:
+        bit = F.expr(f"shiftleft(1L, cast(pmod({key}, 64) as int))")
+        return readings.groupBy(*others, F.expr(f"{key} div 64").alias("word")).agg(
+            F.count(F.lit(1)).alias("n"), F.bit_or(bit).alias("seen"), F.count_if(required).alias("incomplete")
+        )
+
+    def faults(words: DataFrame) -> DataFrame:
+        faulty = (F.col("incomplete") > 0) | (F.col("n") > F.coalesce(F.bit_count("seen"), F.lit(0)))
+        return words.agg(F.count_if(faulty).cast("long").alias("violations"))
+
+    pairs = packed("sensor_id", "lot_id")
+    per_lot = pairs.groupBy("lot_id").agg(F.sum("n").alias("n"))
+    per_sensor = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"))
+    checks = [
+        *(check.select("violations") for check in _dimension_checks(sensors, lots)),
+        faults(packed("id")), faults(pairs),
+        _orphans_of_counts(per_lot, lots, "lot_id"), _orphans_of_counts(per_sensor, sensors, "sensor_id"),
+    ]
+    return reduce(DataFrame.unionByName, checks).where("violations > 0").isEmpty()
+
+
 def _dimension_checks(sensors: DataFrame, lots: DataFrame) -> list[DataFrame]:
     return [
         _tag(_rows_with_repeated(sensors, ["sensor_id"]), SENSORS, "pk_unique"),
@@ -182,55 +212,46 @@ def validate_numbered(
     return reduce(DataFrame.unionByName, checks)
 
 
-def checked_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame) -> DataFrame:
-    """Each distinct reading with ``copies``, the number of its stored rows, and
-    ``reason``, the first rule it breaks, or NULL.
+def judged_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each stored row of ``readings`` with ``repeated``, whether it is a copy beyond the
+    first of its reading, and ``reason``, the first rule that the reading breaks, or NULL.
 
     ``orphan_lot`` and ``orphan_sensor`` for unknown references, then
     ``duplicate_pair`` for every reading of a (lot, sensor) pair but the one
     kept: the latest ``loaded_at``, ties to the larger id. Missing values are
     valid.
 
-    No step joins the readings on a key that one lot or pair could dominate:
-    lot membership comes from per-lot counts joined to the register and then
-    attached with busy lots broadcast (``join_lots``); sensor membership from
-    the small sensor dimension; the kept reading of each pair from a partial
-    aggregate, attached back on ``(lot_id, sensor_id, id)``, which the
-    reading id makes unique.
+    The readings are shuffled once. They meet the lots where their pairs are sorted, a
+    lot's sensors dealt to ``LOT_PARTS`` parts, so that no task gets all of a busy lot.
     """
-    # Copies of a reading repeat every column, so deduplicating on
-    # (lot_id, sensor_id, id) keeps the same rows as on id, and leaves the
-    # readings hash-partitioned on the key that the kept reading of each pair
-    # is attached back on: that join shuffles only the one-row-per-pair side.
-    columns = [F.first(c).alias(c) for c in ("value", "measure_time", "loaded_at")]
-    once = (
-        readings.groupBy("lot_id", "sensor_id", "id")
-        .agg(*columns, F.count(F.lit(1)).alias("copies"))
-        .withColumn("value", nan_to_null_col(F.col("value")))
-    )
-    # Whether a reading's lot and sensor are known depends on its pair alone,
-    # so the kept reading of a pair can be chosen before those checks; a pair
-    # with an unknown lot or sensor is reported as an orphan either way.
-    kept = latest_readings(once, "id").withColumn("_kept", F.lit(True))
-    marked = once.join(kept, ["lot_id", "sensor_id", "id"], "left")
-    seen_lots = once.groupBy("lot_id").agg(F.count(F.lit(1)).alias("_n")).select("lot_id")
-    known_lots = seen_lots.join(lots.select("lot_id").distinct(), "lot_id", "left_semi").withColumn(
-        "_lot_ok", F.lit(True)
-    )
+    # Neighbouring sensors stay together, which keeps written files small.
+    part = F.coalesce(F.expr(f"cast(pmod(sensor_id div 8, {LOT_PARTS}) as int)"), F.lit(0))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LOT_PARTS - 1)))
+    known_lots = lots.select("lot_id").distinct().select("lot_id", parts.alias("_part"), F.lit(True).alias("_lot_ok"))
     sensor_ids = sensors.select("sensor_id").distinct().withColumn("_sensor_ok", F.lit(True))
-    flagged = join_lots(marked, known_lots, how="left").join(sensor_ids, "sensor_id", "left")
+    flagged = (
+        readings.withColumn("_part", part)
+        .join(known_lots.hint("shuffle_hash"), ["lot_id", "_part"], "left")
+        .join(broadcast_if_bounded(sensor_ids, sensors), "sensor_id", "left")
+    )
+    # Copies of a reading repeat every column, so they lie side by side.
+    latest_first = Window.partitionBy("lot_id", "_part", "sensor_id").orderBy(F.desc("loaded_at"), F.desc("id"))
+    placed = flagged.withColumn("_place", F.rank().over(latest_first)).withColumn("_row", F.row_number().over(latest_first))
     reason = (
         F.when(F.col("_lot_ok").isNull(), "orphan_lot")
         .when(F.col("_sensor_ok").isNull(), "orphan_sensor")
-        .when(F.col("_kept").isNull(), "duplicate_pair")
+        .when((F.col("_place") > 1) | F.col("loaded_at").isNull(), "duplicate_pair")
+    )
+    return placed.select(
+        "id", "lot_id", "sensor_id", nan_to_null_col(F.col("value")).alias("value"), "measure_time", "loaded_at",
+        (F.col("_row") > F.col("_place")).alias("repeated"), reason.alias("reason"),
     )
-    return flagged.select("id", "lot_id", "sensor_id", "value", "measure_time", "loaded_at", "copies", reason.alias("reason"))
 
 
 def quarantine_readings(readings: DataFrame, sensors: DataFrame, lots: DataFrame) -> DataFrame:
     """Each distinct reading with ``quarantined`` and the first failing rule; see
-    ``checked_readings``."""
-    return checked_readings(readings, sensors, lots).select(
+    ``judged_readings``."""
+    return judged_readings(readings, sensors, lots).where(~F.col("repeated")).select(
         "id", "lot_id", "sensor_id", "value", "measure_time", "loaded_at", F.col("reason").isNotNull().alias("quarantined"), "reason"
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lotlens.functions import month_label
 from lotlens.operators import yields
 from lotlens.operators.sensors import sensor_stats
-from lotlens.operators.validate import broken_lot_rules, broken_sensor_rules, checked_readings
+from lotlens.operators.validate import broken_lot_rules, broken_sensor_rules, judged_readings
 from lotlens.plans import star
 from lotlens.sources import versioned as store
 
@@ -52,6 +52,16 @@ def _held_back(judged: DataFrame) -> DataFrame:
     return rows.drop("copies", "outcome").select("*", "_held.outcome", "_held.n_rows").drop("_held")
 
 
+def _held_back_readings(stored: DataFrame) -> DataFrame:
+    """Readings that aren't loaded, like ``_held_back``: ``stored`` has a row for each copy."""
+    rows = stored.where(F.col("table") != star.READINGS).withColumnRenamed("table", "outcome")
+    key = ("lot_id", "sensor_id", "id")
+    others = [F.first(c).alias(c) for c in rows.columns if c not in key]
+    repeated = rows.where("outcome = 'repeated'").groupBy(*key).agg(*others, F.count(F.lit(1)).alias("n_rows"))
+    once = rows.where("outcome <> 'repeated'").withColumn("n_rows", F.lit(1).cast("long"))
+    return once.unionByName(repeated).select(*[c for c in rows.columns if c != "outcome"], "outcome", "n_rows")
+
+
 def refresh_star(spark: SparkSession, sensor_feed: DataFrame, lot_feed: DataFrame, reading_feed: DataFrame, root: str) -> DataFrame:
     """Publishes a new version under ``root`` and returns ``table_name, outcome, n_rows``,
     a row for each of ``OUTCOMES``.
@@ -73,15 +83,22 @@ def refresh_star(spark: SparkSession, sensor_feed: DataFrame, lot_feed: DataFram
         star.LOTS: written(_judged(lot_feed, "lot_id", "lot_code", broken_lot_rules()), "judged_lots"),
     }
     sensors, lots = (judged[n].where(F.col("outcome") == LOADED).drop("copies", "outcome") for n in (star.SENSORS, star.LOTS))
-    reason = F.coalesce(*[F.when(F.col("reason") == k, v) for k, v in _REASONS.items()], F.lit(LOADED))
-    checked = checked_readings(reading_feed, sensors, lots).withColumn("outcome", reason).drop("reason")
-    # The expensive checks run once: what they find is stored by month and outcome.
-    checked = checked.withColumn("month", month_label(F.col("measure_time"))).repartitionByRange("month", "lot_id", "id")
-    judged["sensor_data"] = written(checked.sortWithinPartitions("month", "lot_id", "id"), "judged_readings", "outcome", "month")
-    readings = judged["sensor_data"].where(F.col("outcome") == LOADED).drop("copies", "outcome", "month")
-
-    paths = star.write_segment(segment, {star.SENSORS: sensors, star.LOTS: lots, star.READINGS: readings}, shuffle_readings=False)
+    # Readings are judged once and stored by outcome and month: the loaded ones are the star's.
+    reason = F.coalesce(*[F.when(F.col("reason") == k, v) for k, v in _REASONS.items()], F.lit(star.READINGS))
+    rows = judged_readings(reading_feed, sensors, lots).select(
+        *reading_feed.columns, F.when(F.col("repeated"), "repeated").otherwise(reason).alias("table"), month_label(F.col("measure_time")).alias("month")
+    )
+    readings_segment = store.new_segment(root)
+    rows.sortWithinPartitions("table", "month", "lot_id", "id").write.partitionBy("table", "month").parquet(readings_segment)
+    stored = spark.read.schema(rows.schema).parquet(readings_segment)
+
+    paths = star.write_segment(segment, {star.SENSORS: sensors, star.LOTS: lots})
+    if stored.where(F.col("table") == star.READINGS).isEmpty():
+        paths |= star.write_segment(segment, {star.READINGS: reading_feed.limit(0)})
+    else:
+        paths[star.READINGS] = [store.table_folder(readings_segment, star.READINGS)]
     held = {name: written(_held_back(df), HELD_BACK[name]) for name, df in judged.items()}
+    held["sensor_data"] = written(_held_back_readings(stored), HELD_BACK["sensor_data"])
     loaded = {name: spark.read.parquet(path[0]) for name, path in paths.items()}
     star.check_star(spark, loaded[star.SENSORS], loaded[star.LOTS], loaded[star.READINGS].drop("month"))
     written(yields.daily_yield(loaded[star.LOTS]), DAILY_YIELD)

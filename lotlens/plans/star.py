@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import month_label
 from lotlens.operators import ingest
-from lotlens.operators.validate import validate_constraints, validate_numbered
+from lotlens.operators.validate import constraints_hold, validate_constraints, validate_numbered
 from lotlens.operators.wide_rows import wide_lots
 from lotlens.plans import months
 from lotlens.sources import versioned as store
@@ -86,7 +86,9 @@ def read_star(spark: SparkSession, root: str, table: str, with_month: bool = Fal
 def check_star(spark: SparkSession, sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> DataFrame:
     """The constraint report; raises ``LoadRejected`` if any rule is broken."""
     report = validate_constraints(sensors, lots, readings)
-    _reject_if_broken(report)
+    # Counting violations shuffles all readings, so it is left to stars that have some.
+    if not constraints_hold(sensors, lots, readings):
+        _reject_if_broken(report)
     return report
 
 

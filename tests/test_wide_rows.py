@@ -3,11 +3,13 @@ from feeds. Readings here are made up for the tests."""
 
 from __future__ import annotations
 
+import glob
 import math
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from lotlens.operators.cells import latest_readings
@@ -104,6 +106,9 @@ def test_refresh_accounts_for_every_row_and_publishes_all_at_once(spark, scratch
     held = store.read_published(spark, scratch, "held_back_readings")
     loaded = star.read_star(spark, scratch, star.READINGS)
     assert held.agg(F.sum("n_rows")).first()[0] + loaded.count() == readings.count()
+    # Every row of the feed is stored in one month folder, once.
+    by_month = glob.glob(f"{scratch}/segments/**/month=*/*.parquet", recursive=True)
+    assert sum(parquet.read_metadata(path).num_rows for path in by_month) == readings.count()
     assert loaded.columns == readings.columns and loaded.where("isnan(value)").count() == 0
     assert store.read_published(spark, scratch, feeds.DAILY_YIELD).count() == loaded.sparkSession.read.parquet(*manifest.tables["lots"]).select(F.to_date("measure_time")).distinct().count()
 
@@ -119,3 +124,14 @@ def test_a_lot_without_verdict_waits_in_the_held_back_rows(spark, scratch):
         ("sensor_data", "repeated"): 4, ("sensor_data", "no_lot"): 2, ("sensor_data", "no_sensor"): 1, ("sensor_data", "loaded"): 1,
     }
     assert len(got) == 10
+
+
+def test_a_refresh_without_loadable_readings_publishes_an_empty_table(spark, scratch):
+    sensors = spark.createDataFrame([(1, "S001", "one", "CVD", None, None)], t.SENSOR_MASTER_SCHEMA)
+    lots = spark.createDataFrame([(1, "A", DAY, -1, DAY)], t.LOT_REGISTER_SCHEMA)
+    readings = spark.createDataFrame(reading_rows({(2, 1): 1.0}) * 3, t.SENSOR_READINGS_SCHEMA)
+    got = {r.outcome: r.n_rows for r in feeds.refresh_star(spark, sensors, lots, readings, scratch).collect() if r.table_name == "sensor_data"}
+    assert got == {"repeated": 2, "no_lot": 1, "no_sensor": 0, "superseded": 0, "loaded": 0}
+    assert star.read_star(spark, scratch, star.READINGS).count() == 0
+    held = store.read_published(spark, scratch, "held_back_readings").collect()
+    assert sorted((r.outcome, r.id, r.n_rows) for r in held) == [("no_lot", 1, 1), ("repeated", 1, 2)]
