@@ -42,9 +42,8 @@ def publish_quarantine(
         "kind", F.when(F.col("quarantined"), F.lit(QUARANTINE)).otherwise(F.lit(READINGS))
     )
     segment = store.new_segment(root)
-    checked.drop("quarantined").write.mode("errorifexists").partitionBy("kind").parquet(
-        f"{segment}/checked"
-    )
+    ordered = checked.drop("quarantined").sortWithinPartitions("kind", "lot_id", "id")
+    ordered.write.mode("errorifexists").partitionBy("kind").parquet(f"{segment}/checked")
     kinds = {
         r["kind"]
         for r in spark.read.parquet(f"{segment}/checked").select("kind").distinct().collect()
