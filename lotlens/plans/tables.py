@@ -7,11 +7,11 @@ one for readers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions import month_label, nan_to_null_col
-from lotlens.operators.cells import latest_readings
+from lotlens.operators.joins import broadcast_if_bounded
 from lotlens.operators.validate import quarantine_readings
 from lotlens.plans import months
 from lotlens.plans.star import READINGS, read_star, write_segment
@@ -68,8 +68,26 @@ def publish_quarantine(
 
 def latest_per_pair(readings: DataFrame) -> DataFrame:
     """One reading per ``(lot_id, sensor_id)``: the latest ``loaded_at``, ties
-    to the larger id."""
-    return latest_readings(readings, "id", "value", "measure_time", "loaded_at")
+    to the larger id. Readings are dealt out by pair first: nearly every one is the
+    only one of its pair, so nothing is gained by picking before the shuffle."""
+    latest_first = Window.partitionBy("lot_id", "sensor_id").orderBy(F.desc("loaded_at"), F.desc("id"))
+    placed = readings.repartition("lot_id", "sensor_id").withColumn("_row", F.row_number().over(latest_first))
+    return placed.where(F.col("_row") == 1).select("lot_id", "sensor_id", "id", "value", "measure_time", "loaded_at")
+
+
+def _stored_again(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose lot and sensor have a reading in ``batch``. Lots are compared
+    first, and only the readings of those on both sides are compared by sensor."""
+    lots = batch.select(F.col("lot_id").alias("_lot")).distinct()
+    shared = lots.join(stored.select("lot_id").distinct(), F.col("_lot").eqNullSafe(F.col("lot_id")), "left_semi")
+    shared = broadcast_if_bounded(shared, shared)
+
+    def of_shared(rows: DataFrame) -> DataFrame:
+        return rows.join(shared, F.col("lot_id").eqNullSafe(F.col("_lot")), "left_semi")
+
+    pairs = of_shared(batch).select(F.col("lot_id").alias("_lot"), F.col("sensor_id").alias("_sensor")).distinct()
+    same = F.col("lot_id").eqNullSafe(F.col("_lot")) & F.col("sensor_id").eqNullSafe(F.col("_sensor"))
+    return of_shared(stored).join(pairs, same, "left_semi")
 
 
 def merge_readings(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
@@ -83,26 +101,22 @@ def merge_readings(spark: SparkSession, batch: DataFrame, root: str) -> DataFram
 
     Rewritten are only the months that the batch brings readings for and those
     that hold a reading of the same lot and sensor. So every month lies in one folder,
-    however many batches were merged.
+    however many batches were merged. The batch and these months are shuffled once.
     """
-    batch = batch.withColumn("value", nan_to_null_col(F.col("value")))
-    arriving = latest_per_pair(batch).persist()  # read four times
+    rows = batch.withColumn("value", nan_to_null_col(F.col("value")))
     m = store.latest_manifest(spark, root)
     untouched: list[str] = []
-    merged = arriving
     if m is not None:
         stored = months.stored_rows(spark, m.tables[READINGS])
-        pair = [stored[c].eqNullSafe(arriving[c]) for c in ("lot_id", "sensor_id")]
-        holding = months.folders(root, stored.join(arriving, pair, "left_semi"))
-        brought = {r.month for r in arriving.select(month_label(F.col("measure_time")).alias("month")).distinct().collect()}
+        holding = months.folders(root, _stored_again(stored, batch))
+        brought = {r.month for r in batch.select(month_label(F.col("measure_time")).alias("month")).distinct().collect()}
         places = months.folders(root, stored)
         touched = sorted(path for path, month in places.items() if month in brought or path in holding)
         untouched = sorted(set(places) - set(touched))
         if touched:
-            merged = latest_per_pair(months.stored_rows(spark, touched).select(*arriving.columns).unionByName(arriving))
-    paths = write_segment(store.new_segment(root), {READINGS: merged})
+            rows = months.stored_rows(spark, touched).select(*rows.columns).unionByName(rows)
+    paths = write_segment(store.new_segment(root), {READINGS: latest_per_pair(rows)}, shuffle_readings=False)
     store.publish(spark, root, {READINGS: untouched + paths[READINGS]})
-    arriving.unpersist()
     return read_star(spark, root, READINGS)
 
 

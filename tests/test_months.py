@@ -61,6 +61,19 @@ def test_a_merge_rewrites_only_months_it_touches(spark, scratch):
     assert [p for p in folders if p.startswith(first)] == [f"{first}/month=2024-03"]
 
 
+def test_merged_readings_are_not_shuffled_again_for_their_layout(spark, scratch, monkeypatch):
+    plans, layout = [], star.readings_layout
+
+    def observed(*args):
+        rows = layout(*args)
+        plans.append(rows._jdf.queryExecution().toString())
+        return rows
+
+    monkeypatch.setattr(star, "readings_layout", observed)
+    assert _ids(tables.merge_readings(spark, _readings(spark, (1, 1, 1, 1.0, 1, 1), (2, 1, 1, 2.0, 1, 2)), scratch)) == [2]
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0]
+
+
 def test_an_empty_merge_and_an_empty_star(spark, scratch):
     nothing = _readings(spark, (1, 1, 1, 1.0, 1, 1)).limit(0)
     assert tables.merge_readings(spark, nothing, scratch).count() == 0
