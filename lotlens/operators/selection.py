@@ -8,10 +8,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.functions.numeric import is_missing
 from lotlens.operators.cells import sensor_null_rates
-from lotlens.operators.lot_values import lot_values
-from lotlens.operators.wide_rows import sensor_pair_correlation
-from lotlens.sources.tables import readings_once
+from lotlens.operators.wide_rows import lot_matrix, matrix_correlation
 
 
 def _first_chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,12 +41,18 @@ def select_prediction_sensors(
     Lots are counted and correlated in parallel. Only the choice goes through the sensors
     one by one, in a task that holds the ids chosen so far and reads a sensor's at a time.
     """
-    facts = lot_values(sensors, lots, readings).groupBy("sensor_id").agg(
-        F.count("*").alias("lots_with_value"), (F.min("value") < F.max("value")).alias("varies")
+    matrix = lot_matrix(sensors, lots, readings)
+    varies = matrix.low < matrix.high
+    facts = sensors.sparkSession.createDataFrame(
+        list({int(k): (int(k), int(n), bool(v)) for k, n, v in zip(matrix.sensor_ids, matrix.n, varies)}.values()),
+        "sensor_id int, lots_with_value long, varies boolean",
     )
-    unreliable = sensor_null_rates(sensors, readings_once(readings)).where(F.col("null_h") > round(threshold * 100))
+    # A copy repeats its reading, so whether a value is missing is all that is needed of each id.
+    once = readings.groupBy("sensor_id", "id").agg(F.bool_or(~is_missing(F.col("value"))).alias("there"))
+    rates = sensor_null_rates(sensors, once.select("sensor_id", F.when(F.col("there"), 1).alias("value")))
+    unreliable = rates.where(F.col("null_h") > round(threshold * 100))
     reason = (
-        F.when(F.col("varies").isNull(), "no_values")
+        F.when(F.coalesce("lots_with_value", F.lit(0)) == 0, "no_values")
         .when(F.col("unreliable").isNotNull(), "unreliable")
         .when(~F.col("varies"), "constant")
     )
@@ -61,7 +66,7 @@ def select_prediction_sensors(
     by_rank = Window.orderBy(F.desc("lots_with_value"), "sensor_id")
     ranked = judged.where("reason IS NULL").select("sensor_id", F.row_number().over(by_rank).alias("rank"))
 
-    pairs = sensor_pair_correlation(sensors, lots, readings).where(
+    pairs = matrix_correlation(matrix).where(
         (F.col("n_lots") >= least_lots) & (F.abs("correlation") >= least_correlation)
     )
     both = pairs.select("correlation", F.explode(F.array(

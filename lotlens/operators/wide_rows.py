@@ -6,6 +6,8 @@ so a new sensor adds an entry and changes nothing else.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -94,6 +96,33 @@ def _products(ids: np.ndarray, centre: np.ndarray, scale: np.ndarray, a: slice,
 _PAIR, _SUMS, _EXACT = ("sensor_a", "sensor_b"), ("x", "y", "xx", "yy", "xy"), ("n", "g", "h", "gg", "hh")
 
 
+@dataclass
+class LotMatrix:
+    """Lots as stored rows with an entry per sensor, and each sensor's values in short."""
+
+    sensor_ids: np.ndarray
+    rows: DataFrame
+    #: Per sensor the number of lots with a value, their sum and extremes.
+    n: np.ndarray
+    total: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def lot_matrix(sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> LotMatrix:
+    """The values of ``wide_lots``, computed once for all that is asked of them. Infinite
+    values count as missing."""
+    ids = np.array([r.sensor_id for r in sensors.select("sensor_id").orderBy("sensor_id").collect()], np.int32)
+    rows = wide_lots(sensors, lots.select("lot_id"), readings).select("sensor_values").checkpoint().coalesce(MOST_TASKS)
+    width = len(ids)
+    parts = rows.mapInArrow(_ranges(width), "place bigint, n bigint, total double, low double, high double")
+    n, total, low, high = np.zeros(width, np.int64), np.zeros(width), np.full(width, np.inf), np.full(width, -np.inf)
+    # One row per registered sensor.
+    for place, *facts in parts.groupBy("place").agg(F.sum("n"), F.sum("total"), F.min("low"), F.max("high")).collect():
+        n[place], total[place], low[place], high[place] = facts
+    return LotMatrix(ids, rows, n, total, low, high)
+
+
 def sensor_pair_correlation(sensors: DataFrame, lots: DataFrame, readings: DataFrame) -> DataFrame:
     """``sensor_a, sensor_b, n_lots, correlation`` for every pair of sensors with a value
     on at least one common lot: the Pearson correlation over exactly these lots, NULL if
@@ -102,17 +131,18 @@ def sensor_pair_correlation(sensors: DataFrame, lots: DataFrame, readings: DataF
     Pairs are never joined: lots become rows of a matrix, and products of the values and
     of masks of what is there give all sums over common lots at once.
     """
-    ids = np.array([r.sensor_id for r in sensors.select("sensor_id").orderBy("sensor_id").collect()], np.int32)
-    rows = wide_lots(sensors, lots.select("lot_id"), readings).select("sensor_values").checkpoint().coalesce(MOST_TASKS)
-    width = len(ids)
-    parts = rows.mapInArrow(_ranges(width), "place bigint, n bigint, total double, low double, high double")
-    # One row per registered sensor. Shifted and scaled values keep sums of squares exact enough.
-    facts = parts.groupBy("place").agg(F.sum("n"), F.sum("total"), F.min("low"), F.max("high")).orderBy("place").collect()
+    return matrix_correlation(lot_matrix(sensors, lots, readings))
+
+
+def matrix_correlation(matrix: LotMatrix) -> DataFrame:
+    """``sensor_pair_correlation`` of lots that are rows of a matrix already."""
+    ids, rows, width = matrix.sensor_ids, matrix.rows, len(matrix.sensor_ids)
+    # Shifted and scaled values keep sums of squares exact enough.
     centre, scale = np.zeros(width), np.ones(width)
-    for place, n, total, low, high in facts:
-        if n:
-            centre[place] = total / n if low < high else low
-            scale[place] = max(high - centre[place], centre[place] - low) or 1.0
+    for place in np.flatnonzero(matrix.n):
+        low, high = matrix.low[place], matrix.high[place]
+        centre[place] = matrix.total[place] / matrix.n[place] if low < high else low
+        scale[place] = max(high - centre[place], centre[place] - low) or 1.0
     blocks = [slice(k, k + BLOCK) for k in range(0, max(width, 1), BLOCK)]
     schema = ", ".join([*(f"{c} int" for c in _PAIR), *(f"{c} double" for c in _SUMS), *(f"{c} bigint" for c in _EXACT)])
     pairs = None

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from lotlens.operators import quality, wide_rows
+from lotlens.operators import lot_values, quality, wide_rows
 from lotlens.plans import jobs
 
 from tests.conftest import duck_for, sample
@@ -41,3 +41,16 @@ def test_selection_equals_a_walk_through_the_sensors(spark, folder):
     rows = jobs.select_prediction_sensors(spark, sample(folder)).collect()
     assert {r.sensor_id: (r.lots_with_value, r.reason, r.repeats_sensor_id) for r in rows} == expected
     assert len(rows) == len(expected)
+
+
+def test_the_latest_readings_are_picked_once(spark, monkeypatch):
+    calls, latest = [], wide_rows.latest_readings
+
+    def counted(*args):
+        calls.append(args)
+        return latest(*args)
+
+    for module in (lot_values, wide_rows):
+        monkeypatch.setattr(module, "latest_readings", counted)
+    jobs.select_prediction_sensors(spark, sample("sf0.001"))
+    assert len(calls) == 1
