@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions import month_label, nan_to_null_col, pct
@@ -25,8 +25,11 @@ NULL_COUNTS = "sensor_null_counts"
 
 
 def _unseen(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
-    """One row for each reading id of ``batch`` that the table under ``root`` lacks."""
-    once = batch.dropDuplicates(["id"]).withColumn("value", nan_to_null_col(F.col("value")))
+    """One row for each reading id of ``batch`` that the table under ``root`` lacks. The
+    batch is shuffled once, by id, and meets the stored ids there."""
+    copies = Window.partitionBy("id").orderBy("id")
+    placed = batch.repartition("id").withColumn("_copy", F.row_number().over(copies))
+    once = placed.where(F.col("_copy") == 1).drop("_copy").withColumn("value", nan_to_null_col(F.col("value")))
     m = versioned.latest_manifest(spark, root)
     if m is None:
         return once
@@ -34,9 +37,7 @@ def _unseen(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     brought = [r.month for r in batch.select(month_label(F.col("measure_time")).alias("month")).distinct().collect()]
     month = F.coalesce(F.col("month"), F.lit(months.NO_MONTH))
     stored = months.stored_rows(spark, m.tables[READINGS]).where(month.isin([b or months.NO_MONTH for b in brought]))
-    # The months' ids meet the few of the batch first, so they need no shuffle.
-    seen = stored.select("id").join(batch.select("id").distinct(), "id", "left_semi")
-    return once.join(seen, "id", "left_anti")
+    return once.join(stored.select("id"), "id", "left_anti")
 
 
 def _append_stream(
@@ -47,12 +48,10 @@ def _append_stream(
     segment and writes tables that are published with them, as one version."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read three times
         m = versioned.latest_manifest(spark, target)
         segment = versioned.new_segment(target)
         # Finding copies deals the readings out already; each task writes its own by month.
         paths = write_segment(segment, {READINGS: _unseen(spark, batch, target)}, shuffle_readings=False)
-        batch.unpersist()
         new = spark.read.parquet(*paths[READINGS])
         if m is not None and new.isEmpty():
             return

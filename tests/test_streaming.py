@@ -70,6 +70,23 @@ def test_new_readings_are_not_shuffled_again_for_their_layout(spark, scratch, mo
     assert len(plans) == 1 and "rangepartitioning" not in plans[0]
 
 
+def test_a_batch_is_not_hashed_before_its_shuffle(spark, scratch, monkeypatch):
+    plans, layout = [], star.readings_layout
+
+    def observed(*args):
+        rows = layout(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(star, "readings_layout", observed)
+    for index in range(2):
+        _land(spark, [_reading(n, 10, n, 1.0) for n in (1, 1, 2 + index)], t.SENSOR_READINGS_SCHEMA, scratch, index)
+    out = os.path.join(scratch, "out")
+    reading_streams.ingest_readings(spark, os.path.join(scratch, "landing"), out, os.path.join(scratch, "ck"), 1)
+    assert sorted(r.id for r in reading_streams.read_ingested(spark, out).collect()) == [1, 2, 3]
+    assert len(plans) == 2 and not any("HashAggregate" in plan for plan in plans)
+
+
 def test_daily_yield_updates_a_day_when_a_late_lot_arrives(spark, scratch):
     schema = t.LOT_REGISTER_SCHEMA
     day = dt.datetime(2024, 5, 1, 9, 0, 0)
